@@ -48,34 +48,30 @@ def cohort_sessions(sessions: DataFrame, cohort: DataFrame, settings: Settings)
     return sessions_since(kept, settings) if settings.corrected else kept
 
 
-def running_session_count(sessions: DataFrame, settings: Settings, partitions: int | None = None) -> DataFrame:
+def running_session_count(sessions: DataFrame, settings: Settings, bucket: str = "minute") -> DataFrame:
     """Number each user's sessions since the cutoff in start order; tied starts share a number.
 
     ``number_of_sessions`` of a row is the count of the user's sessions starting at or before it.
     A plain window partitioned by user would put every session of a hot user into one task, so
-    the count is computed as a distributed prefix sum instead:
+    the count is a distributed prefix sum over time buckets instead:
 
-    1. range-partition by (user_id, session_start); equal keys stay together, and a hot user's
-       sessions are split over many partitions by time;
-    2. count inside each (partition, user) slice with a window (bounded by the partition size);
-    3. add the sizes of the same user's slices in earlier partitions (a table with at most one
-       row per user and partition).
+    1. inside each (user, bucket) slice, a window counts the rows starting at or before the row
+       (slices are spread by both keys, and equal start times share a slice);
+    2. per user, the sizes of earlier slices are summed; that table has one row per user and
+       active bucket, bounded by the time span rather than by the data volume.
     """
-    spark = sessions.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (sessions_since(sessions, settings)
-            .select("session_id", "user_id", "session_start")
-            .repartitionByRange(n, "user_id", "session_start")
-            .withColumn("_slice", F.spark_partition_id()))
+            .select("session_id", "user_id", "session_start",
+                    F.date_trunc(bucket, "session_start").alias("_bucket")))
     local = rows.withColumn(
         "_local",
-        F.count(F.lit(1)).over(Window.partitionBy("_slice", "user_id").orderBy("session_start")))
-    slice_sizes = rows.groupBy("_slice", "user_id").agg(F.count(F.lit(1)).alias("_size"))
+        F.count(F.lit(1)).over(Window.partitionBy("user_id", "_bucket").orderBy("session_start")))
+    slice_sizes = rows.groupBy("user_id", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = slice_sizes.withColumn(
         "_offset",
-        F.coalesce(F.sum("_size").over(Window.partitionBy("user_id").orderBy("_slice")
+        F.coalesce(F.sum("_size").over(Window.partitionBy("user_id").orderBy("_bucket")
                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("_slice", "user_id", "_offset"), ["_slice", "user_id"])
+    return (local.join(offsets.select("user_id", "_bucket", "_offset"), ["user_id", "_bucket"])
             .select("session_id", "user_id",
                     (F.col("_local") + F.col("_offset")).cast("long").alias("number_of_sessions")))
 
