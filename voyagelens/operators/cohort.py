@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from voyagelens.config import Settings
 
 
-def deduplicate_sessions(sessions: DataFrame) -> DataFrame:
+def deduplicate_sessions(sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``session_id``.
 
-    Rows sharing a ``session_id`` are identical copies, so any copy may survive.  The shuffle is
-    keyed on ``session_id`` (uniformly spread, unlike ``user_id``) and map-side partial
-    aggregation drops most copies before they leave their task.
+    Rows sharing a ``session_id`` are identical copies, so a plain ``distinct`` over the needed
+    columns (which must include ``session_id``) removes them.  Unlike keeping the first copy per
+    key, which needs a sort-based aggregate over string columns, ``distinct`` is a hash
+    aggregate with map-side partial de-duplication, and its shuffle hashes whole rows, so no key
+    (not even a hot user's) concentrates in one partition.
     """
-    return sessions.dropDuplicates(["session_id"])
+    if columns is not None:
+        if "session_id" not in columns:
+            raise ValueError("the projection must keep session_id")
+        sessions = sessions.select(*columns)
+    return sessions.distinct()
 
 
 def sessions_since(sessions: DataFrame, settings: Settings) -> DataFrame:

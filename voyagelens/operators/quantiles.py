@@ -15,7 +15,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voyagelens.runtime import broadcast_if_small, one_row
+
+
+_SEP = "\u0001"
 
 
 def _interp(sorted_col, below_col, n_col, p: float):
@@ -32,7 +34,7 @@ def _interp(sorted_col, below_col, n_col, p: float):
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: list[float], keys: list[str] | None = None,
-                      accuracy: int = 100_000, row_limit: int = 1_000_000) -> list[dict]:
+                      accuracy: int = 100_000) -> list[dict]:
     """Interpolated percentiles of ``value`` (as double, NULLs skipped) per group of ``keys``.
 
     Returns one dict per group with the keys, ``n`` and ``p<i>`` for each probability (None for
@@ -51,19 +53,23 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float], keys: list[
         bracket_cols += [F.col("_b")[2 * i].alias(f"_lo{i}"), F.col("_b")[2 * i + 1].alias(f"_hi{i}")]
     brackets = approx.select(*keys, "_n", *bracket_cols)
 
-    if keys:
-        joined = base.join(broadcast_if_small(brackets, row_limit), keys)
-        lo = [F.col(f"_lo{i}") for i in range(len(probs))]
-        hi = [F.col(f"_hi{i}") for i in range(len(probs))]
-        n_expr = F.first("_n")
-    else:
-        b = one_row(brackets)
-        if not b["_n"]:
-            return [{"n": 0, **{f"p{i}": None for i in range(len(probs))}}]
-        joined = base
-        lo = [F.lit(b[f"_lo{i}"]) for i in range(len(probs))]
-        hi = [F.lit(b[f"_hi{i}"]) for i in range(len(probs))]
-        n_expr = F.lit(b["_n"])
+    # One bracket per group: few rows by contract, so they are collected and inlined as literal
+    # maps keyed by the group, which needs neither a join nor a broadcast.
+    rows = [r.asDict() for r in brackets.collect() if r["_n"]]
+    if not rows:
+        return []
+    group = F.concat_ws(_SEP, *[F.col(k).cast("string") for k in keys]) if keys else F.lit("")
+
+    def lookup(field):
+        pairs = []
+        for r in rows:
+            pairs += [F.lit(_SEP.join(str(r[k]) for k in keys)), F.lit(r[field])]
+        return F.element_at(F.create_map(*pairs), group)
+
+    joined = base
+    lo = [lookup(f"_lo{i}") for i in range(len(probs))]
+    hi = [lookup(f"_hi{i}") for i in range(len(probs))]
+    n_expr = F.max(lookup("_n"))
 
     aggs = [n_expr.alias("_n")]
     for i in range(len(probs)):

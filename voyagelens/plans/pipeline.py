@@ -47,6 +47,16 @@ class SessionMart:
         return self.frame.withColumns({k: F.lit(v).cast("double") for k, v in self.thresholds.items()})
 
 
+def clean_sessions(tables: TravelTables, staged: bool = True) -> DataFrame:
+    """De-duplicated sessions, staged once when several jobs of a run read them.
+
+    One shuffle and one write replace a de-duplication shuffle in every job that reads the
+    sessions (median nights, cohort statistics, enrichment).
+    """
+    s = C.deduplicate_sessions(tables.sessions)
+    return stage(s, "sessions-clean") if staged else s
+
+
 def median_nights(tables: TravelTables, sessions: DataFrame | None = None) -> int | None:
     s = sessions if sessions is not None else C.deduplicate_sessions(tables.sessions)
     return one_row(SX.median_nights_no_return(s, tables.flights, tables.hotels))["median_nights_no_return_flight"]
@@ -83,7 +93,7 @@ def price_thresholds(features: DataFrame, settings: Settings) -> dict:
 
 def build_session_mart(tables: TravelTables, settings: Settings, *, staged: bool = True) -> SessionMart:
     """Cohort sessions enriched with profile, products, repairs and the twenty features."""
-    sessions = C.deduplicate_sessions(tables.sessions)
+    sessions = clean_sessions(tables, staged)
     members = C.active_cohort(sessions, settings)
     rows = C.cohort_sessions(sessions, members, settings)
     med = median_nights(tables, sessions)
@@ -137,8 +147,9 @@ def all_session_features(tables: TravelTables, settings: Settings, *, with_users
     Only the joins an output needs are planned: the user profile for distances, the product
     rows for prices, and the median-nights job only when nights are repaired.
     """
-    sessions = C.deduplicate_sessions(tables.sessions)
-    med = median_nights(tables, sessions) if (repair_nights and with_products) else None
+    repair = repair_nights and with_products
+    sessions = clean_sessions(tables, staged=repair)
+    med = median_nights(tables, sessions) if repair else None
     flights = tables.flights if with_products else tables.flights.limit(0)
     hotels = tables.hotels if with_products else tables.hotels.limit(0)
     enriched = SX.enrich_sessions(sessions, flights, hotels, settings,

@@ -24,7 +24,8 @@ def raw_column_null_counts(spark: SparkSession, location: str, settings: Setting
 
 def anomaly_audit(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     t = scan_tables(spark, location)
-    return Q.anomaly_audit(C.deduplicate_sessions(t.sessions), t.flights, t.hotels)
+    sessions = C.deduplicate_sessions(t.sessions, ["session_id", "cancellation", "flight_booked", "hotel_booked"])
+    return Q.anomaly_audit(sessions, t.flights, t.hotels)
 
 
 def ingest_tables(spark: SparkSession, location: str, output: str) -> DataFrame:

@@ -29,7 +29,8 @@ def monthly_kpis(spark: SparkSession, location: str, settings: Settings = DEFAUL
 
 
 def approx_monthly_active_users(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    sessions = C.deduplicate_sessions(scan_tables(spark, location).sessions)
+    sessions = C.deduplicate_sessions(scan_tables(spark, location).sessions,
+                                      ["session_id", "user_id", "session_start"])
     return R.approx_monthly_active_users(sessions)
 
 

@@ -22,8 +22,13 @@ from voyagelens.sources.tables import scan_tables
 DEFAULT = Settings()
 
 
-def _sessions(spark: SparkSession, location: str) -> DataFrame:
-    return C.deduplicate_sessions(scan_tables(spark, location).sessions)
+def _sessions(spark: SparkSession, location: str, columns: list[str] | None = None) -> DataFrame:
+    """De-duplicated sessions, projected to ``columns`` before the de-duplication shuffle."""
+    return C.deduplicate_sessions(scan_tables(spark, location).sessions, columns)
+
+
+_COHORT_COLS = ["session_id", "user_id", "session_start"]
+_TRIP_COLS = ["session_id", "user_id", "trip_id", "session_start", "cancellation", "flight_booked", "hotel_booked"]
 
 
 def deduplicate_sessions(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -34,11 +39,11 @@ def deduplicate_sessions(spark: SparkSession, location: str, settings: Settings
 
 
 def active_cohort(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return C.active_cohort(_sessions(spark, location), settings)
+    return C.active_cohort(_sessions(spark, location, _COHORT_COLS), settings)
 
 
 def running_session_count(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return C.running_session_count(_sessions(spark, location), settings)
+    return C.running_session_count(_sessions(spark, location, _COHORT_COLS), settings)
 
 
 def last_session_date(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -46,17 +51,18 @@ def last_session_date(spark: SparkSession, location: str, settings: Settings = D
 
 
 def encode_session_flags(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    flags = SX.encode_session_flags(_sessions(spark, location))
+    flags = SX.encode_session_flags(_sessions(spark, location, ["session_id", *SX.SESSION_FLAGS]))
     return flags.select("session_id", *[f"{c}_clean" for c in SX.SESSION_FLAGS])
 
 
 def session_category(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    s = SX.encode_session_flags(_sessions(spark, location))
+    s = SX.encode_session_flags(_sessions(spark, location, ["session_id", "trip_id", *SX.SESSION_FLAGS]))
     return s.select("session_id", SX.session_category_expr().alias("session_category"))
 
 
 def session_duration(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return SX.session_duration(_sessions(spark, location)).select("session_id", "session_duration_sec")
+    s = _sessions(spark, location, ["session_id", "session_start", "session_end"])
+    return SX.session_duration(s).select("session_id", "session_duration_sec")
 
 
 def _features(spark, location, settings, **kw) -> DataFrame:
@@ -117,7 +123,7 @@ def session_discount_amounts(spark: SparkSession, location: str, settings: Setti
 
 def median_nights_no_return(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     t = scan_tables(spark, location)
-    return SX.median_nights_no_return(C.deduplicate_sessions(t.sessions), t.flights, t.hotels)
+    return SX.median_nights_no_return(C.deduplicate_sessions(t.sessions, _TRIP_COLS), t.flights, t.hotels)
 
 
 def impute_nights(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -125,17 +131,17 @@ def impute_nights(spark: SparkSession, location: str, settings: Settings = DEFAU
 
 
 def trip_cancellation_status(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return TR.trip_cancellation_status(_sessions(spark, location))
+    return TR.trip_cancellation_status(_sessions(spark, location, _TRIP_COLS))
 
 
 def trip_facts(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     t = scan_tables(spark, location)
-    return TR.trip_facts(C.deduplicate_sessions(t.sessions), t.flights, t.hotels)
+    return TR.trip_facts(C.deduplicate_sessions(t.sessions, _TRIP_COLS), t.flights, t.hotels)
 
 
 def orphan_trip_references(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     t = scan_tables(spark, location)
-    return TR.orphan_trip_references(C.deduplicate_sessions(t.sessions), t.flights, t.hotels)
+    return TR.orphan_trip_references(C.deduplicate_sessions(t.sessions, _TRIP_COLS), t.flights, t.hotels)
 
 
 def approx_price_thresholds(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:

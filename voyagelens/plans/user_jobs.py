@@ -113,7 +113,8 @@ def spend_log_minmax(spark: SparkSession, location: str, settings: Settings = DE
 
 def _cohort_users(spark, location, settings) -> DataFrame:
     t = scan_tables(spark, location)
-    members = C.active_cohort(C.deduplicate_sessions(t.sessions), settings).select("user_id")
+    sessions = C.deduplicate_sessions(t.sessions, ["session_id", "user_id", "session_start"])
+    members = C.active_cohort(sessions, settings).select("user_id")
     return t.users.join(members, "user_id", "left_semi")
 
 
