@@ -29,7 +29,7 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
 
 
-def _mark(spark: SparkSession, table: str, version: int) -> None:
+def mark_committed(spark: SparkSession, table: str, version: int) -> None:
     fs, _, jvm = _fs(spark, table)
     marker = jvm.org.apache.hadoop.fs.Path(os.path.join(table, "_commits", str(version)))
     fs.create(marker, True).close()
@@ -54,4 +54,4 @@ def upsert(batch: DataFrame, table: str, key: list[str], version: int) -> None:
     else:
         merged = batch
     merged.write.mode("overwrite").parquet(target)
-    _mark(spark, table, version)
+    mark_committed(spark, table, version)
