@@ -162,3 +162,10 @@ def approx_price_thresholds(spark: SparkSession, location: str, settings: Settin
 def session_feature_mart(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """The 67-column cohort session mart."""
     return P.build_session_mart(scan_tables(spark, location), settings).with_thresholds
+
+
+def price_thresholds(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Exact interpolated cheap and premium cut points of the seat-km fare and the discounted room
+    price over kept bookings of the cohort: the thresholds the user mart's price tiers use."""
+    thresholds = P.build_session_mart(scan_tables(spark, location), settings).thresholds
+    return spark.range(1).select(*[F.lit(v).cast("double").alias(k) for k, v in thresholds.items()])
