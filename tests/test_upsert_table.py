@@ -1,0 +1,66 @@
+"""The bucketed upsert table: replace, insert and remove by key, touch only the buckets of the
+given keys, and give the same result when a version is replayed."""
+
+import os
+import tempfile
+
+from pyspark.sql import types as T
+
+from voyagelens.streaming import tables as VT
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def _rows(spark, pairs):
+    return spark.createDataFrame(pairs, SCHEMA)
+
+
+def _state(spark, table):
+    return sorted((r["k"], r["v"]) for r in VT.read_latest(spark, table, SCHEMA).collect())
+
+
+def test_upserts_replace_add_and_remove(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    VT.upsert(_rows(spark, [(k, "a") for k in range(100)]), table, ["k"], 0, buckets=8)
+    VT.upsert(_rows(spark, [(5, "b"), (500, "new")]), table, ["k"], 1, buckets=8)
+    # key 7 is touched but has no new row: it is removed
+    VT.upsert(_rows(spark, [(6, "c")]), table, ["k"], 2, buckets=8, touched=_rows(spark, [(6, None), (7, None)]))
+    expected = sorted([(k, "a") for k in range(100) if k not in (5, 6, 7)] + [(5, "b"), (6, "c"), (500, "new")])
+    assert _state(spark, table) == expected
+
+
+def test_untouched_buckets_keep_their_version(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    VT.upsert(_rows(spark, [(k, "a") for k in range(200)]), table, ["k"], 0, buckets=16)
+    VT.upsert(_rows(spark, [(3, "b")]), table, ["k"], 1, buckets=16)
+    versions = VT.bucket_versions(spark, table)
+    assert len(versions) == 16
+    assert sorted(versions.values()).count(1) == 1
+
+
+def test_replaying_a_version_is_idempotent(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    VT.upsert(_rows(spark, [(k, "a") for k in range(50)]), table, ["k"], 0, buckets=4)
+    batch = [(1, "x"), (60, "y")]
+    VT.upsert(_rows(spark, batch), table, ["k"], 1, buckets=4)
+    once = _state(spark, table)
+    VT.upsert(_rows(spark, batch), table, ["k"], 1, buckets=4)
+    assert _state(spark, table) == once
+    assert VT.committed_versions(spark, table) == [0, 1]
+
+
+def test_uncommitted_version_is_invisible(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    VT.upsert(_rows(spark, [(1, "a")]), table, ["k"], 0, buckets=2)
+    # a version whose files were written but whose marker never was, as after a crash
+    _rows(spark, [(1, "lost")]).write.parquet(os.path.join(table, "v=1", "bucket=0"))
+    _rows(spark, [(1, "lost")]).write.parquet(os.path.join(table, "v=1", "bucket=1"))
+    assert _state(spark, table) == [(1, "a")]
+
+
+def test_empty_table_reads_as_empty(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    assert _state(spark, table) == []
+    VT.upsert(_rows(spark, []), table, ["k"], 0, buckets=4)
+    assert _state(spark, table) == []
+    assert VT.committed_versions(spark, table) == [0]

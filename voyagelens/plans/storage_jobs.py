@@ -75,26 +75,18 @@ def refresh_user_mart(spark: SparkSession, tables: TravelTables, arrivals: DataF
     other rows are kept.  ``tables.sessions`` must already include the arrivals.  The new
     version is written beside the old ones and committed with a marker, so a run stopped
     midway leaves the previous version current and replaying the same version rebuilds it
-    identically.  Users who leave or never enter the cohort have no row.
+    identically.  Users who leave or never enter the cohort have no row.  Only the hash buckets
+    of the touched users are rewritten.
     """
     touched = arrivals.select("user_id").distinct()
     fresh = user_mart_for(tables, settings, stats, touched)
-    base_versions = [v for v in VT.committed_versions(spark, table) if v < version]
-    if base_versions:
-        base = spark.read.parquet(os.path.join(table, f"v={base_versions[-1]}"))
-        merged = base.join(touched, "user_id", "left_anti").unionByName(fresh)
-    else:
-        merged = fresh
-    target = os.path.join(table, f"v={version}")
-    merged.write.mode("overwrite").parquet(target)
-    VT.mark_committed(spark, table, version)
-    return spark.read.parquet(target)
+    VT.upsert(fresh, table, ["user_id"], version, touched=touched)
+    return VT.read_latest(spark, table, fresh.schema)
 
 
 def initial_user_mart(spark: SparkSession, tables: TravelTables, table: str, settings: Settings) -> MartStatistics:
     """Build the first version (0) of a refreshable user mart and return its statistics."""
     stats = mart_statistics(tables, settings)
     if 0 not in VT.committed_versions(spark, table):
-        user_mart_for(tables, settings, stats).write.mode("overwrite").parquet(os.path.join(table, "v=0"))
-        VT.mark_committed(spark, table, 0)
+        VT.upsert(user_mart_for(tables, settings, stats), table, ["user_id"], 0)
     return stats

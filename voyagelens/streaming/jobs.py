@@ -9,7 +9,8 @@ Every job:
 * aggregates with partial aggregation before the state shuffle, so a hot user costs one
   partial row per task;
 * writes through a sink that is exactly-once on replay: the file sink's own log for appends, or
-  the versioned upsert table of :mod:`voyagelens.streaming.tables` in update mode.
+  the versioned, hash-bucketed upsert table of :mod:`voyagelens.streaming.tables` in update
+  mode, which rewrites only the buckets a micro-batch touches.
 
 Distinct counts (trips per user, users per month) are made streamable by emitting one extra
 "key" event per (user, trip) or (month, user) and de-duplicating those keys with the same
@@ -176,7 +177,8 @@ def monthly_sessions_to_table(spark: SparkSession, source: str, table: str, chec
         F.sum((session & trip & is_true("cancellation")).cast("long")).alias("cancel_sessions"),
         F.sum((F.col("kind") == "user").cast("long")).alias("active_users"))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: VT.upsert(df.select(*MONTHLY_SCHEMA.fieldNames()), table, ["month"], batch_id))
+        lambda df, batch_id: VT.upsert(df.select(*MONTHLY_SCHEMA.fieldNames()), table, ["month"], batch_id,
+                                     buckets=1))
     _run(writer, checkpoint)
     return VT.read_latest(spark, table, MONTHLY_SCHEMA).orderBy("month")
 
