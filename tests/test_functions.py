@@ -108,3 +108,11 @@ def test_integer_ratio_truncates(spark):
 
 def test_literal_sanity(spark):
     assert spark.range(1).select(F.lit(1)).first()[0] == 1
+
+
+def test_sizing_scales_partitions_with_input():
+    from voyagelens.runtime import MIB, sizing_conf
+    big = sizing_conf(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * MIB)
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 * MIB)
+    assert int(sizing_conf(1000)["spark.sql.shuffle.partitions"]) == 8

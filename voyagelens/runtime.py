@@ -19,18 +19,58 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming de-duplication keeps every key seen; RocksDB holds that state on local disk
+    # rather than on the JVM heap, and uploads only changes at each checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+MIB = 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, split_bytes: int = 256 * MIB, broadcast_bytes: int = 64 * MIB) -> dict:
+    """Settings sized for a run reading about ``input_bytes`` of Parquet.
+
+    * Scan tasks read ``split_bytes`` each, and adaptive execution aims shuffle partitions at
+      the same size, so every task's working set fits executor memory.
+    * The initial shuffle partition count is the input size over the split size (the
+      de-duplication shuffle moves nearly the whole sessions table); adaptive execution merges
+      partitions that turn out smaller.  100 TB gives about 400,000 partitions.
+    * A join partition counts as skewed above four times the median and one split, so a user
+      holding a third of all sessions is cut into split-sized pieces.
+    * Broadcasts stay below ``broadcast_bytes`` of measured size.
+    """
+    partitions = max(8, -(-int(input_bytes) // split_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(split_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
+
+
 def build_session(app_name: str = "voyagelens", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``input_bytes`` (the size of the tables a run reads) adds :func:`sizing_conf`;
+    ``shuffle_partitions`` and ``extra`` override single settings.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if input_bytes:
+        conf.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
