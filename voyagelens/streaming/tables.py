@@ -105,22 +105,29 @@ def upsert(rows: DataFrame, table: str, key: list[str], version: int, *, touched
     """
     spark = rows.sparkSession
     current = bucket_versions(spark, table, below=version)
-    keys = (touched if touched is not None else rows).select(*key)
-    # At most ``buckets`` small integers reach the driver.
-    hit = sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
-    if hit:
-        base = _read(spark, _bucket_paths(table, current, set(hit)), rows.schema)
-        merged = base.join(keys, key, "left_anti").unionByName(rows.select(*base.columns))
-        (merged.withColumn("bucket", bucket_of(key, buckets))
-         .repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket")
-         .parquet(os.path.join(table, f"v={version}")))
-        # A bucket left empty by removals gets no folder and no longer belongs to the table.
-        written = set(_written_buckets(spark, os.path.join(table, f"v={version}")))
-        for b in hit:
-            current.pop(b, None)
-            if b in written:
-                current[b] = version
+    # The rows and keys are read twice (bucket list, then merge); keeping them avoids running a
+    # micro-batch's stateful aggregation twice.  Lost blocks are recomputed from the lineage.
+    rows = rows.persist()
+    keys = (touched if touched is not None else rows).select(*key).persist()
+    try:
+        # At most ``buckets`` small integers reach the driver.
+        hit = sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
+        if hit:
+            base = _read(spark, _bucket_paths(table, current, set(hit)), rows.schema)
+            merged = base.join(keys, key, "left_anti").unionByName(rows.select(*base.columns))
+            (merged.withColumn("bucket", bucket_of(key, buckets))
+             .repartition("bucket")
+             .write.mode("overwrite").partitionBy("bucket")
+             .parquet(os.path.join(table, f"v={version}")))
+            # A bucket left empty by removals gets no folder and no longer belongs to the table.
+            written = set(_written_buckets(spark, os.path.join(table, f"v={version}")))
+            for b in hit:
+                current.pop(b, None)
+                if b in written:
+                    current[b] = version
+    finally:
+        keys.unpersist()
+        rows.unpersist()
     _write_marker(spark, table, version, current)
 
 
