@@ -336,3 +336,100 @@ def test_kmeans_assigns_every_user_once(built):
     got = segment_jobs.K.kmeans_clusters(built["scored_df"]).toPandas()
     assert sorted(got["user_id"]) == sorted(built["scored"]["user_id"])
     assert got["cluster"].between(0, 7).all()
+
+
+# ------------------------------------------------------------------------------------------
+# Ratios, profile and report
+
+
+def _dec(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return decimal.Decimal(str(v))
+
+
+def _ratio(n, d, default=decimal.Decimal(0)):
+    """round(n / d, 2) half away from zero; ``default`` for a zero or missing divisor."""
+    n, d = _dec(n), _dec(d)
+    if n is None or d is None or d == 0:
+        return default
+    with decimal.localcontext() as ctx:
+        ctx.prec = 60
+        return (n / d).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+
+def test_user_ratios_match_decimal_arithmetic(built):
+    users = built["scored"]
+    simple = {
+        "cancellation_rate": ("trips_booked_canceled", "trips_booked_all"),
+        "avg_sum_seats_not_canceled": ("sum_seats_not_canceled", "flights_booked_not_canceled"),
+        "avg_sum_nights_not_canceled": ("sum_nights_not_canceled", "hotels_booked_not_canceled"),
+        "avg_sum_rooms_not_canceled": ("sum_rooms_not_canceled", "hotels_booked_not_canceled"),
+        "avg_flight_distance": ("sum_flight_distance_km_not_canceled", "flights_booked_not_canceled"),
+        "avg_sum_days_between_booking_and_departure": ("sum_days_between_booking_and_departure",
+                                                       "trips_booked_not_canceled"),
+        "ratio_trips_booked_with_discount_to_total": ("trips_booked_with_discount_not_canceled",
+                                                      "trips_booked_not_canceled"),
+        "avg_sum_total_flight_price_per_seat_after_discount_after_canceled": (
+            "sum_total_flight_price_after_discount_after_canceled", "sum_seats_not_canceled"),
+        "ratio_hotel_to_flight_trips": ("hotels_booked_not_canceled", "flights_booked_not_canceled"),
+        "ratio_during_week_trip_to_all": ("cnt_is_during_week_trip", "trips_booked_not_canceled"),
+        "ratio_weekend_trip_to_all": ("cnt_weekend_trips_not_canceled", "trips_booked_not_canceled"),
+    }
+    for _, row in users.iterrows():
+        for out, (n, d) in simple.items():
+            assert _dec(row[out]) == _ratio(row[n], row[d]), (out, row["user_id"])
+        per_booking = _ratio(row["sessions_cnt"], row["trips_booked_all"], default=None)
+        assert _dec(row["sessions_per_booking"]) == per_booking
+        both = row["hotels_booked_not_canceled"] + row["flights_booked_not_canceled"]
+        cheap = row["cnt_hotel_booking_cheap"] + row["cnt_flight_booking_cheap"]
+        premium = row["cnt_hotel_booking_premium"] + row["cnt_flight_booking_premium"]
+        assert _dec(row["ratio_cheap_hotels_flights_booked_to_all"]) == _ratio(cheap, both)
+        assert _dec(row["ratio_premium_hotels_flights_booked_to_all"]) == _ratio(premium, both)
+        flights = row["flights_booked_not_canceled"]
+        bags = row["sum_checked_bags_not_canceled"]
+        expected_bags = (decimal.Decimal(int(bags) // int(flights)) if flights and not pd.isna(bags)
+                         else decimal.Decimal(0))
+        assert _dec(row["avg_sum_checked_bags_not_canceled"]) == expected_bags
+
+
+def test_segment_profile_matches_pandas(built):
+    users = built["scored"]
+    got = R.segment_profile(built["scored_df"]).toPandas()
+    assert int(got["users"].sum()) == len(users)
+    for _, row in got.iterrows():
+        g = users[users["final_group"] == row["final_group"]] if row["final_group"] is not None \
+            else users[users["final_group"].isna()]
+        assert row["users"] == len(g)
+        for name, src in R.PROFILE_MEANS.items():
+            values = g[src].astype("float64").dropna()
+            assert _close(row[name], values.mean() if len(values) else None, tol=1e-9), name
+        for name, src in [("most_common_gender", "gender"), ("most_common_home_country", "home_country")]:
+            counts = g[src].dropna().value_counts()
+            top = sorted(v for v, n in counts.items() if n == counts.max()) if len(counts) else [None]
+            assert row[name] == top[0], name
+        spend = g["sum_total_trip_price_after_discount_after_cancel"].astype("float64")
+        assert _close(float(row["total_trip_spend"]), spend.sum(), tol=0.01)
+
+
+def test_segment_report_transposes_the_profile(spark, built):
+    profile = R.segment_profile(built["scored_df"])
+    report = R.segment_report(profile).toPandas()
+    rows = profile.toPandas().set_index("final_group")
+    assert list(report["metric"]) == [name for name, _, _ in R.REPORT_ROWS]
+    assert sorted(report.columns[1:]) == sorted(rows.index)
+    users_row = report[report["metric"] == "Number of Users"].iloc[0]
+    for segment in rows.index:
+        assert users_row[segment] == str(rows.at[segment, "users"])
+    sizes = [rows.at[c, "users"] for c in report.columns[1:]]
+    assert sizes == sorted(sizes, reverse=True)
+
+
+def test_drilldown_keeps_kept_trip_sessions_with_their_segment(spark, built):
+    got = segment_jobs.session_drilldown_by_segment(spark, built["location"]).toPandas()
+    sessions = built["sessions"]
+    kept = sessions[sessions["trip_id"].notna() & (sessions["trip_is_canceled"] == 0)]
+    assert sorted(got["session_id"]) == sorted(kept["session_id"])
+    segment = dict(zip(built["scored"]["user_id"], built["scored"]["final_group"]))
+    for _, row in got.iterrows():
+        assert row["final_group"] == segment.get(row["user_id"])
