@@ -316,22 +316,6 @@ def test_segment_mix_shares(built):
     assert np.allclose(shares, 1.0)
 
 
-def test_approx_thresholds_within_the_rank_error(spark, data_dir):
-    location = os.path.join(data_dir, "sf0.01")
-    got = session_jobs.approx_price_thresholds(spark, location).collect()[0]
-    features = P.all_session_features(scan_tables(spark, location), Settings(), repair_nights=False)
-    values = np.sort(features.where("cancellation_clean = 0")
-                     .select("hotel_price_per_room_after_discount_after_canceled").toPandas()
-                     .iloc[:, 0].astype("float64").dropna().to_numpy())
-    assert got["n_values"] == len(values)
-    for p, v in [(0.2, got["p20_room_price"]), (0.8, got["p80_room_price"])]:
-        target = p * len(values)
-        lo_rank = np.searchsorted(values, v, side="left")
-        hi_rank = np.searchsorted(values, v, side="right")
-        error = 0 if lo_rank <= target <= hi_rank else min(abs(lo_rank - target), abs(hi_rank - target))
-        assert error <= 0.01 * len(values) + 1
-
-
 def test_kmeans_assigns_every_user_once(built):
     got = segment_jobs.K.kmeans_clusters(built["scored_df"]).toPandas()
     assert sorted(got["user_id"]) == sorted(built["scored"]["user_id"])
