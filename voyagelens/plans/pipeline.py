@@ -119,13 +119,14 @@ def build_user_mart(tables: TravelTables, settings: Settings, mart: SessionMart
 
 
 def build_scored_users(tables: TravelTables, settings: Settings, *, staged: bool = True,
-                       segments=S.DEFAULT_SEGMENTS) -> DataFrame:
+                       segments=S.DEFAULT_SEGMENTS, mart: SessionMart | None = None) -> DataFrame:
     """User mart + helper columns + eight scores + ``final_group``.
 
     The user mart is staged before scoring because scoring runs a global min/max job and the
-    reports read the result several times; it is one row per cohort user.
+    reports read the result several times; it is one row per cohort user.  ``mart`` reuses an
+    already built session mart.
     """
-    users = build_user_mart(tables, settings)
+    users = build_user_mart(tables, settings, mart)
     if staged:
         users = stage(users, "user-mart")
     scored = S.score_users(users, settings, segments)

@@ -76,9 +76,7 @@ def _sessions_with_segment(spark, location, settings) -> DataFrame:
     """The cohort session mart with each user's segment (left join on ``user_id``)."""
     t = scan_tables(spark, location)
     mart = P.build_session_mart(t, settings)
-    users = P.build_user_mart(t, settings, mart)
-    segments = S.assign_segments(
-        S.score_users(users, settings)).select("user_id", "final_group")
+    segments = P.build_scored_users(t, settings, mart=mart).select("user_id", "final_group")
     return mart.with_thresholds.join(segments, "user_id", "left")
 
 
