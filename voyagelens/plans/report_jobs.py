@@ -28,6 +28,13 @@ def monthly_kpis(spark: SparkSession, location: str, settings: Settings = DEFAUL
     return R.monthly_kpis(features)
 
 
+def monthly_growth_kpis(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """New customers, sessions, bookings, cancellations and conversion / cancellation rates per month."""
+    t = scan_tables(spark, location)
+    sessions = C.deduplicate_sessions(t.sessions, ["session_id", "session_start", "trip_id", "cancellation"])
+    return R.monthly_growth_kpis(sessions, t.users)
+
+
 def approx_monthly_active_users(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     sessions = C.deduplicate_sessions(scan_tables(spark, location).sessions,
                                       ["session_id", "user_id", "session_start"])
