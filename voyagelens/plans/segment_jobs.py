@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from voyagelens.config import Settings
 from voyagelens.operators import clustering as K
 from voyagelens.operators import reports as R
+from voyagelens.operators import rfm as RFM
 from voyagelens.operators import scoring as S
 from voyagelens.operators import sessions as SX
 from voyagelens.plans import pipeline as P
-from voyagelens.runtime import fresh_path
+from voyagelens.runtime import fresh_path, stage
 from voyagelens.sources.files import read_csv, write_csv
 from voyagelens.sources.tables import perk_catalog, scan_tables
 
@@ -97,6 +98,17 @@ def segment_mix(spark: SparkSession, location: str, settings: Settings = DEFAULT
     return R.segment_mix(long)
 
 
+def rfm_scores(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Recency, frequency and monetary quintile scores of every cohort user.
+
+    The user mart is staged because the percentile passes and the scoring each read it.
+    """
+    t = scan_tables(spark, location)
+    mart = P.build_session_mart(t, settings)
+    users = stage(P.build_user_mart(t, settings, mart), "user-mart")
+    return RFM.rfm_scores(users, mart.last_session_date)
+
+
 def kmeans_user_clusters(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     return K.kmeans_clusters(customer_segmentation(spark, location, settings))
 
