@@ -147,3 +147,21 @@ def test_weekend_flag_is_saturday_only_unless_corrected(spark, tables):
     rows, _ = features(tables)
     # trip A leaves Wednesday; trip B leaves Friday 3 March and returns 3 days later
     assert rows["s3"]["is_weekend_trip"] == 0
+
+
+def test_running_count_with_many_tied_starts(spark):
+    import datetime as dt
+
+    from voyagelens.operators.cohort import running_session_count
+    from voyagelens.config import Settings
+
+    t0 = dt.datetime(2023, 3, 1, 10, 0, 0)
+    # one user with 500 sessions at the same instant, then one later; another user alone
+    rows = [(f"s{i}", 1, t0) for i in range(500)] + [("late", 1, t0 + dt.timedelta(minutes=3)),
+                                                     ("other", 2, t0), ("early", 1, dt.datetime(2022, 1, 1))]
+    df = spark.createDataFrame(rows, "session_id string, user_id bigint, session_start timestamp_ntz")
+    got = {r["session_id"]: r["number_of_sessions"] for r in running_session_count(df, Settings()).collect()}
+    assert len(got) == 502
+    assert {got[f"s{i}"] for i in range(500)} == {500}
+    assert got["late"] == 501 and got["other"] == 1
+    assert "early" not in got

@@ -59,27 +59,32 @@ def running_session_count(sessions: DataFrame, settings: Settings, bucket: str =
 
     ``number_of_sessions`` of a row is the count of the user's sessions starting at or before it.
     A plain window partitioned by user would put every session of a hot user into one task, so
-    the count is a distributed prefix sum over time buckets instead:
-
-    1. inside each (user, bucket) slice, a window counts the rows starting at or before the row
-       (slices are spread by both keys, and equal start times share a slice);
-    2. per user, the sizes of earlier slices are summed; that table has one row per user and
-       active bucket, bounded by the time span rather than by the data volume.
+    the count is a distributed prefix sum instead:
+
+    1. the sessions are counted per (user, start time), with partial aggregation, so any number
+       of sessions sharing a start time collapses to one row;
+    2. inside each (user, time bucket) slice, a window sums those counts up to each start time;
+    3. per user, the sizes of earlier slices are added; that table has one row per user and
+       active bucket, bounded by the time span rather than by the data volume;
+    4. the counts join back to the sessions on (user, start time), a many-to-one join whose
+       skewed partitions adaptive execution splits.
     """
-    rows = (sessions_since(sessions, settings)
-            .select("session_id", "user_id", "session_start",
-                    F.date_trunc(bucket, "session_start").alias("_bucket")))
-    local = rows.withColumn(
+    rows = sessions_since(sessions, settings).select("session_id", "user_id", "session_start")
+    starts = (rows.groupBy("user_id", "session_start").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", F.date_trunc(bucket, "session_start")))
+    local = starts.withColumn(
         "_local",
-        F.count(F.lit(1)).over(Window.partitionBy("user_id", "_bucket").orderBy("session_start")))
-    slice_sizes = rows.groupBy("user_id", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+        F.sum("_n").over(Window.partitionBy("user_id", "_bucket").orderBy("session_start")))
+    slice_sizes = starts.groupBy("user_id", "_bucket").agg(F.sum("_n").alias("_size"))
     offsets = slice_sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(Window.partitionBy("user_id").orderBy("_bucket")
                                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("user_id", "_bucket", "_offset"), ["user_id", "_bucket"])
-            .select("session_id", "user_id",
-                    (F.col("_local") + F.col("_offset")).cast("long").alias("number_of_sessions")))
+    counts = (local.join(offsets.select("user_id", "_bucket", "_offset"), ["user_id", "_bucket"])
+              .select("user_id", "session_start",
+                      (F.col("_local") + F.col("_offset")).cast("long").alias("number_of_sessions")))
+    return (rows.join(counts, ["user_id", "session_start"])
+            .select("session_id", "user_id", "number_of_sessions"))
 
 
 def last_session_end(sessions: DataFrame) -> DataFrame:
