@@ -37,7 +37,7 @@ def _ranks(p: float, n: int) -> tuple[int, int, float]:
 
 
 class _Groups:
-    """Literal lookups keyed by the group of a row; the groups are few by contract."""
+    """Literal lookups keyed by the group of a row; callers pass only a handful of groups."""
 
     def __init__(self, keys: list[str], groups: list[dict]):
         self.keys = keys
