@@ -16,10 +16,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema, date_columns: list[str] | None = None) -> DataFrame:
-    """Read a CSV with a header row using a declared schema (no inference pass)."""
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a CSV with a header row using a declared schema (no inference pass); date and
+    timestamp columns of the schema are parsed as such.
+
+    Quoted fields may span lines (each file is then read by one task, so a folder written by
+    :func:`write_csv` is read with one task per part file).  An unquoted empty field is NULL and
+    a quoted empty field ``""`` is the empty string, mirroring :func:`write_csv`.
+    """
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("encoding", "UTF-8").option("enforceSchema", False).csv(path))
+            .option("encoding", "UTF-8").option("enforceSchema", False).option("multiLine", True)
+            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
