@@ -417,3 +417,10 @@ def test_drilldown_keeps_kept_trip_sessions_with_their_segment(spark, built):
     segment = dict(zip(built["scored"]["user_id"], built["scored"]["final_group"]))
     for _, row in got.iterrows():
         assert row["final_group"] == segment.get(row["user_id"])
+
+
+def test_segment_members_keeps_only_the_named_segments(built):
+    got = R.segment_members(built["scored_df"], ["vip", "groups"]).select("user_id", "final_group").toPandas()
+    users = built["scored"]
+    expected = users[users["final_group"].isin(["vip", "groups"])]
+    assert sorted(got["user_id"]) == sorted(expected["user_id"])

@@ -149,6 +149,12 @@ PROFILE_MEANS = {
 }
 
 
+def segment_members(assigned: DataFrame, segments: list[str]) -> DataFrame:
+    """Rows of users assigned to one of ``segments`` (a filter Spark pushes below the scoring
+    projection), e.g. to compare a few segments side by side."""
+    return assigned.where(F.col("final_group").isin(list(segments)))
+
+
 def segment_profile(assigned: DataFrame) -> DataFrame:
     """Per segment: size, modal gender and country (smallest value on ties), spend sum (0 when
     all NULL) and mean, and means of age, family flags and behaviour ratios."""
