@@ -322,6 +322,35 @@ def test_kmeans_assigns_every_user_once(built):
     assert got["cluster"].between(0, 7).all()
 
 
+def _standardised_features(users: pd.DataFrame) -> np.ndarray:
+    """The clustering inputs rebuilt with pandas: features with 0 for gaps, gap indicators for
+    age and spend, standardised with the sample deviation."""
+    cols = []
+    for c in segment_jobs.K.CLUSTER_FEATURES:
+        values = users[c].astype("float64")
+        cols.append(values.fillna(0.0).to_numpy())
+        if c in ("age", "log_sum_total_trip_price_after_discount_after_cancel"):
+            cols.append(values.isna().astype("float64").to_numpy())
+    x = np.column_stack(cols)
+    sd = x.std(axis=0, ddof=1)
+    return (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0)
+
+
+def test_kmeans_clusters_are_near_a_fixed_point_of_lloyd(built):
+    users = built["scored"].sort_values("user_id").reset_index(drop=True)
+    got = segment_jobs.K.kmeans_clusters(built["scored_df"]).toPandas().set_index("user_id")
+    labels = got.loc[users["user_id"], "cluster"].to_numpy()
+    x = _standardised_features(users)
+    present = np.unique(labels)
+    centroids = np.stack([x[labels == k].mean(axis=0) for k in present])
+    nearest = present[np.argmin(((x[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2), axis=1)]
+    # at convergence every user is nearest to the centroid of their own cluster
+    assert (nearest == labels).mean() >= 0.97
+    within = sum(((x[labels == k] - c) ** 2).sum() for k, c in zip(present, centroids))
+    total = ((x - x.mean(axis=0)) ** 2).sum()
+    assert within < 0.8 * total
+
+
 # ------------------------------------------------------------------------------------------
 # Ratios, profile and report
 
