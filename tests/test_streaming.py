@@ -54,3 +54,22 @@ def test_restarted_stream_equals_batch(spark, arrival_files, data_dir, name, run
     result, _ = _run_in_two_stages(spark, arrival_files, runner)
     problems = compare(result, os.path.join(data_dir, "odd"), SQL[name])
     assert not problems, problems
+
+
+def test_late_copy_in_a_later_batch_is_not_appended_twice(spark, data_dir):
+    import pyarrow as pa
+
+    sessions = pq.read_table(os.path.join(data_dir, "odd", "sessions.parquet"))
+    first = sessions.slice(0, 3)
+    ids = first.column("session_id").to_pylist()
+    source = tempfile.mkdtemp(prefix="inbox-")
+    table, checkpoint = SJ.layout(tempfile.mkdtemp(prefix="stream-"))
+    pq.write_table(first, os.path.join(source, "a.parquet"))
+    SJ.dedup_sessions_to_table(spark, source, table, checkpoint)
+    # the second file repeats the first rows and brings one late, new session
+    late = sessions.filter(pa.compute.invert(pa.compute.is_in(sessions.column("session_id"),
+                                                                 value_set=pa.array(ids)))).slice(0, 1)
+    pq.write_table(pa.concat_tables([first, late]), os.path.join(source, "b.parquet"))
+    result = SJ.dedup_sessions_to_table(spark, source, table, checkpoint)
+    got = [r["session_id"] for r in result.collect()]
+    assert sorted(got) == sorted(set(ids) | set(late.column("session_id").to_pylist()))

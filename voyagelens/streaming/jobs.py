@@ -3,9 +3,9 @@
 Sessions arrive as Parquet files, in arrival order, possibly late and possibly more than once.
 Every job:
 
-* de-duplicates with streaming state (``dropDuplicates`` on a key, no watermark, so a late row
-  is never dropped); the state lives in the checkpoint, so a restart neither loses nor repeats
-  rows;
+* de-duplicates without dropping late rows: the clean sessions table de-duplicates against its
+  own date partitions; the aggregate jobs use streaming state (``dropDuplicates`` on a key, no
+  watermark), kept in the checkpoint, so a restart neither loses nor repeats rows;
 * aggregates with partial aggregation before the state shuffle, so a hot user costs one
   partial row per task;
 * writes through a sink that is exactly-once on replay: the file sink's own log for appends, or
@@ -61,12 +61,59 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 # Clean sessions table
 
 
+CLEAN_SESSIONS_SCHEMA = T.StructType(schemas.SESSIONS.fields + [T.StructField("session_date", T.DateType())])
+
+
+def read_clean_sessions(spark: SparkSession, output: str, dates: list | None = None) -> DataFrame:
+    """The clean sessions table at ``output`` (empty before the first write), optionally only the
+    given session dates: then only those date folders are listed and read."""
+    fs, p, jvm = VT._fs(spark, output)
+    if not fs.exists(p):
+        return spark.createDataFrame([], CLEAN_SESSIONS_SCHEMA)
+    reader = spark.read.schema(CLEAN_SESSIONS_SCHEMA)
+    if dates is None:
+        return reader.parquet(output)
+    folders = [os.path.join(output, "session_date=" + ("__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()))
+               for d in dates]
+    folders = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+    if not folders:
+        return spark.createDataFrame([], CLEAN_SESSIONS_SCHEMA)
+    return reader.option("basePath", output).parquet(*folders)
+
+
 def dedup_sessions_to_table(spark: SparkSession, source: str, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each streamed session once to the Parquet table at ``output``."""
-    stream = session_stream(spark, source, max_files_per_trigger).dropDuplicates(["session_id"])
-    _run(stream.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.schema(schemas.SESSIONS).parquet(output)
+    """Append each streamed session once to the Parquet table at ``output``.
+
+    The table is partitioned by the date of ``session_start``, and copies of a session are
+    identical, so a redelivered session, however late, lands in the date partition that already
+    holds it.  Each micro-batch therefore de-duplicates against the table itself: it drops the
+    copies within the batch, reads only the ``session_id`` column of the date partitions the
+    batch touches, and appends the sessions not yet stored.  No per-key streaming state grows
+    with the stream, and no late row is dropped.  Replaying a micro-batch after a failure is
+    idempotent: the anti join skips whatever an earlier attempt already committed.
+    """
+    stream = session_stream(spark, source, max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = (batch.dropDuplicates(["session_id"])
+                 .withColumn("session_date", F.to_date("session_start"))
+                 .persist())
+        try:
+            # One value per calendar day present in the batch.
+            dates = [r[0] for r in fresh.select("session_date").distinct().collect()]
+            if not dates:
+                return
+            stored = read_clean_sessions(spark, output, dates).select("session_date", "session_id")
+            new = fresh.join(stored, ["session_date", "session_id"], "left_anti")
+            # One writer per date keeps the appended files to one per date and batch.
+            (new.select(*CLEAN_SESSIONS_SCHEMA.fieldNames()).repartition("session_date")
+             .write.mode("append").partitionBy("session_date").parquet(output))
+        finally:
+            fresh.unpersist()
+
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    return read_clean_sessions(spark, output).select(*schemas.SESSIONS.fieldNames())
 
 
 # ------------------------------------------------------------------------------------------
