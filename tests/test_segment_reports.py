@@ -19,7 +19,7 @@ from voyagelens.operators import distributions as D
 from voyagelens.operators import reports as R
 from voyagelens.operators import scoring as S
 from voyagelens.operators import users as U
-from voyagelens.plans import report_jobs, segment_jobs, session_jobs
+from voyagelens.plans import report_jobs, segment_jobs
 from voyagelens.plans import pipeline as P
 from voyagelens.sources.tables import scan_tables
 
