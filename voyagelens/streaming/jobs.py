@@ -116,6 +116,29 @@ def dedup_sessions_to_table(spark: SparkSession, source: str, output: str, check
     return read_clean_sessions(spark, output).select(*schemas.SESSIONS.fieldNames())
 
 
+def clean_session_stream(spark: SparkSession, source: str, clean: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the clean sessions table below ``clean`` up to date with ``source`` and return a
+    stream over its files.
+
+    The aggregate jobs read this stream, so each session reaches them exactly once without a
+    per-session streaming state: the table is de-duplicated against its own date partitions
+    (:func:`dedup_sessions_to_table`), and the file source's own log tracks which appended files
+    an aggregate has consumed.
+    """
+    table, checkpoint = os.path.join(clean, "table"), os.path.join(clean, "checkpoint")
+    dedup_sessions_to_table(spark, source, table, checkpoint, max_files_per_trigger)
+    fs, p, _ = VT._fs(spark, table)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+    return spark.readStream.schema(CLEAN_SESSIONS_SCHEMA).parquet(table)
+
+
+def _clean_folder(checkpoint: str) -> str:
+    """Where an aggregate job keeps its clean sessions table: beside its checkpoint."""
+    return checkpoint.rstrip("/") + "-clean-sessions"
+
+
 # ------------------------------------------------------------------------------------------
 # Per-user activity
 
@@ -132,20 +155,21 @@ USER_ACTIVITY_SCHEMA = T.StructType([
 
 
 def _keyed_events(stream: DataFrame, second_key: F.Column, second_kind: str, keep_second: F.Column) -> DataFrame:
-    """Each session as a ``session`` event keyed by its id, plus one ``second_kind`` event keyed
-    by ``second_key`` where ``keep_second`` holds; both kinds are de-duplicated by one state."""
-    events = F.array(
-        F.struct(F.lit("session").alias("kind"), F.col("session_id").alias("key")),
-        F.struct(F.lit(second_kind).alias("kind"), second_key.alias("key")))
-    exploded = stream.select("*", F.explode(events).alias("_e")).select("*", "_e.kind", "_e.key").drop("_e")
-    kept = exploded.where((F.col("kind") == "session") | keep_second)
-    return kept.dropDuplicates(["kind", "key"])
+    """Each (already unique) session as a ``session`` event, plus one ``second_kind`` event per
+    distinct ``second_key`` where ``keep_second`` holds.  Only the second keys (trips per user,
+    users per month) are kept in streaming state, a set bounded by the entities, not by the
+    sessions."""
+    sessions = stream.select("*", F.lit("session").alias("kind"), F.col("session_id").alias("key"))
+    seconds = (stream.where(keep_second)
+               .select("*", F.lit(second_kind).alias("kind"), second_key.alias("key"))
+               .dropDuplicates(["kind", "key"]))
+    return sessions.unionByName(seconds)
 
 
 def user_activity_to_table(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per user: distinct sessions and trips, cancelling sessions, clicks, first and last start."""
-    stream = session_stream(spark, source, max_files_per_trigger)
+    stream = clean_session_stream(spark, source, _clean_folder(checkpoint), max_files_per_trigger)
     trip_key = F.concat_ws("|", F.col("user_id").cast("string"), F.col("trip_id"))
     events = _keyed_events(stream, trip_key, "trip", F.col("trip_id").isNotNull())
     session = F.col("kind") == "session"
@@ -178,7 +202,7 @@ TRIP_STATUS_SCHEMA = T.StructType([
 def trip_status_to_table(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per trip: owner, first booking and cancellation times and status, merged by trip id."""
-    stream = session_stream(spark, source, max_files_per_trigger).dropDuplicates(["session_id"])
+    stream = clean_session_stream(spark, source, _clean_folder(checkpoint), max_files_per_trigger)
     agg = (stream.where(F.col("trip_id").isNotNull())
            .groupBy("trip_id")
            .agg(F.min("user_id").alias("user_id"),
@@ -212,7 +236,7 @@ def monthly_sessions_to_table(spark: SparkSession, source: str, table: str, chec
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per month of session start: sessions, booking and cancelling sessions, distinct users.
     A late row updates its own month's row."""
-    stream = session_stream(spark, source, max_files_per_trigger).withColumn(
+    stream = clean_session_stream(spark, source, _clean_folder(checkpoint), max_files_per_trigger).withColumn(
         "month", F.trunc(F.col("session_start").cast("date"), "month"))
     user_key = F.concat_ws("|", F.col("month").cast("string"), F.col("user_id").cast("string"))
     events = _keyed_events(stream, user_key, "user", F.lit(True))
