@@ -67,15 +67,16 @@ CLEAN_SESSIONS_SCHEMA = T.StructType(schemas.SESSIONS.fields + [T.StructField("s
 def read_clean_sessions(spark: SparkSession, output: str, dates: list | None = None) -> DataFrame:
     """The clean sessions table at ``output`` (empty before the first write), optionally only the
     given session dates: then only those date folders are listed and read."""
-    fs, p, jvm = VT._fs(spark, output)
+    fs, p, _ = VT._fs(spark, output)
     if not fs.exists(p):
         return spark.createDataFrame([], CLEAN_SESSIONS_SCHEMA)
     reader = spark.read.schema(CLEAN_SESSIONS_SCHEMA)
     if dates is None:
         return reader.parquet(output)
-    folders = [os.path.join(output, "session_date=" + ("__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()))
-               for d in dates]
-    folders = [f for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f))]
+    # One listing of the date folders instead of one existence check per date.
+    present = {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
+    names = ["session_date=" + ("__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()) for d in dates]
+    folders = [os.path.join(output, n) for n in names if n in present]
     if not folders:
         return spark.createDataFrame([], CLEAN_SESSIONS_SCHEMA)
     return reader.option("basePath", output).parquet(*folders)
