@@ -165,3 +165,21 @@ def test_running_count_with_many_tied_starts(spark):
     assert {got[f"s{i}"] for i in range(500)} == {500}
     assert got["late"] == 501 and got["other"] == 1
     assert "early" not in got
+
+
+def test_corrected_definitions_keep_the_cohort_and_fill_spend(spark, data_dir):
+    import os
+
+    from voyagelens.config import Settings
+    from voyagelens.plans import segment_jobs
+
+    location = os.path.join(data_dir, "odd")
+    original = segment_jobs.customer_segmentation(spark, location, Settings())
+    fixed = segment_jobs.customer_segmentation(spark, location, Settings(corrected=True))
+    users = {r["user_id"] for r in original.select("user_id").collect()}
+    assert {r["user_id"] for r in fixed.select("user_id").collect()} == users
+    spend = "sum_total_trip_price_after_discount_after_cancel"
+    hotel, flight = "sum_total_hotel_price_after_discount_after_canceled", "sum_total_flight_price_after_discount_after_canceled"
+    # with the fix, one missing side no longer blanks the spend
+    assert fixed.where(f"{spend} IS NULL AND ({hotel} IS NOT NULL OR {flight} IS NOT NULL)").count() == 0
+    assert fixed.where("final_group IS NULL").count() <= original.where("final_group IS NULL").count()
