@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelens.llm import bpe, language_id, mixing, sampling, toxicity
+from voyagelens.llm import bpe, embedding_dedup, fingerprints, language_id, mixing, sampling, toxicity, url_filter
+from voyagelens.runtime import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +64,50 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
                     toxicity.score(F.col("text"), examples).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                     "found.evidence", "found.cosines"))
+
+
+def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """Fingerprints of each document and of a version whose last third comes from the next document.
+
+    Shows how far an edit moves a fingerprint, compared with the distance to an unrelated text.
+    """
+    texts = table(spark, location, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.char_length("text").cast("long")
+    order = fingerprints.next_keys(texts, "doc_id")
+    sized = texts.select(F.col("doc_id").alias("key"), size.alias("n_chars"))
+    wanted = stage(order.join(sized, "key").select(F.col("key").alias("owner"), "next_key", "n_chars"), "next-documents")
+    endings = (texts.join(wanted, F.col("doc_id") == F.col("next_key"))
+               .select("owner", "next_key", "n_chars",
+                       F.substring("text", F.lit(1), F.floor(F.col("n_chars") / 3).cast("int")).alias("ending")))
+    both = texts.join(endings, F.col("doc_id") == F.col("owner")).select(
+        "doc_id", "next_key", "n_chars", "text",
+        F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int")),
+                 "ending").alias("edited"))
+    versions = both.select("doc_id", "next_key", "n_chars", F.explode(F.array(
+        F.struct(F.lit(None).cast("string").alias("sha256"), F.col("text").alias("text")),
+        F.struct(F.sha2(F.col("edited").cast("binary"), 256).alias("sha256"), F.col("edited").alias("text"))))
+        .alias("version")).select("doc_id", "next_key", "n_chars", "version.*")
+    prints = stage(fingerprints.fingerprints(versions, "text", ["doc_id", "next_key", "n_chars", "sha256"]), "fingerprints")
+    own = prints.where("sha256 is null").select("doc_id", "fingerprint")
+    edited = prints.where("sha256 is not null").select("doc_id", "next_key", "n_chars", F.col("sha256").alias("edited_sha256"),
+                                                       F.col("fingerprint").alias("edited"))
+    after = own.select(F.col("doc_id").alias("next_key"), F.col("fingerprint").alias("following"))
+    return (own.join(edited, "doc_id").join(after, "next_key")
+            .select("doc_id", "n_chars", "edited_sha256", fingerprints.as_hex(F.col("fingerprint")).alias("fingerprint"),
+                    fingerprints.as_hex(F.col("edited")).alias("edited_fingerprint"),
+                    fingerprints.likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
+                    fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next")))
+
+
+ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that says so."""
+    return url_filter.judge(table(spark, location, "pages").select("page_id", "url"), "url", "page_id", ADDRESS_RULES)
+
+
+def near_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of embeddings that nearly coincide, with one vector of each group kept."""
+    found = embedding_dedup.near_duplicates(table(spark, location, "embeddings"), "vec_id", "embedding")
+    return found.withColumnRenamed("id", "vec_id")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from voyagelens.llm import sampling
 from voyagelens.runtime import stage
 
-PREFIXES = (4, 5)
+PREFIXES = (4, 5, 6)
 _WORDS = re.compile(r"\w+")
 
 
@@ -75,8 +75,11 @@ class Examples:
         return rows, cosines
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of toxic neighbours weighted by cosine; one clean vote of weight 0.5 is always in."""
-        return float((cosines * self.toxic[rows]).sum() / (cosines.sum() + 0.5))
+        """Share of toxic neighbours weighted by cosine.
+
+        Clean votes worth a fifth of the neighbours are always in, so that distant examples weigh little.
+        """
+        return float((cosines * self.toxic[rows]).sum() / (cosines.sum() + 0.2 * self.neighbours))
 
     def score(self, terms: dict[int, int]) -> tuple[float, np.ndarray, np.ndarray]:
         if not terms or not len(self.vectors):
