@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelens.llm import bpe, embedding_dedup, fingerprints, language_id, mixing, sampling, toxicity, url_filter
+from voyagelens.llm import (bpe, embedding_dedup, fingerprints, jaccard_join, language_id, mixing, sampling, toxicity,
+                            url_filter)
 from voyagelens.runtime import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -111,3 +112,9 @@ def near_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """Groups of embeddings that nearly coincide, with one vector of each group kept."""
     found = embedding_dedup.near_duplicates(table(spark, location, "embeddings"), "vec_id", "embedding")
     return found.withColumnRenamed("id", "vec_id")
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Classes of documents that share at least four fifths of their five-word runs."""
+    found = jaccard_join.similar_texts(table(spark, location, "documents"), "doc_id", "text")
+    return found.withColumnRenamed("id", "doc_id")
