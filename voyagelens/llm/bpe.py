@@ -161,6 +161,16 @@ def encode(text: Column, rank_file: str) -> Column:
     return encoded(text)
 
 
+def token_ids(text: Column, rank_file: str) -> Column:
+    """Token ids of each text, without the characters they cover."""
+    @F.pandas_udf("array<int>")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = codec(rank_file)
+        for texts in batches:
+            yield pd.Series([tokens.encode(t).astype(np.int32) for t in texts], dtype=object)
+    return encoded(text)
+
+
 def decode(ids: Column, rank_file: str) -> Column:
     """Bytes of an array of token ids; null stays null."""
     @F.pandas_udf("binary")

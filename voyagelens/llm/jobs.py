@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelens.llm import (bpe, embedding_dedup, fingerprints, jaccard_join, language_id, mixing, sampling, toxicity,
-                            url_filter)
+from voyagelens.llm import (bpe, chat_format, embedding_dedup, fingerprints, jaccard_join, language_id, mixing, sampling,
+                            token_shards, toxicity, url_filter)
 from voyagelens.runtime import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -49,19 +49,19 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.rejected"))
 
 
-def toxicity_examples(spark: SparkSession, location: str, most: int = 12_000) -> DataFrame:
-    """About ``most`` labelled texts outside the held-out fold; the labels are cut before the join."""
-    labels = table(spark, location, "labels").select("doc_id", "toxic")
-    labels = sampling.about(labels.where(F.col("toxic").isNotNull() & (sampling.fold(F.col("doc_id"), 3) != 1)),
-                            most, "doc_id")
-    return table(spark, location, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+def toxicity_examples(documents: DataFrame, labels: DataFrame, most: int = 12_000) -> DataFrame:
+    """The texts of about ``most`` labelled documents; the labels are cut before the join, so they are few."""
+    chosen = sampling.about(labels.where("toxic is not null").select("doc_id", "toxic"), most, "doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
-    """The chance that each document is toxic, with the labelled documents nearest to it."""
-    examples = toxicity.fit(toxicity_examples(spark, location), "text", "toxic", "doc_id")
-    return (table(spark, location, "documents")
-            .select("doc_id", (sampling.fold(F.col("doc_id"), 3) == 1).alias("held_out"),
+    """The chance that each document is toxic, with the nearest labelled documents outside the held-out fold."""
+    documents, labels = table(spark, location, "documents"), table(spark, location, "labels")
+    held_out = sampling.fold(F.col("doc_id"), 3) == 1
+    examples = toxicity.fit(toxicity_examples(documents, labels.where(~held_out)), "text", "toxic", "doc_id")
+    return (documents
+            .select("doc_id", held_out.alias("held_out"),
                     toxicity.score(F.col("text"), examples).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                     "found.evidence", "found.cosines"))
@@ -118,3 +118,15 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
     """Classes of documents that share at least four fifths of their five-word runs."""
     found = jaccard_join.similar_texts(table(spark, location, "documents"), "doc_id", "text")
     return found.withColumnRenamed("id", "doc_id")
+
+
+def chat_perspectives(spark: SparkSession, location: str) -> DataFrame:
+    """Every conversation rendered for each of its participants."""
+    return chat_format.perspectives(table(spark, location, "conversations"), "conv_id", "turn", "role", "text")
+
+
+def training_shards(spark: SparkSession, location: str) -> DataFrame:
+    """Write all documents as byte ids in training order; lists the records found in the files."""
+    folder, _ = token_shards.write_shards(table(spark, location, "documents"), "text")
+    records = token_shards.read_records(spark, folder)
+    return records.select("place", "shard", "record", F.crc32("ids").alias("checksum"))
