@@ -66,16 +66,19 @@ def _fit(examples: DataFrame) -> list[Column]:
 
 def _log_ratio(text: Column, tables: list[Column]) -> Column:
     """Mean over the characters of log P(character | allowed) - log P(character | blocked)."""
-    def at_position(end: Column) -> Column:
+    def at_position(end: Column, counts: Column) -> Column:
         chances = [F.lit(1 / _LETTERS), F.lit(1 / _LETTERS)]
         for n in range(1, ORDER + 1):
             seen, before = _slot(text, end, n) + 1, _slot(text, end - 1, n - 1) + 1
-            chances = [(F.element_at(t, seen) + _WEIGHT * c) / (F.element_at(t, before) + _WEIGHT)
-                       for t, c in zip(tables, chances)]
+            chances = [(F.element_at(counts[i], seen) + _WEIGHT * c) / (F.element_at(counts[i], before) + _WEIGHT)
+                       for i, c in enumerate(chances)]
         return F.log(chances[0]) - F.log(chances[1])
 
     places = _positions(text)
-    return F.aggregate(places, F.lit(0.0), lambda total, end: total + at_position(end)) / F.size(places)
+    # the outer array has one element: it names the tables, so that the plan holds them once
+    summed = F.transform(F.array(F.array(*tables)), lambda counts: F.aggregate(
+        places, F.lit(0.0), lambda total, end: total + at_position(end, counts)))
+    return summed[0] / F.size(places)
 
 
 def judge(pages: DataFrame, url: str, key: str, rules: dict[str, str]) -> DataFrame:
