@@ -18,7 +18,7 @@ from voyagelens.runtime import stage
 TILE_ROWS = 8192
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
+def _unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
     found = np.array(vectors.tolist(), dtype=np.float64)
     found /= np.abs(found).max(axis=1, keepdims=True)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
@@ -41,7 +41,7 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
 
 def near(threshold: float, axes: dict[int, np.ndarray]) -> links.Compare:
     """Compare vectors of one length; pairs that cannot reach ``threshold`` stop after a quarter of it."""
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    def compare(left: links.Rows, right: links.Rows) -> np.ndarray:
         a, b = _unit(left["vector"]), _unit(right["vector"])
         turn = axes[a.shape[1]]
         leading = max(1, a.shape[1] // 4)

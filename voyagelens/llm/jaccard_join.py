@@ -60,8 +60,10 @@ def _paths(signature: np.ndarray, run: int) -> np.ndarray:
 
 def _matching(least: int) -> links.Compare:
     """Signatures that agree in ``least`` places."""
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    def compare(left: links.Rows, right: links.Rows) -> np.ndarray:
         a, b = (np.frombuffer(b"".join(x["signature"]), dtype=np.uint16).reshape(-1, SIGNATURE) for x in (left, right))
+        if len(a) * len(b) <= 256:
+            return (a[:, None] == b).sum(axis=2) >= least
         equal = np.zeros((len(a), len(b)), dtype=np.uint8)
         for i in range(SIGNATURE):
             equal += a[:, i, None] == b[None, :, i]
@@ -71,7 +73,7 @@ def _matching(least: int) -> links.Compare:
 
 def _exact(threshold: float) -> links.Compare:
     """Jaccard similarity of sets of hashes, from how many hashes two sets share."""
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    def compare(left: links.Rows, right: links.Rows) -> np.ndarray:
         a, b = ([np.frombuffer(s, dtype=np.uint64) for s in x["shingles"]] for x in (left, right))
         size_a, size_b = (np.array([len(s) for s in x]) for x in (a, b))
         shared = np.zeros((len(a), len(b)), dtype=np.float32)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from voyagelens.runtime import stage
 
+Rows = dict[str, np.ndarray]
 # Whether each left row and each right row are similar.
-Compare = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+Compare = Callable[[Rows, Rows], np.ndarray]
 _ROWS_AT_ONCE = 512
 
 
@@ -35,25 +36,34 @@ def in_tiles(rows: DataFrame, group: Column, size: Column, tile_rows: int) -> Da
     return dealt.select("*", F.xxhash64("_group", low, high).alias("cell"), side.alias("side")).drop("_group", "_tile", "_other")
 
 
-def _link_cell(rows: pd.DataFrame, compare: Compare) -> pd.DataFrame:
-    ids, copies, side = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["side"].to_numpy()
-    left, right = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
-    count, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
-    right_rows = rows.iloc[right]
+def _link_cell(rows: Rows, compare: Compare) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Ids, link counts and roots of the rows that have links in one cell."""
+    ids, copies, side = rows["id"], rows["copies"], rows["side"]
+    within = side[0] == 0
+    left = np.arange(len(ids)) if within else np.flatnonzero(side == 1)
+    right = left if within else np.flatnonzero(side == 2)
+    right_rows = rows if within else {name: values[right] for name, values in rows.items()}
+    count, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
     for start in range(0, len(left), _ROWS_AT_ONCE):
         own = left[start:start + _ROWS_AT_ONCE]
-        linked = compare(rows.iloc[own], right_rows) & (ids[own][:, None] != ids[right])
+        linked = compare({name: values[own] for name, values in rows.items()}, right_rows)
+        if within:
+            linked[np.arange(len(own)), own] = False
+        if not linked.any():
+            continue
         count[own] += linked @ copies[right]
-        if len(left) + len(right) == len(rows):  # two tiles: the right one sees its links here only
+        if not within:
             count[right] += copies[own] @ linked
         for row in np.flatnonzero(linked.any(axis=1)):
             roots = np.unique(np.r_[root[own[row]], root[right[linked[row]]]])
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
-    lowest = np.full(len(rows), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, root, ids)
     found = count > 0
-    return pd.DataFrame({"id": ids[found], "links": count[found], "root": lowest[root[found]]})
+    if not found.any():
+        return None
+    lowest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, root, ids)
+    return ids[found], count[found], lowest[root[found]]
 
 
 def link(cells: DataFrame, compare: Compare) -> DataFrame:
@@ -63,29 +73,35 @@ def link(cells: DataFrame, compare: Compare) -> DataFrame:
     that the row reaches there.
     """
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest: list[pd.DataFrame] = []
+        rest: Rows | None = None
         for batch in batches:
-            cell = batch["cell"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.empty(0, dtype=int)
-            out = []
-            for start, end in zip(starts, [*starts[1:], len(cell)]):
-                if rest and rest[0]["cell"].iat[0] != cell[start]:
-                    if sum(map(len, rest)) > 1:
-                        out.append(_link_cell(pd.concat(rest, ignore_index=True), compare))
-                    rest = []
-                if end == len(cell) or rest:
-                    rest.append(batch.iloc[start:end])
-                elif end - start > 1:
-                    out.append(_link_cell(batch.iloc[start:end], compare))
-            if out:
-                yield pd.concat(out)
-        if sum(map(len, rest)) > 1:
-            yield _link_cell(pd.concat(rest, ignore_index=True), compare)
+            rows = {name: batch[name].to_numpy() for name in batch.columns}
+            if rest is not None:
+                rows = {name: np.concatenate([rest[name], values]) for name, values in rows.items()}
+            cell = rows["cell"]
+            starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(1, dtype=int)
+            # the last cell may go on in the next batch
+            yield from _linked(rows, starts, compare)
+            rest = {name: values[starts[-1]:] for name, values in rows.items()}
+        if rest is not None:
+            yield from _linked(rest, np.array([0, len(rest["id"])]), compare)
 
     return (cells.repartition("cell").sortWithinPartitions("cell")
             .mapInPandas(linked, "id long, links long, root long"))
 
 
+def _linked(rows: Rows, starts: np.ndarray, compare: Compare) -> Iterator[pd.DataFrame]:
+    """Links in the cells between each start and the next one."""
+    found = []
+    for at in np.flatnonzero(np.diff(starts) > 1):
+        part = slice(starts[at], starts[at + 1])
+        links = _link_cell({name: values[part] for name, values in rows.items()}, compare)
+        if links:
+            found.append(links)
+    if found:
+        yield pd.DataFrame(dict(zip(("id", "links", "root"), map(np.concatenate, zip(*found)))))
+
+
 def components(edges: DataFrame, name: str) -> DataFrame:
     """``id`` and ``component``, the smallest id it is joined with, for each id in ``a`` or ``b``.
 
