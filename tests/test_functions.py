@@ -106,10 +106,6 @@ def test_integer_ratio_truncates(spark):
     assert one(spark, rounded_integer_ratio("n", "d"), "n bigint, d bigint", (7, 2)) == Decimal("3.00")
 
 
-def test_literal_sanity(spark):
-    assert spark.range(1).select(F.lit(1)).first()[0] == 1
-
-
 def test_sizing_scales_partitions_with_input():
     from voyagelens.runtime import MIB, sizing_conf
     big = sizing_conf(100 * 1024 ** 4)

@@ -1,10 +1,8 @@
-"""Exact percentiles equal NumPy's linear interpolation, also when a small sketch forces the
-bracket to be narrowed in several passes and when values repeat heavily."""
+"""Exact percentiles equal NumPy's linear interpolation, also over many passes and with heavy ties."""
 
 import numpy as np
 import pytest
 
-from voyagelens.operators import quantiles as Q
 from voyagelens.operators.quantiles import exact_percentiles
 
 PROBS = [0.0, 0.2, 0.25, 0.5, 0.8, 0.999, 1.0]
@@ -31,14 +29,9 @@ def frame(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("accuracy,max_bracket", [(100_000, 1_000_000), (100, 50), (50, 10)])
-def test_exact_percentiles_match_numpy(frame, accuracy, max_bracket, monkeypatch):
-    def no_fallback(*args, **kwargs):
-        raise AssertionError("a bracket missed its rank")
-
-    monkeypatch.setattr(Q.F, "percentile", no_fallback)
-    got = {r["g"]: r for r in exact_percentiles(frame, "v", PROBS, keys=["g"], accuracy=accuracy,
-                                                max_bracket=max_bracket)}
+@pytest.mark.parametrize("parts", [1024, 7])
+def test_exact_percentiles_match_numpy(frame, parts):
+    got = {r["g"]: r for r in exact_percentiles(frame, "v", PROBS, keys=["g"], parts=parts)}
     expected = _groups()
     assert set(got) == set(expected)
     for g, values in expected.items():
@@ -50,7 +43,7 @@ def test_exact_percentiles_match_numpy(frame, accuracy, max_bracket, monkeypatch
 
 def test_without_groups(frame):
     values = _groups()["spread"]
-    (row,) = exact_percentiles(frame.where("g = 'spread'"), "v", [0.2, 0.8], accuracy=100, max_bracket=20)
+    (row,) = exact_percentiles(frame.where("g = 'spread'"), "v", [0.2, 0.8], parts=16)
     assert row["p0"] == pytest.approx(float(np.percentile(values, 20)))
     assert row["p1"] == pytest.approx(float(np.percentile(values, 80)))
 

@@ -31,9 +31,12 @@ def test_rfm_scores_match_brute_force(spark, data_dir, folder):
     location = os.path.join(data_dir, folder)
     got = {r["user_id"]: r for r in segment_jobs.rfm_scores(spark, location).collect()}
     users = user_jobs.user_feature_mart(spark, location).toPandas()
+    sessions = session_jobs.session_feature_mart(spark, location).select(
+        "user_id", "session_start", "trip_id", "cancellation_clean", "trip_is_canceled").toPandas()
+    kept = sessions[sessions["trip_id"].notna() & (sessions["cancellation_clean"] == 0) & (sessions["trip_is_canceled"] == 0)]
     ref = session_jobs.last_session_date(spark, location).collect()[0]["last_session_date"]
     recency = [None if pd.isna(last) else math.trunc((ref - last.to_pydatetime()).total_seconds() / 86400)
-               for last in users["last_booking_date"]]
+               for last in users["user_id"].map(kept.groupby("user_id")["session_start"].max())]
     frequency = [int(v) for v in users["trips_booked_not_canceled"]]
     monetary = [None if pd.isna(v) else float(v) for v in users["sum_total_trip_price_after_discount_after_cancel"]]
     cuts = {"r": _cuts(recency), "f": _cuts(frequency), "m": _cuts(monetary)}
@@ -60,7 +63,7 @@ def test_rfm_ties_and_missing_values(spark):
         (5, dt.datetime(2024, 1, 20), 2, 100.0),
         (6, dt.datetime(2023, 12, 31, 12, 0), 3, 400.0),
     ]
-    users = spark.createDataFrame(rows, "user_id bigint, last_booking_date timestamp_ntz, "
+    users = spark.createDataFrame(rows, "user_id bigint, last_kept_booking timestamp_ntz, "
                                         "trips_booked_not_canceled bigint, "
                                         "sum_total_trip_price_after_discount_after_cancel double")
     got = {r["user_id"]: r for r in RFM.rfm_scores(users, ref).collect()}

@@ -33,7 +33,6 @@ class Settings:
     # cancel status, per-km price as a true division, Friday weekend departures, and so on).
     corrected: bool = False
     # Tables smaller than this many rows may be broadcast when a join needs them.
-    broadcast_row_limit: int = 1_000_000
     extra: dict = field(default_factory=dict)
 
     def with_(self, **kwargs) -> "Settings":

@@ -21,11 +21,12 @@ def as_decimal(col) -> Column:
 def rounded_ratio(numerator, denominator, default: Column | float | None = 0) -> Column:
     """``round(n / d, 2)`` half away from zero in exact decimal arithmetic.
 
-    A zero or NULL divisor, or a NULL numerator, gives ``default`` (NULL when ``default`` is
+    The divisor is a whole number below 10**12, which leaves the quotient 21 decimals before it is
+    rounded.  A zero or NULL divisor, or a NULL numerator, gives ``default`` (NULL when ``default`` is
     None).
     """
     d = _c(denominator)
-    q = F.try_divide(as_decimal(numerator), F.when(d != 0, as_decimal(d)))
+    q = F.try_divide(_c(numerator).cast("decimal(24,8)"), F.when(d != 0, d.cast("decimal(12,0)")))
     r = F.round(q, 2).cast(RATIO)
     if default is None:
         return r

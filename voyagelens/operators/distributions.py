@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voyagelens.operators.quantiles import exact_percentiles
-from voyagelens.runtime import broadcast_if_small
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -66,7 +65,6 @@ def binned_counts(long: DataFrame, bounds: DataFrame) -> DataFrame:
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
         F.col("bins").cast("int").alias("bins"))
-    b = broadcast_if_small(b, 100_000)
     v = F.col("value")
     lo, hi, n = F.col("lo"), F.col("hi"), F.col("bins")
     idx = (((v - lo) / (hi - lo)) * n).cast("int")
@@ -142,7 +140,7 @@ def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> D
     return df.sparkSession.createDataFrame(data, schema)
 
 
-def kernel_density(df: DataFrame, columns: list[str], grid: int = 200, reach: float = 8.0) -> DataFrame:
+def kernel_density(df: DataFrame, columns: list[str], grid: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth (sample deviation x n^(-1/5)), evaluated at
     ``grid`` evenly spaced points from each column's minimum to its maximum.
 
@@ -155,19 +153,14 @@ def kernel_density(df: DataFrame, columns: list[str], grid: int = 200, reach: fl
              .where((F.col("sd") > 0) & (F.col("hi") > F.col("lo")))
              .withColumn("bw", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(grid - 1)))
-    stats = broadcast_if_small(stats, 100_000)
     distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("w"))
-    lo, step, bw = F.col("lo"), F.col("step"), F.col("bw")
-    first = F.greatest(F.lit(0), F.ceil((F.col("value") - F.lit(reach) * bw - lo) / step).cast("int"))
-    last = F.least(F.lit(grid - 1), F.floor((F.col("value") + F.lit(reach) * bw - lo) / step).cast("int"))
-    near = (distinct.join(stats, "column")
-            .where(first <= last)
+    spread = (distinct.join(stats, "column")
             .select("column", "value", "w", "n", "bw", "lo", "hi", "step",
-                    F.explode(F.sequence(first, last)).alias("point")))
+                    F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point")))
     x = F.when(F.col("point") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * F.col("step"))
     z = (x - F.col("value")) / F.col("bw")
     contrib = F.col("w") * F.exp(F.lit(-0.5) * z * z) / (F.col("bw") * F.lit(math.sqrt(2 * math.pi)) * F.col("n"))
-    sums = near.groupBy("column", "point").agg(F.sum(contrib).alias("density"))
+    sums = spread.groupBy("column", "point").agg(F.sum(contrib).alias("density"))
     points = stats.select("column", "lo", "hi", "step",
                           F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
     xs = F.when(F.col("point") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("point") * F.col("step"))

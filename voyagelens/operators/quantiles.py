@@ -1,33 +1,19 @@
-"""Exact and approximate percentiles that never gather a whole column into one task.
+"""Exact and approximate percentiles that never gather a column into one task.
 
-``F.percentile`` keeps every distinct value of a group in one aggregation buffer, which is
-fine for small integers (nights) and fatal for nearly-distinct prices at scale.  The exact
-method here works in passes over the data, all of them partially aggregated:
-
-1. ``percentile_approx`` (rank error at most ``n / accuracy``) brackets each target rank with
-   two input values ``lo <= hi``;
-2. while a bracket still holds more than ``max_bracket`` values strictly between its ends, a
-   further sketch pass over just those values narrows it (each pass divides the count by about
-   ``accuracy / 6``; at the defaults one pass covers up to about 10^10 values per group);
-3. a last pass counts the values below the bracket and the copies of ``lo`` and ``hi``, and
-   sorts only the values strictly inside, so heavy ties at a bracket end cost a counter, not
-   a list.
-
-The target values are then read off by rank and interpolated linearly.  A group whose bracket
-missed its rank (which the error bound rules out) falls back to ``F.percentile`` for that
-group alone.
+The exact method counts values in sub-ranges of a range, keeps the sub-range that holds the wanted
+rank, and repeats until that holds one distinct value.  Every pass returns only counts, so memory
+does not depend on the number of values or on how often one repeats.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SEP = "\u0001"
-
-
 def _ranks(p: float, n: int) -> tuple[int, int, float]:
     """0-based ranks of the two values interpolated for probability ``p`` over ``n`` values."""
     pos = p * (n - 1)
@@ -36,167 +22,47 @@ def _ranks(p: float, n: int) -> tuple[int, int, float]:
     return k, (k + 1 if frac > 0 else k), frac
 
 
-class _Groups:
-    """Literal lookups keyed by the group of a row; callers pass only a handful of groups."""
-
-    def __init__(self, keys: list[str], groups: list[dict]):
-        self.keys = keys
-        self.groups = groups
-        self.column = (F.concat_ws(_SEP, *[F.col(k).cast("string") for k in keys]) if keys else F.lit(""))
-
-    def tag(self, g: dict) -> str:
-        return _SEP.join(str(g[k]) for k in self.keys)
-
-    def lookup(self, values: dict[str, object]) -> Column:
-        pairs = []
-        for tag, v in values.items():
-            pairs += [F.lit(tag), F.lit(v)]
-        return F.element_at(F.create_map(*pairs), self.column)
-
-
-def _bracket_counts(base: DataFrame, grp: _Groups, brackets: dict, probs: list[float]) -> dict:
-    """Per group and probability: values below ``lo``, copies of ``lo``, values strictly
-    inside and copies of ``hi`` (0 when ``hi == lo``)."""
-    v = F.col("_v")
-    aggs = []
-    for i in range(len(probs)):
-        lo = grp.lookup({t: b[i][0] for t, b in brackets.items()})
-        hi = grp.lookup({t: b[i][1] for t, b in brackets.items()})
-        aggs += [F.count_if(v < lo).alias(f"_below{i}"), F.count_if(v == lo).alias(f"_atlo{i}"),
-                 F.count_if((v > lo) & (v < hi)).alias(f"_in{i}"), F.count_if((v == hi) & (hi > lo)).alias(f"_athi{i}")]
-    out = {}
-    for r in base.groupBy(*grp.keys).agg(*aggs).collect():
-        d = r.asDict()
-        out[grp.tag(d)] = [(d[f"_below{i}"], d[f"_atlo{i}"], d[f"_in{i}"], d[f"_athi{i}"]) for i in range(len(probs))]
-    return out
-
-
-def _covers(counts, ranks) -> bool:
-    below, at_lo, inside, at_hi = counts
-    return below <= ranks[0] and ranks[1] < below + at_lo + inside + at_hi
-
-
-def _narrow(base: DataFrame, grp: _Groups, brackets: dict, counts: dict, sizes: dict, probs: list[float],
-            accuracy: int, max_bracket: int) -> bool:
-    """One sketch pass over the values strictly inside every bracket that is still too large.
-    Returns whether any bracket changed."""
-    v = F.col("_v")
-    margin = 3.0 / accuracy
-    todo, aggs = [], []
-    for tag, per in counts.items():
-        for i, p in enumerate(probs):
-            below, at_lo, inside, _ = per[i]
-            if inside <= max_bracket:
-                continue
-            lo, hi = brackets[tag][i]
-            r0, r1, _ = _ranks(p, sizes[tag])
-            q0, q1 = r0 - below - at_lo, r1 - below - at_lo
-            f0 = min(1.0, max(0.0, q0 / inside - margin))
-            f1 = min(1.0, max(0.0, q1 / inside + margin))
-            inner = F.when((grp.column == F.lit(tag)) & (v > F.lit(lo)) & (v < F.lit(hi)), v)
-            aggs.append(F.percentile_approx(inner, [f0, f1], accuracy).alias(f"_b{len(todo)}"))
-            todo.append((tag, i, q0, q1, inside))
-    if not todo:
-        return False
-    row = base.agg(*aggs).collect()[0]
-    for j, (tag, i, q0, q1, inside) in enumerate(todo):
-        lo, hi = brackets[tag][i]
-        found = row[f"_b{j}"]
-        if not found:
-            continue
-        brackets[tag][i] = (found[0] if q0 >= 0 else lo, found[1] if q1 < inside else hi)
-    return True
-
-
-def _value_at(q: Column, lo: Column, hi: Column, at_lo: Column, inside: Column, at_hi: Column) -> Column:
-    """The value of 0-based position ``q`` counted from the bracket's lower end."""
-    n_in = F.size(inside)
-    return (F.when(q < 0, F.lit(None))
-            .when(q < at_lo, lo)
-            .when(q < at_lo + n_in, F.element_at(inside, (q - at_lo + 1).cast("int")))
-            .when(q < at_lo + n_in + at_hi, hi))
-
-
 def exact_percentiles(df: DataFrame, value: str, probs: list[float], keys: list[str] | None = None,
-                      accuracy: int = 100_000, max_bracket: int = 1_000_000, max_passes: int = 4) -> list[dict]:
+                      parts: int = 1024) -> list[dict]:
     """Interpolated percentiles of ``value`` (as double, NULLs skipped) per group of ``keys``.
 
-    Returns one dict per group with the keys, ``n`` and ``p<i>`` for each probability.  The
-    number of groups must be small (they are collected); the values are not: no task holds
-    more than about ``max_bracket`` of them.
+    Returns one dict per group with the keys, ``n`` and ``p<i>`` for each probability.  Each pass
+    cuts a range into ``parts``.  The number of groups must be small (they are collected).
     """
     keys = list(keys or [])
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    margin = 3.0 / accuracy
-    fractions = []
-    for p in probs:
-        fractions += [max(0.0, p - margin), min(1.0, p + margin)]
-    approx = (base.groupBy(*keys)
-              .agg(F.count("_v").alias("_n"), F.percentile_approx("_v", fractions, accuracy).alias("_b")))
-    groups = [r.asDict() for r in approx.collect() if r["_n"]]
-    if not groups:
-        return []
-    grp = _Groups(keys, groups)
-    sizes = {grp.tag(g): g["_n"] for g in groups}
-    # A group of at most max(max_bracket, accuracy) values is read whole (an open bracket): the
-    # count is bounded, and below ``accuracy`` values one rank of interpolation can exceed the
-    # bracket margin.  Larger groups have margins of at least 3 n / accuracy > 3 ranks.
-    whole = max(max_bracket, accuracy)
-    brackets = {grp.tag(g): [(g["_b"][2 * i], g["_b"][2 * i + 1]) if g["_n"] > whole
-                             else (-math.inf, math.inf) for i in range(len(probs))] for g in groups}
-
-    # A first bracket holds about 6 n / accuracy values plus the copies of its ends.
-    if any(n * 8.0 / accuracy > max_bracket for n in sizes.values()):
-        for _ in range(max_passes):
-            counts = _bracket_counts(base, grp, brackets, probs)
-            previous = {t: list(b) for t, b in brackets.items()}
-            if not _narrow(base, grp, brackets, counts, sizes, probs, accuracy, max_bracket):
-                break
-            # Keep a narrowed bracket only if it still covers its ranks.
-            checked = _bracket_counts(base, grp, brackets, probs)
-            for tag, per in checked.items():
-                for i, p in enumerate(probs):
-                    r0, r1, _ = _ranks(p, sizes[tag])
-                    if not _covers(per[i], (r0, r1)):
-                        brackets[tag][i] = previous[tag][i]
-
-    v = F.col("_v")
-    aggs = []
-    for i in range(len(probs)):
-        lo = grp.lookup({t: b[i][0] for t, b in brackets.items()})
-        hi = grp.lookup({t: b[i][1] for t, b in brackets.items()})
-        aggs += [F.count_if(v < lo).alias(f"_below{i}"), F.count_if(v == lo).alias(f"_atlo{i}"),
-                 F.count_if((v == hi) & (hi > lo)).alias(f"_athi{i}"),
-                 F.sort_array(F.collect_list(F.when((v > lo) & (v < hi), v))).alias(f"_in{i}"),
-                 F.max(lo).alias(f"_lo{i}"), F.max(hi).alias(f"_hi{i}")]
-    n_col = grp.lookup(sizes)
-    second = base.groupBy(*keys).agg(F.max(n_col).alias("n"), *aggs)
-    outs = []
-    for i, p in enumerate(probs):
-        below, at_lo, at_hi = F.col(f"_below{i}"), F.col(f"_atlo{i}"), F.col(f"_athi{i}")
-        inside, lo, hi = F.col(f"_in{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        pos = F.lit(p) * (F.col("n") - 1)
-        k = F.floor(pos)
-        frac = pos - k
-        first = _value_at(k - below, lo, hi, at_lo, inside, at_hi)
-        second_v = F.when(frac > 0, _value_at(k + 1 - below, lo, hi, at_lo, inside, at_hi)).otherwise(first)
-        outs += [F.when(first.isNotNull() & second_v.isNotNull(), first + (second_v - first) * frac).alias(f"p{i}"),
-                 (first.isNotNull() & second_v.isNotNull()).alias(f"_ok{i}")]
-    rows = [r.asDict() for r in second.select(*keys, "n", *outs).collect()]
-
-    failed = [r for r in rows if not all(r[f"_ok{i}"] for i in range(len(probs)))]
-    if failed:
-        missed = base.where(grp.column.isin([grp.tag(r) for r in failed]))
-        exact = missed.groupBy(*keys).agg(*[F.percentile("_v", p).alias(f"p{i}") for i, p in enumerate(probs)])
-        exact_rows = {tuple(r[k] for k in keys): r.asDict() for r in exact.collect()}
-        for r in failed:
-            fix = exact_rows[tuple(r[k] for k in keys)]
-            for i in range(len(probs)):
-                r[f"p{i}"] = fix[f"p{i}"]
-    for r in rows:
-        for i in range(len(probs)):
-            r.pop(f"_ok{i}", None)
-    return rows
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    groups = [r.asDict() for r in values.groupBy(*keys).agg(
+        F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect() if r["n"]]
+    # (group, rank) -> the range that holds the rank, and the number of values below it
+    found = {(g, rank): (group["lo"], group["hi"], 0) for g, group in enumerate(groups)
+             for p in probs for rank in _ranks(p, group["n"])[:2]}
+    while ranges := sorted({(g, lo, hi) for (g, _), (lo, hi, _) in found.items() if lo < hi}):
+        counts: dict[tuple, list] = {r: [] for r in ranges}
+        conditions = [reduce(and_, [F.col(k).eqNullSafe(F.lit(groups[g][k])) for k in keys], F.col("_v").between(lo, hi))
+                      for g, lo, hi in ranges]
+        # halves keep the width finite for ranges as wide as all doubles
+        cells = [F.when(inside, F.struct(F.lit(i).alias("range"), F.least(
+            F.floor((F.col("_v") / 2 - lo / 2) / (hi / 2 - lo / 2) * parts), F.lit(parts - 1)).alias("part")))
+            for i, (inside, (_, lo, hi)) in enumerate(zip(conditions, ranges))]
+        cut = (values.select("_v", F.explode(F.array_compact(F.array(*cells))).alias("cell"))
+               .groupBy("cell").agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")))
+        for row in cut.collect():
+            counts[ranges[row["cell"]["range"]]].append((row["lo"], row["hi"], row["n"]))
+        for (g, rank), (lo, hi, below) in found.items():
+            for low, high, n in sorted(counts.get((g, lo, hi), [])):
+                if rank < below + n:
+                    found[g, rank] = (low, high, below)
+                    break
+                below += n
+    out = []
+    for g, group in enumerate(groups):
+        row = {k: group[k] for k in keys} | {"n": group["n"]}
+        for i, p in enumerate(probs):
+            first, second, share = _ranks(p, group["n"])
+            low, high = found[g, first][0], found[g, second][0]
+            row[f"p{i}"] = low + (high - low) * share
+        out.append(row)
+    return out
 
 
 def approx_rank_percentiles(df: DataFrame, value: str, probs: list[float], rank_error: float) -> DataFrame:

@@ -22,12 +22,13 @@ def monthly_kpis(features: DataFrame) -> DataFrame:
     """Per calendar month of session start (all users): active users, sessions, trips, revenue.
 
     Revenue sums hotel + flight per row, so a row counts only when both sides are priced; an
-    empty sum is 0.  A trip booked in one month and cancelled in another counts in both.
+    empty sum is 0.  Only booked rows have revenue: a kept trip's row without a cancel flag has none.  A trip booked in one month and cancelled in another counts in both.
     """
     gross = (F.col("total_hotel_price_before_discount_before_canceled")
              + F.col("total_flight_price_before_discount_before_canceled"))
     retained = (F.col("total_hotel_price_after_discount_after_canceled")
                 + F.col("total_flight_price_after_discount_after_canceled"))
+    retained = F.when(F.col("cancellation_clean") == 0, retained)
     return (features
             .withColumn("month", F.trunc(F.col("session_start").cast("date"), "month"))
             .groupBy("month")
@@ -176,6 +177,7 @@ def segment_profile(assigned: DataFrame) -> DataFrame:
 # Metric rows of the transposed report: (metric, profile column, format).
 REPORT_ROWS = [
     ("Number of Users", "users", "int"),
+    ("Share of Users", "share", "pct"),
     ("Average Age", "avg_age", "num"),
     ("Most Common Gender", "most_common_gender", "text"),
     ("Ratio Married", "ratio_married", "pct"),
@@ -213,9 +215,10 @@ def segment_report(profile: DataFrame, labels: DataFrame | None = None) -> DataF
     The pivot needs the segment names up front; they are read from the profile, which has one
     row per segment of the model.
     """
-    named = profile
+    everyone = Window.partitionBy()  # the profile has one row per segment
+    named = profile.withColumn("share", F.col("users") / F.sum("users").over(everyone))
     if labels is not None:
-        named = (profile.join(labels.select(F.col("segment").alias("final_group"), "label"), "final_group", "left")
+        named = (named.join(labels.select(F.col("segment").alias("final_group"), "label"), "final_group", "left")
                  .withColumn("final_group", F.coalesce("label", "final_group")))
     order = [r["final_group"] for r in named.orderBy(F.desc("users"), "final_group").select("final_group").collect()]
     cells = named.select("final_group", F.array(*[

@@ -34,12 +34,18 @@ RFM_COLUMNS = ["user_id", "recency_days", "frequency", "monetary", "r_score", "f
                "rfm_cell", "rfm_total"]
 
 
+def last_kept_bookings(features: DataFrame) -> DataFrame:
+    """``user_id`` and ``last_kept_booking``: start of the last session that booked a trip never cancelled."""
+    kept = F.col("trip_id").isNotNull() & (F.col("cancellation_clean") == 0) & (F.col("trip_is_canceled") == 0)
+    return features.where(kept).groupBy("user_id").agg(F.max("session_start").alias("last_kept_booking"))
+
+
 def rfm_measures(users: DataFrame, reference_time) -> DataFrame:
-    """``user_id, recency_days, frequency, monetary`` from the user mart."""
+    """``user_id, recency_days, frequency, monetary`` from the user mart with ``last_kept_booking``."""
     ref = F.lit(reference_time).cast("timestamp_ntz")
     return users.select(
         "user_id",
-        whole_days(F.col("last_booking_date").cast("timestamp_ntz"), ref).cast("long").alias("recency_days"),
+        whole_days(F.col("last_kept_booking").cast("timestamp_ntz"), ref).cast("long").alias("recency_days"),
         F.col("trips_booked_not_canceled").cast("long").alias("frequency"),
         F.col("sum_total_trip_price_after_discount_after_cancel").cast("double").alias("monetary"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voyagelens.config import Settings
 from voyagelens.functions.numbers import nan_to_null
-from voyagelens.runtime import broadcast_if_small, one_row
+from voyagelens.runtime import one_row
 
 ColumnFn = Callable[[Settings], Column]
 
@@ -181,15 +181,15 @@ def assign_segments(scored: DataFrame, segments: tuple[Segment, ...] = DEFAULT_S
     return scored.withColumn("final_group", F.when(position > 0, F.element_at(names, position.cast("int"))))
 
 
-def segment_labels(assigned: DataFrame, catalog: DataFrame, row_limit: int = 10_000) -> DataFrame:
+def segment_labels(assigned: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``label`` from the perk catalogue, falling back to the segment key."""
-    labels = broadcast_if_small(catalog.select(F.col("segment").alias("final_group"), "label"), row_limit)
+    labels = catalog.select(F.col("segment").alias("final_group"), "label")
     return (assigned.join(labels, "final_group", "left")
             .withColumn("label", F.coalesce(F.col("label"), F.col("final_group"))))
 
 
-def segment_perks(assigned: DataFrame, catalog: DataFrame, row_limit: int = 10_000) -> DataFrame:
+def segment_perks(assigned: DataFrame, catalog: DataFrame) -> DataFrame:
     """``user_id``, ``final_group`` and the segment's ``perk`` (NULL for an unknown segment)."""
-    perks = broadcast_if_small(catalog.select(F.col("segment").alias("final_group"), "perk"), row_limit)
+    perks = catalog.select(F.col("segment").alias("final_group"), "perk")
     return assigned.select("user_id", "final_group").join(perks, "final_group", "left").select(
         "user_id", "final_group", "perk")

@@ -371,17 +371,18 @@ def session_features(e: DataFrame, settings: Settings, last_session_date=None) -
 
 
 def discount_amounts(mart: DataFrame, settings: Settings) -> DataFrame:
-    """Money given away per session: hotel gross - net, and flight gross - retained.
+    """Money given away per session: hotel gross - net, and fare - retained fare.
 
-    The flight amount subtracts the retained fare, so it is NULL for cancelled trips; the
-    ``corrected`` setting subtracts the net fare like the hotel side.
+    The retained fare is NULL for cancelled trips, and so is the flight amount; the ``corrected``
+    setting subtracts the net from the gross fare like the hotel side.
     """
-    flight_other = ("total_flight_price_after_discount_before_canceled" if settings.corrected
-                    else "total_flight_price_after_discount_after_canceled")
+    flight = (F.col("total_flight_price_before_discount_before_canceled")
+              - F.col("total_flight_price_after_discount_before_canceled") if settings.corrected
+              else F.col("base_fare_usd") - F.col("total_flight_price_after_discount_after_canceled"))
     return mart.withColumns({
         "total_hotel_discount_before_canceled":
             (F.col("total_hotel_price_before_discount_before_canceled")
              - F.col("total_hotel_price_after_discount_before_canceled")).cast(MONEY),
         "total_flight_discount_before_canceled":
-            (F.col("total_flight_price_before_discount_before_canceled") - F.col(flight_other)).cast(MONEY),
+            flight.cast(MONEY),
     })

@@ -252,9 +252,7 @@ def user_ratios(df: DataFrame, settings: Settings) -> DataFrame:
              else "sum_total_trip_price_after_discount_after_cancel")
     nights = c("sum_nights_not_canceled")
     rooms = c("sum_rooms_not_canceled")
-    per_night = F.try_divide(c(spend).cast("decimal(38,10)"), F.when(nights != 0, nights).cast("decimal(38,10)"))
-    hotel_price = F.coalesce(F.round(F.try_divide(per_night, F.when(rooms != 0, rooms).cast("decimal(38,10)")), 2)
-                             .cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)"))
+    hotel_price = rounded_ratio(spend, nights.cast("decimal(12,0)") * rooms)
     bags = (rounded_ratio("sum_checked_bags_not_canceled", flights) if settings.corrected
             else rounded_integer_ratio("sum_checked_bags_not_canceled", flights))
     both = c(hotels) + c(flights)

@@ -105,7 +105,8 @@ def rfm_scores(spark: SparkSession, location: str, settings: Settings = DEFAULT)
     """
     t = scan_tables(spark, location)
     mart = P.build_session_mart(t, settings)
-    users = stage(P.build_user_mart(t, settings, mart), "user-mart")
+    users = P.build_user_mart(t, settings, mart).join(RFM.last_kept_bookings(mart.frame), "user_id", "left")
+    users = stage(users, "user-mart")
     return RFM.rfm_scores(users, mart.last_session_date)
 
 

@@ -124,13 +124,3 @@ def one_row(df: DataFrame) -> dict:
     if len(rows) != 1:
         raise ValueError(f"expected one row, got {len(rows)}")
     return rows[0].asDict()
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` really holds at most ``row_limit`` rows.
-
-    Larger inputs are returned unchanged and join by shuffle, where adaptive execution can still
-    turn the join into a broadcast once it has measured the shuffled size.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
