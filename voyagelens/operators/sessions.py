@@ -378,7 +378,8 @@ def discount_amounts(mart: DataFrame, settings: Settings) -> DataFrame:
     """
     flight = (F.col("total_flight_price_before_discount_before_canceled")
               - F.col("total_flight_price_after_discount_before_canceled") if settings.corrected
-              else F.col("base_fare_usd") - F.col("total_flight_price_after_discount_after_canceled"))
+              else F.col("flight_price_before_discount_before_cancel")
+              - F.col("total_flight_price_after_discount_after_canceled"))
     return mart.withColumns({
         "total_hotel_discount_before_canceled":
             (F.col("total_hotel_price_before_discount_before_canceled")
