@@ -99,7 +99,9 @@ def read_records(spark: SparkSession, folder: str, length: int = 1024, shard_rec
     stride = length + 1
     files = spark.read.format("binaryFile").load(folder).select(F.col("shard").cast("long"), "content")
     count = (F.length("content") / stride).cast("int")
-    return files.select("shard", F.explode(F.transform(
+    # the array of one element names the file's bytes, which are else copied for every record
+    records = F.transform(F.array("content"), lambda data: F.transform(
         F.sequence(F.lit(0), count - 1), lambda i: F.struct(
-            i.alias("record"), F.substring("content", i * stride + 1, F.lit(length)).alias("ids")))).alias("found")).select(
+            i.alias("record"), F.substring(data, i * stride + 1, F.lit(length)).alias("ids"))))[0]
+    return files.select("shard", F.explode(records).alias("found")).select(
         (F.col("shard") * shard_records + F.col("found.record")).alias("place"), "shard", "found.record", "found.ids")
