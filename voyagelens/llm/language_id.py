@@ -39,19 +39,27 @@ def _codes(text: str) -> np.ndarray:
 
 
 class HashTable:
-    """Rows of numbers by hash, found by binary search; unknown hashes get ``default``."""
+    """Rows of numbers by hash, in a sorted array; unknown hashes get the row ``default``.
 
-    def __init__(self, grams: dict[str, np.ndarray], width: int, default: float):
+    Hashes spread evenly, so their first bits lead to within a few entries of their place.
+    """
+
+    def __init__(self, grams: dict[str, np.ndarray], default: np.ndarray):
         keys = np.array([_gram_hashes(_codes(g), len(g))[0] for g in grams], dtype=np.uint64)
         order = np.argsort(keys)
-        self._keys = keys[order]
-        self._rows = np.vstack([np.array(list(grams.values())).reshape(len(grams), width)[order],
-                                np.full((1, width), default)])
+        # the last entry ends every search and has the default row
+        self._keys = np.append(keys[order], np.uint64(2 ** 64 - 1))
+        self._rows = np.vstack([np.array(list(grams.values())).reshape(len(grams), len(default))[order], default])
+        bits = len(keys).bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        self._starts = np.searchsorted(self._keys, np.arange(1 << bits, dtype=np.uint64) << self._shift)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self._keys):
-            return self._rows[np.full(len(hashes), -1)]
-        at = np.minimum(np.searchsorted(self._keys, hashes), len(self._keys) - 1)
+        at = self._starts[hashes >> self._shift]
+        behind = np.flatnonzero(self._keys[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys[at[behind]] < hashes[behind]]
         return self._rows[np.where(self._keys[at] == hashes, at, -1)]
 
 
@@ -78,10 +86,11 @@ class LanguageModels:
                     backoff[size - 1][context][at] = discount * kinds[context] / n
                 # shorter n-grams count the different characters seen before them
                 grams = Counter(gram[1:] for gram in grams)
-        width = len(counts)
-        self._found = [HashTable(g, width, 0.0) for g in found]
-        self._backoff = [HashTable(g, width, 1.0) for g in backoff[1:]]
-        self._first = backoff[0].get("", np.ones(width))
+        none, whole = np.zeros(len(counts)), np.ones(len(counts))
+        self._first = backoff[0].get("", whole)
+        # an n-gram's own share, and what it leaves to shorter n-grams as the context of the next letter
+        self._tables = [HashTable({g: np.r_[own.get(g, none), left.get(g, whole)] for g in own.keys() | left.keys()},
+                                  np.r_[none, whole]) for own, left in zip(found, [*backoff[1:], {}])]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """For each word, its negative log probability by language, then its number of letters."""
@@ -90,11 +99,13 @@ class LanguageModels:
         lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths + self.order) - 1
         chance = np.full((len(codes), len(self.languages)), _UNKNOWN) * self._first
-        for size in range(1, self.order + 1):
-            if size > 1:
-                context = _gram_hashes(codes, size - 1)[:-1]
-                chance[size - 1:] *= self._backoff[size - 2].find(context)
-            chance[size - 1:] += self._found[size - 1].find(_gram_hashes(codes, size))
+        left = None
+        for size, table in enumerate(self._tables, 1):
+            rows = table.find(_gram_hashes(codes, size))
+            if left is not None:
+                chance[size - 1:] *= left[:-1]
+            chance[size - 1:] += rows[:, :len(self.languages)]
+            left = rows[:, len(self.languages):]
         summed = np.vstack([np.zeros((1, len(self.languages))), np.cumsum(-np.log(chance), axis=0)])
         return np.column_stack([summed[ends + 1] - summed[ends - lengths], lengths + 1])
 
@@ -111,10 +122,12 @@ class Scorer:
         if len(self._known) + len(tokens) > self._limit:
             self._known, self._rows = {}, self._rows[:0]
         parts = [_LETTERS.findall(t.lower()) for t in tokens]
-        words = [w for p in parts for w in p]
+        words = dict.fromkeys(w for p in parts for w in p)
         rows = np.zeros((len(tokens), self._rows.shape[1]))
         if words:
-            np.add.at(rows, np.repeat(np.arange(len(tokens)), [len(p) for p in parts]), self._models.word_scores(words))
+            place = {w: i for i, w in enumerate(words)}
+            np.add.at(rows, np.repeat(np.arange(len(tokens)), [len(p) for p in parts]),
+                      self._models.word_scores(list(words))[[place[w] for p in parts for w in p]])
         self._known.update(zip(tokens, range(len(self._rows), len(self._rows) + len(tokens))))
         self._rows = np.vstack([self._rows, rows])
 
