@@ -113,7 +113,7 @@ class LanguageModels:
 class Scorer:
     """Cross-entropies of texts; remembers up to ``limit`` tokens."""
 
-    def __init__(self, models: LanguageModels, limit: int = 400_000):
+    def __init__(self, models: LanguageModels, limit: int = 200_000):
         self._models, self._limit = models, limit
         self._known: dict[str, int] = {}
         self._rows = np.zeros((0, len(models.languages) + 1))
@@ -134,8 +134,8 @@ class Scorer:
     def score(self, texts: list[str | None]) -> np.ndarray:
         """One row a text: summed negative log probability by language, then the letters scored."""
         out = np.zeros((len(texts), self._rows.shape[1]))
-        for start in range(0, len(texts), 500):
-            counted = [Counter((t or "").split()) for t in texts[start:start + 500]]
+        for start in range(0, len(texts), 200):
+            counted = [Counter((t or "").split()) for t in texts[start:start + 200]]
             new = [t for t in dict.fromkeys(t for c in counted for t in c) if t not in self._known]
             if len(self._known) + len(new) > self._limit:
                 new = list(dict.fromkeys(t for c in counted for t in c))
