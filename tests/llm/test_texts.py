@@ -25,6 +25,15 @@ def test_bpe_equals_tiktoken(rank_file):
         assert codec.decimal(ids) == ",".join(map(str, ids)).encode()
 
 
+def test_token_ids_replace_the_texts(spark, rank_file):
+    rows = [(i, t, [i]) for i, t in enumerate(ODD_TEXTS)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, ids array<int>").coalesce(1)
+    found = bpe.token_ids(frame, "text", rank_file, rows_at_once=3).collect()
+    codec = bpe.Codec(rank_file)
+    assert [(r["doc_id"], r["text"], r["ids"]) for r in found] == [(i, codec.encode(t).tolist(), [i]) for i, t in enumerate(ODD_TEXTS)]
+    assert bpe.token_ids(frame.limit(0), "text", rank_file).count() == 0
+
+
 def test_bpe_columns_round_trip_with_offsets(spark, rank_file):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(ODD_TEXTS)], "id int, text string")
     encoded = rows.withColumn("t", bpe.encode(F.col("text"), rank_file))

@@ -18,9 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Pieces that are merged separately: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,7 +69,7 @@ class Codec:
     ``cached_chunks`` bounds the memory for chunks already encoded (about 250 bytes each).
     """
 
-    def __init__(self, path: str, cached_chunks: int = 600_000):
+    def __init__(self, path: str, cached_chunks: int = 300_000):
         from tokenizers import models
 
         ranks = read_ranks(path)
@@ -120,6 +122,10 @@ class Codec:
                 known[chunk] = b"".join(map(self._merged, _PIECES.findall(chunk)))
         return np.frombuffer(b"".join([known[c] for c in chunks]), dtype=np.uint32)
 
+    def forget(self) -> None:
+        """Free the memory of known chunks; the worker process may go on to other work."""
+        self._known.clear()
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
         return self._bytes.join(ids)
@@ -161,14 +167,28 @@ def encode(text: Column, rank_file: str) -> Column:
     return encoded(text)
 
 
-def token_ids(text: Column, rank_file: str) -> Column:
-    """Token ids of each text, without the characters they cover."""
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def token_ids(rows: DataFrame, text: str, rank_file: str, rows_at_once: int = 500) -> DataFrame:
+    """``rows`` with the token ids of each text in place of the column ``text``.
+
+    Ids leave a worker ``rows_at_once`` texts at a time, so whole batches of ids are never in memory.
+    """
+    schema = T.StructType([T.StructField(f.name, T.ArrayType(T.IntegerType())) if f.name == text else f
+                           for f in rows.schema])
+    at = rows.columns.index(text)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = codec(rank_file)
-        for texts in batches:
-            yield pd.Series([tokens.encode(t).astype(np.int32) for t in texts], dtype=object)
-    return encoded(text)
+        for batch in batches:
+            for start in range(0, len(batch), rows_at_once):
+                part = batch.slice(start, rows_at_once)
+                ids = [tokens.encode(t) for t in part.column(at).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = part.columns
+                columns[at] = pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))
+                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
+        tokens.forget()
+
+    return rows.mapInArrow(encoded, schema)
 
 
 def decode(ids: Column, rank_file: str) -> Column:

@@ -103,7 +103,7 @@ class Examples:
 class TermCounter:
     """Counts the vocabulary's terms in whole texts; remembers up to ``limit`` tokens."""
 
-    def __init__(self, vocabulary: dict[str, int], limit: int = 500_000):
+    def __init__(self, vocabulary: dict[str, int], limit: int = 200_000):
         self._vocabulary, self._limit = vocabulary, limit
         self._known: dict[str, tuple[int, ...]] = {}
 
