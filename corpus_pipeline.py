@@ -18,8 +18,17 @@ from voyagelens.runtime import stage
 TOXIC = 0.7
 
 
+def hand_over_in_parts(spark: SparkSession) -> None:
+    """Let Spark give Python workers 4 MB of texts at a time, as texts can be very long.
+
+    Sets this for the rest of the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that are toxic with a chance of less than ``TOXIC``."""
+    hand_over_in_parts(spark)
     labelled = jobs.toxicity_examples(docs, jobs.table(spark, location, "labels"))
     examples = toxicity.fit(labelled, "text", "toxic", "doc_id")
     return docs.where(toxicity.score(F.col("text"), examples)["score"] < TOXIC)
@@ -27,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents in one of the languages that the corpus names; null and letterless texts go."""
+    hand_over_in_parts(spark)
     models = language_id.fit(docs, "text", "lang", "doc_id")
     return docs.where(~language_id.predict(F.col("text"), models)["rejected"])
 
@@ -44,7 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Token ids of each document of the mix."""
-    return docs.select("doc_id", "source", bpe.token_ids(F.col("text"), jobs.rank_file()).alias("ids"))
+    hand_over_in_parts(spark)
+    texts = docs.select("doc_id", "source", F.col("text").alias("ids"))
+    return bpe.token_ids(texts, "ids", jobs.rank_file())
 
 
 STAGES = [
