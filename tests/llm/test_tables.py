@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voyagelens.llm import chat_format, embedding_dedup, jaccard_join, links, token_shards, url_filter
+from voyagelens.llm import bpe, chat_format, embedding_dedup, jaccard_join, links, token_shards, url_filter
 
 
 def groups(ids, linked):
@@ -71,16 +71,19 @@ def test_places_are_a_permutation(total):
     assert sorted(token_shards.places(np.arange(total), total, seed=3)) == list(range(total))
 
 
-def test_shards_hold_the_whole_stream(spark, tmp_path):
+def test_shards_hold_the_token_ids_of_all_texts(spark, tmp_path, rank_file):
     texts = [None, "", "short", "ä漢🙂 " * 200, *[f"text {i}" for i in range(300)]]
     spark.createDataFrame([(t, "x") for t in texts], "text string, shard string").repartition(3).write.parquet(f"{tmp_path}/texts")
     frame = spark.read.parquet(f"{tmp_path}/texts")
-    folder, total = token_shards.write_shards(frame, "text", length=64, shard_records=10)
-    records = {r["place"]: bytes(r["ids"]) for r in token_shards.read_records(spark, folder, 64, 10).collect()}
+    folder, total = token_shards.write_shards(frame, "text", rank_file, length=64, shard_records=10)
+    records = {r["place"]: bytes(r["ids"]) for r in token_shards.read_records(spark, folder, rank_file, 64, 10).collect()}
     assert sorted(records) == list(range(total))
-    stream = b"".join(records[p] for p in token_shards.places(np.arange(total), total, seed=0))
-    found = [part.decode() for part in stream.split(token_shards.END_OF_TEXT) if part]
-    assert sorted(found) == sorted(t for t in texts if t)
+    kind, end = token_shards.id_type(rank_file), token_shards.end_of_text(rank_file)
+    assert {len(r) for r in records.values()} == {64 * kind.itemsize}
+    stream = np.frombuffer(b"".join(records[p] for p in token_shards.places(np.arange(total), total, seed=0)), dtype=kind)
+    found = [part[part != end].tolist() for part in np.split(stream, np.flatnonzero(stream == end))]
+    codec = bpe.Codec(rank_file)
+    assert sorted(f for f in found if f) == sorted(codec.encode(t).tolist() for t in texts if t)
 
 
 def test_every_participant_learns_their_own_words(spark):

@@ -126,7 +126,7 @@ def chat_perspectives(spark: SparkSession, location: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, location: str) -> DataFrame:
-    """Write all documents as byte ids in training order; lists the records found in the files."""
-    folder, _ = token_shards.write_shards(table(spark, location, "documents"), "text")
-    records = token_shards.read_records(spark, folder)
+    """Write the token ids of all documents in training order; lists the records found in the files."""
+    folder, _ = token_shards.write_shards(table(spark, location, "documents"), "text", rank_file())
+    records = token_shards.read_records(spark, folder, rank_file())
     return records.select("place", "shard", "record", F.crc32("ids").alias("checksum"))

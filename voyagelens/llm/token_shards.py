@@ -1,6 +1,7 @@
 """Write token ids in training order, as files of records with one fixed length.
 
-Documents are joined to one stream with an end mark and cut into sequences of equal length.  A keyed
+Documents are encoded with byte-level BPE, joined to one stream with an end mark and cut into sequences
+of equal length.  Every id takes the same number of bytes, so all records are equally long.  A keyed
 Feistel permutation gives every sequence its place in the training order, without sorting or a
 table of places.  Records lie in shards by place, so training reads the files from front to back, and
 a run that stopped at place ``p`` goes on in shard ``p // shard_records`` at byte
@@ -14,16 +15,25 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelens.runtime import fresh_path
+from voyagelens.llm import bpe
+from voyagelens.runtime import fresh_path, stage
 
-# Ids are UTF-8 bytes, one byte each; this byte never occurs in UTF-8.
-END_OF_TEXT = b"\xff"
 ROUNDS = 6
 
 
+def end_of_text(rank_file: str) -> int:
+    """The id that ends each document: the first one after the vocabulary."""
+    return max(bpe.read_ranks(rank_file).values()) + 1
+
+
+def id_type(rank_file: str) -> np.dtype:
+    """How the files hold an id: in two bytes if every id fits, else in four; lowest byte first."""
+    return np.dtype("<u2" if end_of_text(rank_file) < 1 << 16 else "<u4")
+
+
 def places(index: np.ndarray, total: int, seed: int) -> np.ndarray:
     """A permutation of 0 to ``total - 1``, applied to each index.
 
@@ -48,45 +58,51 @@ def places(index: np.ndarray, total: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _stream_length(text: Column) -> Column:
-    return F.octet_length(F.coalesce(text, F.lit(""))).cast("long") + len(END_OF_TEXT)
-
-
-def write_shards(texts: DataFrame, text: str, length: int = 1024, shard_records: int = 8192,
+def write_shards(texts: DataFrame, text: str, rank_file: str, length: int = 1024, shard_records: int = 8192,
                  seed: int = 0) -> tuple[str, int]:
-    """Write all texts and return the folder and the number of sequences.
+    """Write the token ids of all texts and return the folder and the number of sequences.
 
-    ``texts`` must come straight from files: its partitions are read twice and have to be the same
-    both times.  Each partition's stream ends with a sequence filled up with end marks.  Null texts
-    are empty.  A record is ``length`` ids and a newline.
+    Each partition's stream ends with a sequence filled up with end marks.  Null texts are empty.  A
+    record is ``length`` ids of type :func:`id_type` and a newline.
     """
-    source = texts.select(F.col(text).alias("text"))
-    sizes = source.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum(_stream_length(F.col("text")))).collect()
-    starts, total = {}, 0
-    for partition, size in sorted(sizes):
-        starts[partition] = total
-        total += -(-size // length)
+    end, kind = end_of_text(rank_file), id_type(rank_file)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, rest = starts.get(TaskContext.get().partitionId(), 0), b""
+        tokens, partition = bpe.codec(rank_file), TaskContext.get().partitionId()
+        at, rest = 0, np.empty(0, dtype=kind)
 
-        def records(stream: bytes) -> pd.DataFrame:
+        def records(stream: np.ndarray) -> pd.DataFrame:
             count = len(stream) // length
-            return pd.DataFrame({"place": places(np.arange(at, at + count), total, seed),
-                                 "ids": [stream[i * length:(i + 1) * length] for i in range(count)]})
+            return pd.DataFrame({"partition": partition, "number": np.arange(at, at + count),
+                                 "ids": [stream[i * length:(i + 1) * length].tobytes() for i in range(count)]})
 
         for batch in batches:
             for first in range(0, len(batch), 1000):
-                part = batch["text"].iloc[first:first + 1000]
-                stream = rest + b"".join((t or "").encode() + END_OF_TEXT for t in part)
+                parts = [rest]
+                for t in batch["text"].iloc[first:first + 1000]:
+                    parts += [tokens.encode(t), [end]]
+                stream = np.concatenate(parts, dtype=kind, casting="unsafe")
                 out = records(stream)
                 at, rest = at + len(out), stream[len(out) * length:]
                 yield out
-        if rest:
-            yield records(rest.ljust(length, END_OF_TEXT))
+        if len(rest):
+            yield records(np.pad(rest, (0, length - len(rest)), constant_values=end))
+        tokens.forget()
+
+    # staged, as places need the number of all sequences and texts should be encoded only once
+    sequences = stage(texts.select(F.col(text).alias("text"))
+                      .mapInPandas(cut, "partition int, number long, ids binary"), "token-sequences")
+    starts, total = {}, 0
+    for partition, count in sorted(sequences.groupBy("partition").count().collect()):
+        starts[partition] = total
+        total += count
+
+    @F.pandas_udf("long")
+    def place(partition: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(places((partition.map(starts) + number).to_numpy(dtype=np.int64), total, seed))
 
     folder = fresh_path(texts.sparkSession, "token-shards")
-    (source.mapInPandas(cut, "place long, ids binary")
+    (sequences.select(place("partition", "number").alias("place"), "ids")
      .withColumn("shard", F.floor(F.col("place") / shard_records))
      .repartition("shard").sortWithinPartitions("shard", "place")
      .select("shard", F.col("ids").cast("string").alias("ids"))
@@ -94,14 +110,16 @@ def write_shards(texts: DataFrame, text: str, length: int = 1024, shard_records:
     return folder, total
 
 
-def read_records(spark: SparkSession, folder: str, length: int = 1024, shard_records: int = 8192) -> DataFrame:
-    """One row per sequence as the files hold it: ``place``, ``shard``, ``record`` and ``ids``."""
-    stride = length + 1
+def read_records(spark: SparkSession, folder: str, rank_file: str, length: int = 1024,
+                 shard_records: int = 8192) -> DataFrame:
+    """One row per sequence as the files hold it: ``place``, ``shard``, ``record`` and ``ids`` (binary)."""
+    size = length * id_type(rank_file).itemsize
+    stride = size + 1
     files = spark.read.format("binaryFile").load(folder).select(F.col("shard").cast("long"), "content")
     count = (F.length("content") / stride).cast("int")
     # the array of one element names the file's bytes, which are else copied for every record
     records = F.transform(F.array("content"), lambda data: F.transform(
         F.sequence(F.lit(0), count - 1), lambda i: F.struct(
-            i.alias("record"), F.substring(data, i * stride + 1, F.lit(length)).alias("ids"))))[0]
+            i.alias("record"), F.substring(data, i * stride + 1, F.lit(size)).alias("ids"))))[0]
     return files.select("shard", F.explode(records).alias("found")).select(
         (F.col("shard") * shard_records + F.col("found.record")).alias("place"), "shard", "found.record", "found.ids")
