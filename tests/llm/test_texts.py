@@ -126,10 +126,31 @@ def test_toxic_texts_are_found_with_exact_neighbours(spark):
     fresh = spark.createDataFrame([(text(True), 1), (text(False), 0), (None, 0), ("", 0)], "text string, want int")
     for row in fresh.select("want", toxicity.score(F.col("text"), examples).alias("s")).select("want", "s.*").collect():
         assert (row["score"] >= 0.7) == bool(row["want"])
-    for vector in examples.vectors[:40]:
-        rows_found, cosines = examples.nearest(vector)
-        brute = np.sort(examples.vectors @ vector)[::-1][:examples.neighbours]
-        assert np.allclose(cosines, brute[:len(cosines)])
+    # every example with words is in the index, and the search equals a comparison with all of them
+    assert len(examples.keys) == 401 and len(np.unique(examples.postings.value.rows)) == 400
+    weight = {word: examples.weights[i] for word, i in examples.vocabulary.items()}
+    vectors = {}
+    for key, words_of, _ in rows[:400]:
+        vector = {w: (1 + np.log(n)) * weight[w] for w, n in toxicity.count_words(words_of).items()}
+        norm = np.sqrt(sum(v * v for v in vector.values()))
+        vectors[key] = {w: v / norm for w, v in vector.items()}
+    for key in range(40):
+        own = vectors[key]
+        brute = sorted((sum(v * other.get(w, 0) for w, v in own.items()) for other in vectors.values()), reverse=True)
+        found, cosines = examples.nearest(rows[key][1])
+        assert examples.keys[found[0]] == key and np.allclose(cosines, brute[:examples.neighbours], atol=1e-5)
+
+
+def test_one_marking_word_does_not_make_a_long_text_toxic(spark):
+    draw = random.Random(8)
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    marks = ["grumblex", "snarlor", "hissel", "drobnik"]  # invented insults
+    rows = [(i, " ".join(draw.choices(words, k=60) + (draw.sample(marks, 3) if i % 4 == 0 else [])), int(i % 4 == 0))
+            for i in range(400)]
+    examples = toxicity.fit(spark.createDataFrame(rows, "id long, text string, toxic int"), "text", "toxic", "id")
+    chance, _, cosines = examples.score(" ".join([*draw.choices(words, k=1500), "snarlor"]))
+    assert chance < 0.5 and cosines.max() < 0.7
+    assert examples.score(" ".join([*draw.choices(words, k=60), *marks[:3]]))[0] >= 0.7
 
 
 def test_fits_on_empty_tables(spark):

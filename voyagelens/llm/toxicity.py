@@ -1,11 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that mark toxic examples: whole words, and word
-beginnings (``abcd*``), which also catch inflected and compound forms.  The examples lie in an
-inverted index whose postings keep, for every block of examples, each term's largest weight.  A
-search visits the blocks in order of the cosine they could reach and stops when no block left can
-beat the examples found, so its neighbours are exact.  Neighbours vote with their cosine; the vote
-becomes a probability by a table measured on the examples themselves, each without its own vote.
+Texts become TF-IDF vectors over all their words.  Words that are surely more frequent in toxic or in
+clean examples than chance explains weigh more, as rare names would else outweigh every insult.  All
+examples, toxic and clean, lie in an inverted index whose postings keep each word's largest weight for
+every block of examples.  A search scores the blocks that could reach the highest cosines first and
+then only those that can still beat the examples found, so its neighbours are exact.  Neighbours vote
+with their cosine; the vote becomes a probability by a table measured on the examples themselves, each
+without its own vote.
 """
 
 from __future__ import annotations
@@ -17,62 +18,102 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voyagelens.llm import sampling
 from voyagelens.runtime import stage
 
-PREFIXES = (4, 5, 6)
+CHANCE = 10.83  # a word's log-likelihood ratio stays below this in 99.9 % of cases without a real difference
 _WORDS = re.compile(r"\w+")
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *[word[:n] + "*" for n in PREFIXES if len(word) >= n]]
+def count_words(text: str | None) -> Counter[str]:
+    return Counter(_WORDS.findall((text or "").lower()))
+
+
+class Postings:
+    """Rows and weights of each term, in blocks of ``block`` rows with the largest weight of each block."""
+
+    def __init__(self, terms: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_terms: int, block: int = 64):
+        order = np.lexsort((rows, terms))
+        terms, self.rows, self.weights = terms[order], rows[order].astype(np.int32), weights[order].astype(np.float32)
+        self.n_rows, self.block = int(rows.max(initial=-1)) + 1, block
+        blocks = self.rows // block
+        first = np.flatnonzero(np.r_[True, (np.diff(terms) != 0) | (np.diff(blocks) != 0)][:len(terms)])
+        # four bytes a number, as every worker gets a copy
+        self._begin = np.r_[first, len(terms)].astype(np.int32)
+        self._block = blocks[first]
+        self._most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+        self._of_term = np.searchsorted(terms[first], np.arange(n_terms + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, most: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The ``most`` rows with the largest sums of products above 0, and the sums; ties to the first row."""
+        sizes = self._of_term[terms + 1] - self._of_term[terms]
+        runs = np.repeat(self._of_term[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        owner = np.repeat(np.arange(len(terms)), sizes)
+        blocks = self._block[runs]
+        bounds = np.bincount(blocks, self._most[runs] * weights[owner], -(-self.n_rows // self.block))
+        early = np.zeros(len(bounds), dtype=bool)
+        early[np.argsort(-bounds, kind="stable")[:2 + most // self.block]] = True
+
+        def sums(wanted: np.ndarray) -> np.ndarray:
+            chosen = wanted[blocks]
+            run, term = runs[chosen], owner[chosen]
+            # neighbouring blocks of a term lie side by side and are read as one slice
+            first = np.flatnonzero(np.r_[True, (np.diff(run) != 1) | (np.diff(term) != 0)][:len(run)])
+            last = np.r_[first[1:], len(run)][:len(first)] - 1
+            begin, end = self._begin[run[first]], self._begin[run[last] + 1]
+            slices = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist())]
+            if not slices:
+                return np.zeros(self.n_rows)
+            products = np.concatenate([self.weights[s] for s in slices]) * np.repeat(weights[term[first]], end - begin)
+            found = np.bincount(np.concatenate([self.rows[s] for s in slices]), products, self.n_rows)
+            if skip >= 0:
+                found[skip] = 0
+            return found
+
+        total = sums(early)
+        least = np.partition(total, -most)[-most] if len(total) > most else 0.0
+        left = ~early & (bounds > 0) & (bounds >= least - 1e-6)
+        # reading whole terms is faster than leaving out a few blocks
+        total = sums(np.ones_like(left)) if left[blocks].mean() > 0.2 else total + sums(left)
+        if len(total) > most:
+            least = np.partition(total, -most)[-most]
+        rows = np.flatnonzero((total > 0) & (total >= least - 1e-9))
+        rows = rows[np.lexsort((rows, -np.round(total[rows], 9)))[:most]]
+        return rows, total[rows]
 
 
 @dataclass
 class Examples:
-    """Labelled examples over a small vocabulary, in blocks of similar rows."""
+    """Labelled examples with the weight of every word in them.
+
+    The postings are sent to each executor once, however many jobs use them.
+    """
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    weights: np.ndarray
+    new_word: float
     keys: np.ndarray
     toxic: np.ndarray
-    vectors: np.ndarray
+    postings: Broadcast[Postings]
     neighbours: int = 15
-    block: int = 64
     no_match: float = 0.0
     votes: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
     chances: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
-    def __post_init__(self):
-        starts = np.arange(0, len(self.vectors), self.block)
-        self.block_max = np.maximum.reduceat(self.vectors, starts, axis=0) if len(starts) else self.vectors
-
-    def vector(self, terms: dict[int, int]) -> np.ndarray:
-        found = np.zeros(len(self.idf))
-        for term, count in terms.items():
-            found[term] = (1 + np.log(count)) * self.idf[term]
-        return found / max(np.linalg.norm(found), 1e-12)
-
-    def nearest(self, query: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples with a term in common, ties to the first row."""
-        used = np.flatnonzero(query)
-        weights = query[used]
-        bounds = self.block_max[:, used] @ weights
-        rows, cosines = np.empty(0, dtype=int), np.empty(0)
-        for at in np.argsort(-bounds, kind="stable"):
-            if bounds[at] <= 0 or len(rows) == self.neighbours and bounds[at] < cosines[-1] - 1e-12:
-                break
-            start = at * self.block
-            new = self.vectors[start:start + self.block, used] @ weights
-            own = np.arange(start, start + len(new))
-            keep = (new > 0) & (own != skip)
-            rows, cosines = np.r_[rows, own[keep]], np.r_[cosines, new[keep]]
-            order = np.lexsort((rows, -np.round(cosines, 12)))[:self.neighbours]
-            rows, cosines = rows[order], cosines[order]
-        return rows, cosines
+    def nearest(self, text: str | None, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the nearest examples with a word in common."""
+        counts = count_words(text)
+        terms = np.array([self.vocabulary.get(w, -1) for w in counts], dtype=np.int64)
+        if not (terms >= 0).any():
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        vector = 1 + np.log(np.fromiter(counts.values(), dtype=float))
+        vector *= np.where(terms >= 0, self.weights[terms], self.new_word)
+        vector /= np.linalg.norm(vector)
+        return self.postings.value.nearest(terms[terms >= 0], vector[terms >= 0], self.neighbours, skip)
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours weighted by cosine.
@@ -81,132 +122,97 @@ class Examples:
         """
         return float((cosines * self.toxic[rows]).sum() / (cosines.sum() + 0.2 * self.neighbours))
 
-    def score(self, terms: dict[int, int]) -> tuple[float, np.ndarray, np.ndarray]:
-        if not terms or not len(self.vectors):
-            return self.no_match, np.empty(0, dtype=np.int64), np.empty(0)
-        rows, cosines = self.nearest(self.vector(terms))
-        return float(np.interp(self.vote(rows, cosines), self.votes, self.chances)), self.keys[rows], cosines
-
-    def calibrate(self) -> None:
-        """Measure how often examples with a given vote are toxic, never falling with the vote."""
-        if not len(self.vectors):
-            return
-        votes = np.array([self.vote(*self.nearest(v, skip=i)) for i, v in enumerate(self.vectors)])
+    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
+        rows, cosines = self.nearest(text)
+        chance = float(np.interp(self.vote(rows, cosines), self.votes, self.chances)) if len(rows) else self.no_match
+        return chance, self.keys[rows], cosines
+
+    def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
+        """Learn how often examples with a given vote are toxic, never falling with the vote."""
         edges = np.linspace(0, 1, 11)
         bins = np.clip(np.digitize(votes, edges) - 1, 0, 9)
-        toxic, total = np.bincount(bins, self.toxic, 10), np.bincount(bins, minlength=10)
+        hits, total = np.bincount(bins, toxic, 10), np.bincount(bins, minlength=10)
         middle = (edges[:-1] + edges[1:]) / 2
         # a bin with few examples leans to its own middle
-        self.votes, self.chances = middle, np.maximum.accumulate((toxic + 2 * middle) / (total + 2))
-
-
-class TermCounter:
-    """Counts the vocabulary's terms in whole texts; remembers up to ``limit`` tokens."""
-
-    def __init__(self, vocabulary: dict[str, int], limit: int = 200_000):
-        self._vocabulary, self._limit = vocabulary, limit
-        self._known: dict[str, tuple[int, ...]] = {}
-
-    def _found(self, token: str) -> tuple[int, ...]:
-        if len(self._known) >= self._limit:
-            self._known.clear()
-        found = tuple(self._vocabulary[t] for w in _WORDS.findall(token.lower()) for t in _terms(w)
-                      if t in self._vocabulary)
-        self._known[token] = found
-        return found
-
-    def count(self, text: str | None) -> dict[int, int]:
-        terms: Counter[int] = Counter()
-        known = self._known
-        for token, n in Counter((text or "").split()).items():
-            found = known.get(token)
-            for term in self._found(token) if found is None else found:
-                terms[term] += n
-        return terms
+        self.votes, self.chances = middle, np.maximum.accumulate((hits + 2 * middle) / (total + 2))
 
 
 def score(text: Column, examples: Examples) -> Column:
     """Struct of ``score`` (chance that the text is toxic), ``evidence`` and ``cosines``.
 
     ``evidence`` has the keys of the nearest labelled examples.  Null and empty texts, and texts
-    without a marking term, get the share of toxic examples among examples of that kind.
+    without a known word, get the share of toxic examples among those without words.
     """
     @F.pandas_udf("score double, evidence array<long>, cosines array<double>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = TermCounter(examples.vocabulary)
         for texts in batches:
-            yield pd.DataFrame([examples.score(counter.count(t)) for t in texts],
-                               columns=["score", "evidence", "cosines"])
+            yield pd.DataFrame([examples.score(t) for t in texts], columns=["score", "evidence", "cosines"])
     return scored(text)
 
 
-def _sure_share(hits: Column, others: Column) -> Column:
-    """Lower end of the 95% Wilson interval for the share ``hits / (hits + others)``."""
-    n, z2 = hits + others, 1.96 ** 2
-    share = hits / n
-    return (share + z2 / (2 * n) - 1.96 * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
-
+def word_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Weight of words found in ``toxic`` and ``clean`` of the examples.
 
-def _choose_terms(texts: list[tuple[int, set[str]]], stats: dict[str, float], sure: float) -> list[str]:
-    """Terms that surely mark toxic texts, then the best ones for toxic texts that have none yet."""
-    # few examples leave every share less sure, so the best term also sets the bar
-    bar = min(sure, 0.9 * max(stats.values(), default=0))
-    chosen = {t for t, share in stats.items() if share >= bar}
-    bare = [terms for toxic, terms in texts if toxic and not terms & chosen]
-    while bare:
-        gain = Counter(t for terms in bare for t in terms)
-        best = max(gain, key=lambda t: (gain[t] * stats[t], t), default=None)
-        if best is None or gain[best] < 3:
-            break
-        chosen.add(best)
-        bare = [terms for terms in bare if best not in terms]
-    return sorted(chosen)
+    The inverse document frequency, times 1 plus the root of how far the log-likelihood ratio between the
+    two kinds of examples exceeds ``CHANCE``.
+    """
+    total, found = n_toxic + n_clean, toxic + clean
+    ratio = np.zeros(len(found))
+    for seen, share in ((toxic, n_toxic / max(total, 1)), (clean, n_clean / max(total, 1))):
+        for part, whole in ((seen, found), (share * total - seen, total - found)):
+            some = part > 1e-9
+            ratio[some] += 2 * part[some] * np.log(part[some] / (whole[some] * share))
+    return (np.log((1 + total) / (1 + found)) + 1) * (1 + np.sqrt(np.maximum(ratio - CHANCE, 0)))
 
 
-def fit(examples: DataFrame, text: str, toxic: str, key: str, most_examples: int = 12_000,
-        most_terms: int = 4_000, sure: float = 0.9) -> Examples:
+def fit(examples: DataFrame, text: str, toxic: str, key: str, most_examples: int = 12_000) -> Examples:
     """Index about ``most_examples`` labelled texts, chosen by a hash of ``key``.
 
-    ``toxic`` is 0 or 1; rows where it is null are left out.  Candidate terms are the
-    ``most_terms`` whose share of toxic texts is surely highest.  Without examples every text
-    scores 0.
+    ``toxic`` is 0 or 1; rows where it is null are left out.  Without examples every text scores 0.
     """
     sample = stage(sampling.about(examples.where(F.col(toxic).isNotNull()), most_examples, key)
-                   .select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                           F.col(toxic).cast("int").alias("toxic")), "toxicity-examples")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))
-    word = sample.select("key", "toxic", F.explode(words).alias("word"))
-    forms = F.array(F.col("word"), *[F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*")))
-                                     for n in PREFIXES])
-    terms = (word.select("key", "toxic", F.explode(forms).alias("term")).where("term is not null").distinct()
-             .groupBy("term").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("others")))
-    best = (terms.where("hits >= 3 and hits >= 9 * others").withColumn("share", _sure_share(F.col("hits"), F.col("others")))
-            .where("share > 0.3").orderBy(F.desc("share"), "term").limit(most_terms).collect())
-    stats = {r["term"]: r["share"] for r in best}
-    candidates = {term: i for i, term in enumerate(stats)}
-    names = list(candidates)
+                   .select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")),
+                   "toxicity-examples")
+
+    @F.pandas_udf("array<string>")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(count_words(t)) for t in texts], dtype=object)
+
+    words = (sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word")
+             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("word").toArrow())
+    vocabulary = {word: i for i, word in enumerate(words["word"].to_pylist())}
 
     @F.pandas_udf("ids array<int>, counts array<int>")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = TermCounter(candidates)
         for texts in batches:
-            found = [counter.count(t) for t in texts]
-            yield pd.DataFrame({"ids": [list(f) for f in found], "counts": [list(f.values()) for f in found]})
-
-    rows = sample.select("key", "toxic", counted("text").alias("terms")).orderBy("key").collect()
-    chosen = _choose_terms([(r["toxic"], {names[i] for i in r["terms"]["ids"]}) for r in rows], stats, sure)
-    vocabulary = {term: i for i, term in enumerate(chosen)}
-    found = [{vocabulary[names[i]]: n for i, n in zip(*r["terms"]) if names[i] in vocabulary} for r in rows]
-    seen = Counter(t for f in found for t in f)
-    idf = np.log((1 + len(rows)) / (1 + np.array([seen[i] for i in range(len(chosen))]))) + 1
-    index = Examples(vocabulary, idf, np.empty(0, dtype=np.int64), np.empty(0), np.empty((0, len(chosen))))
-    matched = [(r["key"], r["toxic"], index.vector(f)) for r, f in zip(rows, found) if f]
-    # rows with the same strongest terms share blocks, so that block bounds are tight
-    matched.sort(key=lambda m: (*np.argsort(-m[2], kind="stable")[:3].tolist(), m[0]))
-    without = [r["toxic"] for r, f in zip(rows, found) if not f]
-    if matched:
-        keys, labels, vectors = zip(*matched)
-        index = Examples(vocabulary, idf, np.array(keys), np.array(labels, dtype=float), np.array(vectors))
-        index.calibrate()
-    index.no_match = sum(without) / (len(without) + 1)
+            found = [count_words(t) for t in texts]
+            yield pd.DataFrame({"ids": [[vocabulary[w] for w in f] for f in found], "counts": [list(f.values()) for f in found]})
+
+    found = sample.select("key", "toxic", counted("text").alias("words")).select("key", "toxic", "words.*").toArrow()
+    keys, labels = found["key"].to_numpy(), found["toxic"].to_numpy().astype(float)
+    ids, counts = (found[c].combine_chunks().flatten().to_numpy() for c in ("ids", "counts"))
+    sizes = np.array([len(x) for x in found["ids"]], dtype=np.int64)
+    seen = [words[c].to_numpy().astype(float) for c in ("toxic", "clean")]
+    weights = word_weights(*seen, int(labels.sum()), int((1 - labels).sum()))
+    # examples with the same most frequent word share blocks, mostly those of one language, so that block bounds are tight
+    frequent = np.full(len(keys), -1)
+    row = np.repeat(np.arange(len(keys)), sizes)
+    by_frequency = np.argsort(np.argsort(seen[0] + seen[1], kind="stable"), kind="stable")
+    np.maximum.at(frequent, row, by_frequency[ids])
+    order = np.lexsort((keys, labels, frequent))
+    place = np.argsort(order)
+    values = (1 + np.log(counts)) * weights[ids]
+    values /= np.sqrt(np.bincount(row, values ** 2, len(keys)))[row]
+    index = Examples(vocabulary, weights, float(np.log(1 + len(keys)) + 1), keys[order], labels[order],
+                     examples.sparkSession.sparkContext.broadcast(Postings(ids, place[row], values, len(vocabulary))))
+    index.no_match = float(labels[sizes == 0].sum() / ((sizes == 0).sum() + 1))
+    own_row = {k: i for i, k in enumerate(index.keys.tolist())}
+
+    @F.pandas_udf("double")
+    def vote_of_others(texts: pd.Series, own: pd.Series) -> pd.Series:
+        return pd.Series([index.vote(*index.nearest(t, own_row[k])) for t, k in zip(texts, own)], dtype=float)
+
+    if len(ids):
+        votes = sample.select("toxic", vote_of_others("text", "key").alias("vote")).toArrow()
+        index.calibrate(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
     return index
