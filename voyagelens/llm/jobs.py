@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelens.llm import (bpe, chat_format, embedding_dedup, fingerprints, jaccard_join, language_id, mixing, sampling,
-                            token_shards, toxicity, url_filter)
+                            token_shards, toxicity, url_filter, warc)
 from voyagelens.runtime import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -130,3 +130,14 @@ def training_shards(spark: SparkSession, location: str) -> DataFrame:
     folder, _ = token_shards.write_shards(table(spark, location, "documents"), "text", rank_file())
     records = token_shards.read_records(spark, folder, rank_file())
     return records.select("place", "shard", "record", F.crc32("ids").alias("checksum"))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write all pages to archives that hold each payload once, and list the records found there."""
+    folder = warc.deduplicate_captures(table(spark, location, "pages"), "page_id", "url", "html")
+
+    def page(record: str) -> F.Column:
+        return F.nullif(F.substring_index(record, ":", -1), F.lit("")).cast("long")
+
+    return warc.read_archives(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
