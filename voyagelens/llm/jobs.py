@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelens.llm import (bpe, chat_format, embedding_dedup, fingerprints, jaccard_join, language_id, mixing, sampling,
-                            token_shards, toxicity, url_filter, warc)
+                            repetition, token_shards, toxicity, url_filter, warc)
 from voyagelens.runtime import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -141,3 +141,16 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 
     return warc.read_archives(spark, folder, payloads=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document its longest periodic run of words, and digests of all runs and of the text without repeats."""
+    found = documents.select("doc_id", repetition.repeated_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = longest["length"], -longest["period"]
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-longest["start"]).alias("start"),
+                        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
