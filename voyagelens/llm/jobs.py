@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelens.llm import (bpe, chat_format, embedding_dedup, fingerprints, jaccard_join, language_id, mixing, sampling,
-                            repetition, token_shards, toxicity, url_filter, warc)
+from voyagelens.llm import (alignment, bpe, chat_format, embedding_dedup, fingerprints, jaccard_join, language_id, mixing,
+                            repetition, sampling, token_shards, toxicity, url_filter, warc)
 from voyagelens.runtime import stage
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -154,3 +154,17 @@ def run_digests(documents: DataFrame) -> DataFrame:
                         length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
                         F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"),
                         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.align(table(spark, location, "documents"), "doc_id", "text", os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = stage(found.select(F.monotonically_increasing_id().alias("row"), F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups",
+                               digest.alias("groups_sha256"), "pairs", "links"), "aligned-tokens")
+    links = F.aggregate("links", F.lit(0).cast("long"), lambda total, n: total + n)
+    return (found.join(alignment.link_support(found, "row"), "row", "left")
+            .select("doc_id", "n_a", "n_b", "n_groups", links.alias("n_links"), F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"),
+                    F.coalesce("count_sum", F.lit(0)).cast("long").alias("count_sum"), "groups_sha256"))
