@@ -98,6 +98,14 @@ def test_rounded_ratio(spark, n, d, expected):
     assert one(spark, rounded_ratio("n", "d"), "n bigint, d bigint", (n, d)) == expected
 
 
+def test_rounded_ratio_of_huge_divisors(spark):
+    nights, rooms = 3_000_000, 1_000_000
+    found = one(spark, rounded_ratio(F.col("spend"), F.col("nights").cast("decimal(19,0)") * F.col("rooms")),
+                "spend bigint, nights bigint, rooms bigint", (nights * rooms * 7 // 2, nights, rooms))
+    assert found == Decimal("3.50")
+    assert one(spark, rounded_ratio("n", "d"), "n bigint, d bigint", (14_499_999, 100_000_000)) == Decimal("0.14")
+
+
 def test_rounded_ratio_without_default_stays_null(spark):
     assert one(spark, rounded_ratio("n", "d", default=None), "n bigint, d bigint", (5, 0)) is None
 

@@ -6,10 +6,12 @@ import os
 import pytest
 
 from tests.compare import compare
-from voyagelens.plans import quality_jobs, report_jobs, segment_jobs, session_jobs, stream_jobs, user_jobs
+from voyagelens.plans import (customer_jobs, quality_jobs, report_jobs, segment_jobs, session_jobs, storage_jobs,
+                              stream_jobs, user_jobs)
 from voyagelens.plans.oracles import reference_sql
 
-MODULES = [session_jobs, user_jobs, segment_jobs, report_jobs, quality_jobs, stream_jobs]
+MODULES = [session_jobs, user_jobs, segment_jobs, report_jobs, quality_jobs, stream_jobs, customer_jobs,
+           storage_jobs]
 SQL = reference_sql()
 
 

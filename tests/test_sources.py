@@ -6,7 +6,11 @@ import tempfile
 
 import pytest
 
-from voyagelens.sources.files import read_csv, snapshot, write_csv
+from pyspark.sql import functions as F
+
+from voyagelens.config import Settings
+from voyagelens.plans import storage_jobs
+from voyagelens.sources.files import input_state, read_csv, snapshot, write_csv
 from voyagelens.sources.tables import SchemaMismatch, read_table
 
 SCHEMA = "user_id bigint, final_group string, perk string"
@@ -46,12 +50,47 @@ def test_snapshot_is_built_once_and_rebuilt_on_request(spark):
     assert calls == [3, 5]
 
 
-def test_snapshot_without_success_marker_is_rebuilt(spark):
+def test_snapshot_stays_whole_when_a_refresh_stops_midway(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="snap-"), "mart")
-    # files of a write that stopped before committing: no _SUCCESS marker
-    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    assert not os.path.exists(os.path.join(path, "_SUCCESS"))
-    assert snapshot(spark, lambda: spark.range(2), path).count() == 2
+    assert snapshot(spark, lambda: spark.range(3), path).count() == 3
+
+    def stops():
+        return spark.range(5).select(F.raise_error(F.lit("stopped")).alias("id"))
+
+    with pytest.raises(Exception, match="stopped"):
+        snapshot(spark, stops, path, refresh=True)
+    # a version whose files are there, but whose write was never committed
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(os.path.join(path, "8"))
+    assert snapshot(spark, stops, path).count() == 3
+    assert snapshot(spark, lambda: spark.range(4), path, refresh=True).count() == 4
+
+
+def test_stored_mart_follows_settings_and_input(spark, data_dir):
+    location = tempfile.mkdtemp(prefix="tables-")
+    for name in ("users", "sessions", "flights", "hotels"):
+        spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")).write.parquet(os.path.join(location, f"{name}.parquet"))
+    built = []
+
+    def mart(settings=Settings()):
+        return storage_jobs.stored(spark, location, "test", settings, lambda: built.append(1) or spark.range(len(built))).count()
+
+    assert [mart(), mart(), mart(Settings(corrected=True)), mart()] == [1, 1, 2, 1]
+    before = input_state(spark, [location])
+    spark.read.parquet(os.path.join(data_dir, "odd", "flights.parquet")).write.mode("append").parquet(os.path.join(location, "flights.parquet"))
+    assert input_state(spark, [location]) != before
+    assert [mart(), mart()] == [3, 3]
+
+
+def test_csv_keeps_every_value(spark):
+    texts = [None, "", " ", "  both edges  ", "\t", "a,b", '"', '""', "\\", "\\n", "a\nb", "a\r\nb", "\r", "\n", "#x", "NULL", "null", "Ünïcödé 漢字 🙂", "NaN"]
+    times = ["2023-01-05 10:11:12.123456", "2023-03-26 02:30:00", "1969-12-31 23:59:59.999999", None]
+    rows = [(t, i, times[i % 4], 0.1 + i / 3 if i % 5 else float("inf")) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "t string, i int, at string, x double").select(
+        "t", "i", F.col("at").cast("timestamp_ntz").alias("at"), "x", F.col("at").cast("date").alias("day"),
+        (F.col("i") * F.lit("0.01").cast("decimal(12,2)")).cast("decimal(12,2)").alias("money"), (F.col("i") % 2 == 0).alias("even"), F.col("t").alias("last"))
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "mart")
+    write_csv(df, path)
+    assert sorted(read_csv(spark, path, df.schema).collect(), key=str) == sorted(df.collect(), key=str)
 
 
 def test_declared_schema_is_enforced(spark, data_dir):

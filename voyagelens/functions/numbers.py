@@ -19,15 +19,19 @@ def as_decimal(col) -> Column:
 
 
 def rounded_ratio(numerator, denominator, default: Column | float | None = 0) -> Column:
-    """``round(n / d, 2)`` half away from zero in exact decimal arithmetic.
+    """``round(n / d, 2)`` half away from zero, exact for whole divisors of up to 31 digits.
 
-    The divisor is a whole number below 10**12, which leaves the quotient 21 decimals before it is
-    rounded.  A zero or NULL divisor, or a NULL numerator, gives ``default`` (NULL when ``default`` is
-    None).
+    The numerator counts with eight decimals.  Whole quotient and remainder decide, so nothing is
+    rounded twice and large divisors lose no digits.  A zero or NULL divisor, or a NULL numerator, gives
+    ``default`` (NULL when ``default`` is None).
     """
-    d = _c(denominator)
-    q = F.try_divide(_c(numerator).cast("decimal(24,8)"), F.when(d != 0, d.cast("decimal(12,0)")))
-    r = F.round(q, 2).cast(RATIO)
+    n = (_c(numerator).cast("decimal(30,8)") * F.lit(10 ** 8).cast("decimal(9,0)")).cast("decimal(38,0)")
+    d = _c(denominator).cast("decimal(31,0)")
+    unit = F.when(d != 0, (F.abs(d) * F.lit(10 ** 6).cast("decimal(7,0)")).cast("decimal(38,0)"))
+    rest = F.abs(n) % unit
+    # the difference is a multiple of the unit, so this quotient is whole
+    hundredths = F.try_divide(F.abs(n) - rest, unit).cast("decimal(36,0)") + F.when(rest >= unit - rest, 1).otherwise(0)
+    r = (F.signum(n).cast("int") * F.signum(d).cast("int") * hundredths.cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(RATIO)
     if default is None:
         return r
     return F.coalesce(r, F.lit(default).cast(RATIO))

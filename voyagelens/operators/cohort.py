@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voyagelens.config import Settings
@@ -26,7 +26,7 @@ def deduplicate_sessions(sessions: DataFrame, columns: list[str] | None = None)
 
 def sessions_since(sessions: DataFrame, settings: Settings) -> DataFrame:
     """Sessions starting at or after the cutoff (a filter the Parquet scan can use)."""
-    return sessions.where(F.col("session_start") >= F.lit(settings.cutoff).cast("timestamp_ntz"))
+    return sessions.where(_since_cutoff(settings))
 
 
 def active_cohort(sessions: DataFrame, settings: Settings) -> DataFrame:
@@ -36,19 +36,39 @@ def active_cohort(sessions: DataFrame, settings: Settings) -> DataFrame:
     and ``sessions_all`` (all the user's sessions, earlier ones included).  One grouped count
     with partial aggregation; a user owning a third of all rows costs one partial row per task.
     """
-    since = F.col("session_start") >= F.lit(settings.cutoff).cast("timestamp_ntz")
-    return (sessions
-            .groupBy("user_id")
-            .agg(F.count_if(since).alias("sessions_since_cutoff"),
-                 F.count(F.lit(1)).alias("sessions_all"))
+    return _members(sessions, settings, F.count(F.lit(1)).alias("sessions_all"))
+
+
+def _since_cutoff(settings: Settings) -> Column:
+    return F.col("session_start") >= F.lit(settings.cutoff).cast("timestamp_ntz")
+
+
+def _members(sessions: DataFrame, settings: Settings, *measures: Column) -> DataFrame:
+    return (sessions.groupBy("user_id")
+            .agg(F.count_if(_since_cutoff(settings)).alias("sessions_since_cutoff"), *measures)
             .where(F.col("sessions_since_cutoff") > settings.min_sessions_exclusive))
 
 
+def cohort_activity(sessions: DataFrame, settings: Settings) -> DataFrame:
+    """Per cohort user, what the whole cohort's statistics need: ``last_session_end`` and
+    ``browsing_canceled`` (1 if any session without a trip has a cancel flag).
+
+    One grouped aggregate gives both together with membership, so no join with the sessions is
+    needed for them.  With ``corrected`` only sessions since the cutoff count.
+    """
+    counted = _since_cutoff(settings) if settings.corrected else F.lit(True)
+    canceled = F.col("trip_id").isNull() & F.col("cancellation").eqNullSafe(True)
+    return _members(sessions, settings, F.max(F.when(counted, F.col("session_end"))).alias("last_session_end"),
+                    F.max(F.when(counted, canceled.cast("int"))).alias("browsing_canceled"))
+
+
 def cohort_sessions(sessions: DataFrame, cohort: DataFrame, settings: Settings) -> DataFrame:
     """All sessions of cohort users (left semi join on ``user_id``).
 
     By default earlier sessions of cohort users stay in, as originally defined; with
-    ``corrected`` only sessions since the cutoff are kept.
+    ``corrected`` only sessions since the cutoff are kept.  ``cohort`` should be a stored table:
+    adaptive execution splits a hot user's sessions only if both sides of the join come straight
+    from their shuffles.
     """
     kept = sessions.join(cohort.select("user_id"), "user_id", "left_semi")
     return sessions_since(kept, settings) if settings.corrected else kept
@@ -85,8 +105,3 @@ def running_session_count(sessions: DataFrame, settings: Settings, bucket: str =
                       (F.col("_local") + F.col("_offset")).cast("long").alias("number_of_sessions")))
     return (rows.join(counts, ["user_id", "session_start"])
             .select("session_id", "user_id", "number_of_sessions"))
-
-
-def last_session_end(sessions: DataFrame) -> DataFrame:
-    """One row: the latest ``session_end`` of the given sessions (NULL ends skipped)."""
-    return sessions.agg(F.max("session_end").alias("last_session_date"))

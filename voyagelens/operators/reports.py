@@ -7,7 +7,7 @@ driver or collects user rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voyagelens.functions.flags import is_false, is_true
@@ -18,6 +18,13 @@ from voyagelens.operators.scoring import SCORE_COLUMNS
 # Monthly trend
 
 
+def retained_revenue() -> Column:
+    """What a booked row of a kept trip with both a hotel and a flight brings in; NULL for other rows."""
+    retained = (F.col("total_hotel_price_after_discount_after_canceled")
+                + F.col("total_flight_price_after_discount_after_canceled"))
+    return F.when(F.col("cancellation_clean") == 0, retained)
+
+
 def monthly_kpis(features: DataFrame) -> DataFrame:
     """Per calendar month of session start (all users): active users, sessions, trips, revenue.
 
@@ -26,9 +33,6 @@ def monthly_kpis(features: DataFrame) -> DataFrame:
     """
     gross = (F.col("total_hotel_price_before_discount_before_canceled")
              + F.col("total_flight_price_before_discount_before_canceled"))
-    retained = (F.col("total_hotel_price_after_discount_after_canceled")
-                + F.col("total_flight_price_after_discount_after_canceled"))
-    retained = F.when(F.col("cancellation_clean") == 0, retained)
     return (features
             .withColumn("month", F.trunc(F.col("session_start").cast("date"), "month"))
             .groupBy("month")
@@ -36,7 +40,7 @@ def monthly_kpis(features: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("sessions"),
                  F.count_distinct("trip_id").alias("trips_booked"),
                  F.coalesce(F.sum(gross), F.lit(0)).cast(MONEY).alias("gross_revenue"),
-                 F.coalesce(F.sum(retained), F.lit(0)).cast(MONEY).alias("retained_revenue"))
+                 F.coalesce(F.sum(retained_revenue()), F.lit(0)).cast(MONEY).alias("retained_revenue"))
             .orderBy("month"))
 
 
@@ -317,3 +321,36 @@ def top_categories(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
             .select("column_name", "value", "n", F.col("rank").cast("int").alias("rank"))
             .orderBy("column_name", "rank"))
 
+
+# ------------------------------------------------------------------------------------------
+# Dashboard
+
+
+def user_months(features: DataFrame) -> DataFrame:
+    """Sessions, bookings, cancellations and retained revenue per user and calendar month."""
+    trip = F.col("trip_id").isNotNull()
+    return (features.groupBy("user_id", F.trunc(F.col("session_start").cast("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(trip & (F.col("cancellation_clean") == 0)).alias("booking_sessions"),
+                 F.count_if(trip & (F.col("cancellation_clean") == 1)).alias("cancel_sessions"),
+                 F.coalesce(F.sum(retained_revenue()), F.lit(0)).cast(MONEY).alias("retained_revenue")))
+
+
+def performance_dashboard(months: DataFrame) -> DataFrame:
+    """All subtotals over ``month``, ``final_group`` and ``home_country`` of stored user months with their user's dimensions.
+
+    A dimension summed over is NULL.  Users are distinct rows of a user month, and of a user over all
+    months, so active users are plain counts and no distinct count is expanded over the subtotals.
+    """
+    def subtotals(rows: DataFrame, month: list[str]) -> DataFrame:
+        sums = [F.sum(c).cast(t).alias(c) for c, t in (("sessions", "long"), ("booking_sessions", "long"),
+                                                       ("cancel_sessions", "long"), ("retained_revenue", MONEY))]
+        sets = [[*month, *rest] for rest in (["final_group", "home_country"], ["final_group"], ["home_country"], [])]
+        found = rows.groupingSets(sets, *month, "final_group", "home_country").agg(F.count(F.lit(1)).alias("active_users"), *sums)
+        shown = F.col("month") if month else F.lit(None).cast("date")
+        return found.select(shown.alias("month"), "final_group", "home_country", "active_users", *[c for c in rows.columns if c in MEASURES])
+
+    users = months.groupBy("user_id", "final_group", "home_country").agg(*[F.sum(c).alias(c) for c in MEASURES])
+    return subtotals(months, ["month"]).unionByName(subtotals(users, []))
+
+
+MEASURES = ["sessions", "booking_sessions", "cancel_sessions", "retained_revenue"]

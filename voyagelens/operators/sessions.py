@@ -168,17 +168,21 @@ def _nights_clean(median_nights: int | None) -> F.Column:
 
 
 def enrich_sessions(sessions: DataFrame, flights: DataFrame, hotels: DataFrame, settings: Settings, *,
-                    users: DataFrame | None = None, median_nights: int | None = None,
-                    browsing_canceled: int = 0) -> DataFrame:
+                    users: DataFrame | None = None, members: DataFrame | None = None,
+                    median_nights: int | None = None, browsing_canceled: int = 0) -> DataFrame:
     """The 43-column enriched session table.
 
     ``sessions`` must be de-duplicated.  ``users`` may be omitted when no output needs the
-    profile (its columns are then NULL); ``median_nights`` repairs invalid nights of trips
+    profile (its columns are then NULL).  ``members`` holds finished profiles, one row per user, and
+    keeps only the sessions of these users; store it before, so that the join can split a hot user's
+    sessions.  ``median_nights`` repairs invalid nights of trips
     without a return flight; ``browsing_canceled`` is the status given to rows without a trip
     (see :func:`browsing_cancel_flag`).
     """
     s = encode_session_flags(sessions)
-    if users is not None:
+    if members is not None:
+        s = s.join(members.select("user_id", *USER_PROFILE_COLUMNS), "user_id")
+    elif users is not None:
         s = s.join(user_profile(users, settings), "user_id", "left")
     else:
         s = s.withColumns({

@@ -252,7 +252,7 @@ def user_ratios(df: DataFrame, settings: Settings) -> DataFrame:
              else "sum_total_trip_price_after_discount_after_cancel")
     nights = c("sum_nights_not_canceled")
     rooms = c("sum_rooms_not_canceled")
-    hotel_price = rounded_ratio(spend, nights.cast("decimal(12,0)") * rooms)
+    hotel_price = rounded_ratio(spend, nights.cast("decimal(19,0)") * rooms)
     bags = (rounded_ratio("sum_checked_bags_not_canceled", flights) if settings.corrected
             else rounded_integer_ratio("sum_checked_bags_not_canceled", flights))
     both = c(hotels) + c(flights)

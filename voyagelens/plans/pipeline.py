@@ -3,9 +3,10 @@
 Shuffle budget of the full segmentation (sessions are the only fact-sized input):
 
 1. de-duplication, keyed on ``session_id``;
-2. cohort membership, a partially aggregated count per user;
-3. the cohort semi join and the user profile join, both on ``user_id`` (adaptive execution
-   broadcasts a small side or splits the hot user's partition);
+2. cohort membership and activity, a partially aggregated row per user, joined to the profiles and
+   stored;
+3. one join of the sessions with that table on ``user_id``, which both selects and describes them
+   (adaptive execution broadcasts a small table or splits the hot user's partition);
 4. product joins and the per-trip cancellation window on ``trip_id``, for rows with a trip only;
 5. the user rollup, partially aggregated before its shuffle.
 
@@ -62,15 +63,17 @@ def median_nights(tables: TravelTables, sessions: DataFrame | None = None) -> in
     return one_row(SX.median_nights_no_return(s, tables.flights, tables.hotels))["median_nights_no_return_flight"]
 
 
-def cohort(tables: TravelTables, settings: Settings, sessions: DataFrame | None = None) -> DataFrame:
-    s = sessions if sessions is not None else C.deduplicate_sessions(tables.sessions)
-    return C.active_cohort(s, settings)
-
-
 def cohort_session_rows(tables: TravelTables, settings: Settings) -> DataFrame:
     """De-duplicated sessions of cohort users."""
     s = C.deduplicate_sessions(tables.sessions)
-    return C.cohort_sessions(s, C.active_cohort(s, settings), settings)
+    members = C.active_cohort(C.deduplicate_sessions(tables.sessions, ["session_id", "user_id", "session_start"]), settings)
+    return C.cohort_sessions(s, stage(members.select("user_id"), "cohort"), settings)
+
+
+def cohort_members(tables: TravelTables, settings: Settings, sessions: DataFrame) -> DataFrame:
+    """One stored row per cohort user with profile and activity, which both selects and describes their sessions."""
+    profile = SX.user_profile(tables.users, settings)
+    return stage(C.cohort_activity(sessions, settings).join(profile, "user_id", "left"), "cohort-members")
 
 
 def price_thresholds(features: DataFrame, settings: Settings) -> dict:
@@ -94,15 +97,13 @@ def price_thresholds(features: DataFrame, settings: Settings) -> dict:
 def build_session_mart(tables: TravelTables, settings: Settings, *, staged: bool = True) -> SessionMart:
     """Cohort sessions enriched with profile, products, repairs and the twenty features."""
     sessions = clean_sessions(tables, staged)
-    members = C.active_cohort(sessions, settings)
-    rows = C.cohort_sessions(sessions, members, settings)
+    members = cohort_members(tables, settings, sessions)
+    rows = C.sessions_since(sessions, settings) if settings.corrected else sessions
     med = median_nights(tables, sessions)
-    stats = one_row(rows.agg(
-        F.max("session_end").alias("last_session_date"),
-        F.max(F.when(F.col("trip_id").isNull(), F.col("cancellation").eqNullSafe(True).cast("int")))
-        .alias("browsing_canceled")))
+    stats = one_row(members.agg(F.max("last_session_end").alias("last_session_date"),
+                                F.max("browsing_canceled").alias("browsing_canceled")))
     browsing = 0 if settings.corrected else int(stats["browsing_canceled"] or 0)
-    enriched = SX.enrich_sessions(rows, tables.flights, tables.hotels, settings, users=tables.users,
+    enriched = SX.enrich_sessions(rows, tables.flights, tables.hotels, settings, members=members,
                                   median_nights=med, browsing_canceled=browsing)
     features = SX.session_features(enriched, settings, stats["last_session_date"])
     if staged:

@@ -47,7 +47,9 @@ def running_session_count(spark: SparkSession, location: str, settings: Settings
 
 
 def last_session_date(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return C.last_session_end(P.cohort_session_rows(scan_tables(spark, location), settings))
+    """Latest session end of the cohort, from one row per user; needs no join."""
+    sessions = _sessions(spark, location, ["session_id", "user_id", "trip_id", "session_start", "session_end", "cancellation"])
+    return C.cohort_activity(sessions, settings).agg(F.max("last_session_end").alias("last_session_date"))
 
 
 def encode_session_flags(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:

@@ -4,34 +4,77 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from voyagelens import schemas
 from voyagelens.config import Settings
 from voyagelens.operators import cohort as C
 from voyagelens.operators import sessions as SX
 from voyagelens.operators import users as U
 from voyagelens.plans import pipeline as P
-from voyagelens.runtime import work_dir
-from voyagelens.sources.files import snapshot
+from voyagelens.runtime import fresh_path, one_row, stage, work_dir
+from voyagelens.sources.files import input_state, read_csv, snapshot, write_csv
 from voyagelens.sources.tables import TravelTables, scan_tables
-from voyagelens.streaming import tables as VT
+from voyagelens.streaming.tables import has_batch, latest_rows, write_changes
 
 DEFAULT = Settings()
 
 
+def stored(spark: SparkSession, location: str, name: str, settings: Settings, build: Callable[[], DataFrame],
+           refresh: bool = False) -> DataFrame:
+    """The table that ``build`` makes from the travel tables of ``location``, reused while nothing it depends on changes.
+
+    It lies in the shared work folder under a name made of the settings and the state of the input files.
+    """
+    inputs = input_state(spark, [f"{location}/{table}.parquet" for table in schemas.RAW_TABLES])
+    tag = hashlib.sha1(f"{location} {settings} {inputs}".encode()).hexdigest()[:16]
+    return snapshot(spark, build, os.path.join(work_dir(spark), "snapshots", f"{name}-{tag}"), refresh)
+
+
 def mart_snapshot_refresh(spark: SparkSession, location: str, settings: Settings = DEFAULT,
                           refresh: bool = False) -> DataFrame:
     """The user mart of ``location``, reused from its stored snapshot when one is complete.
 
-    The snapshot lives in the shared work folder under a name derived from the input location,
-    so a rerun (or a restart after a failure) reads the stored copy instead of recomputing it;
-    ``refresh`` rebuilds it.
+    A rerun, or a restart after a failure, reads the stored copy instead of computing it again.  Other
+    settings or changed input files give a mart of their own; ``refresh`` builds a new version.
     """
-    tag = hashlib.sha1(os.path.abspath(location).encode()).hexdigest()[:12]
-    path = os.path.join(work_dir(spark), "snapshots", f"user-mart-{tag}")
-    return snapshot(spark, lambda: P.build_user_mart(scan_tables(spark, location), settings), path, refresh)
+    return stored(spark, location, "user-mart", settings,
+                  lambda: P.build_user_mart(scan_tables(spark, location), settings), refresh)
+
+
+EXCHANGE_SCHEMA = """session_id string, user_id bigint, trip_id string, session_start timestamp_ntz, session_end timestamp_ntz,
+    page_clicks int, flight_discount_amount decimal(3,2), hotel_discount_amount decimal(3,2), cancellation boolean,
+    birthdate date, home_country string, home_city string, home_airport_lat double, home_airport_lon double,
+    sign_up_date date, destination string, departure_time timestamp_ntz, return_time timestamp_ntz,
+    base_fare_usd decimal(12,2), hotel_name string, nights int, rooms int, check_in_time timestamp_ntz,
+    check_out_time timestamp_ntz, hotel_per_room_usd decimal(12,2)"""
+
+
+def raw_session_mart(tables: TravelTables) -> DataFrame:
+    """Every distinct session with the stored values of its user, flight and hotel."""
+    columns = T.StructType.fromDDL(EXCHANGE_SCHEMA).fieldNames()
+    sessions = C.deduplicate_sessions(tables.sessions, [c for c in columns if c in tables.sessions.columns])
+    # a session without a trip gets a key that no product has, so that these rows spread over all tasks
+    key = F.coalesce("trip_id", F.concat(F.lit("no trip "), "session_id"))
+
+    def product(table: DataFrame) -> DataFrame:
+        return table.select(F.col("trip_id").alias("_trip"), *[c for c in columns if c in table.columns and c != "trip_id"])
+
+    return (sessions.join(tables.users.select("user_id", *[c for c in columns if c in tables.users.columns and c != "user_id"]), "user_id", "left")
+            .withColumn("_trip", key).join(product(tables.flights), "_trip", "left").join(product(tables.hotels), "_trip", "left")
+            .select(*columns))
+
+
+def mart_csv_exchange(spark: SparkSession, location: str) -> DataFrame:
+    """Write the raw session mart as CSV for other tools and return the rows loaded back from it."""
+    path = fresh_path(spark, "session-mart-csv")
+    write_csv(raw_session_mart(scan_tables(spark, location)), path)
+    return read_csv(spark, path, EXCHANGE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -44,49 +87,49 @@ class MartStatistics:
     browsing_canceled: int
 
 
-def mart_statistics(tables: TravelTables, settings: Settings) -> MartStatistics:
-    mart = P.build_session_mart(tables, settings)
-    return MartStatistics(mart.median_nights, mart.last_session_date, dict(mart.thresholds), mart.browsing_canceled)
+_STATISTICS = "median_nights int, last_session_date timestamp_ntz, thresholds map<string, double>, browsing_canceled int"
 
 
-def user_mart_for(tables: TravelTables, settings: Settings, stats: MartStatistics,
-                  users_filter: DataFrame | None = None) -> DataFrame:
-    """User-mart rows built with fixed statistics, optionally only for the users in ``users_filter``.
+def user_mart_for(tables: TravelTables, settings: Settings, stats: MartStatistics, users: DataFrame) -> DataFrame:
+    """User-mart rows of some ``users``, built with fixed statistics.
 
-    Restricting to a set of users is a semi join on the de-duplicated sessions before the cohort
-    test, so only those users' sessions are enriched and rolled up.
+    A semi join on the de-duplicated sessions comes before the cohort test, so only these users' sessions are
+    enriched and rolled up.
     """
-    sessions = C.deduplicate_sessions(tables.sessions)
-    if users_filter is not None:
-        sessions = sessions.join(users_filter.select("user_id").distinct(), "user_id", "left_semi")
-    members = C.active_cohort(sessions, settings)
-    rows = C.cohort_sessions(sessions, members, settings)
-    enriched = SX.enrich_sessions(rows, tables.flights, tables.hotels, settings, users=tables.users,
+    wanted = stage(users.select("user_id").distinct(), "changed-users")
+    sessions = stage(C.deduplicate_sessions(tables.sessions).join(wanted, "user_id", "left_semi"), "changed-sessions")
+    members = P.cohort_members(tables, settings, sessions)
+    rows = C.sessions_since(sessions, settings) if settings.corrected else sessions
+    enriched = SX.enrich_sessions(rows, tables.flights, tables.hotels, settings, members=members,
                                   median_nights=stats.median_nights, browsing_canceled=stats.browsing_canceled)
     features = SX.session_features(enriched, settings, stats.last_session_date)
     return U.user_mart(features, tables.users, settings, stats.thresholds, stats.last_session_date)
 
 
-def refresh_user_mart(spark: SparkSession, tables: TravelTables, arrivals: DataFrame, table: str, version: int,
-                      settings: Settings, stats: MartStatistics) -> DataFrame:
-    """Apply newly arrived sessions to the stored user mart at ``table`` as version ``version``.
+def create_user_mart(spark: SparkSession, tables: TravelTables, folder: str, settings: Settings) -> None:
+    """Build the refreshable user mart in ``folder`` with its statistics, unless it is there already."""
+    table = os.path.join(folder, "mart")
+    if has_batch(spark, table, 0):
+        return
+    mart = P.build_session_mart(tables, settings)
+    row = (mart.median_nights, mart.last_session_date, dict(mart.thresholds), mart.browsing_canceled)
+    # a run that stopped here before has stored the statistics of the same tables; the mart goes with these
+    snapshot(spark, lambda: spark.createDataFrame([row], _STATISTICS), os.path.join(folder, "statistics"), refresh=True)
+    write_changes(P.build_user_mart(tables, settings, mart), table, 0)
+
+
+def refresh_user_mart(spark: SparkSession, tables: TravelTables, arrivals: DataFrame, folder: str, batch_id: int,
+                      settings: Settings) -> DataFrame:
+    """Bring the user mart in ``folder`` up to date with newly arrived sessions, and return it.
 
-    Only users with new sessions are recomputed (from all their sessions, old and new); the
-    other rows are kept.  ``tables.sessions`` must already include the arrivals.  The new
-    version is written beside the old ones and committed with a marker, so a run stopped
-    midway leaves the previous version current and replaying the same version rebuilds it
-    identically.  Users who leave or never enter the cohort have no row.  Only the hash buckets
-    of the touched users are rewritten.
+    Only users with new sessions are recomputed, from all their sessions; ``tables.sessions`` must
+    already include the arrivals.  A batch that is already stored is not computed again, and one that was
+    stopped midway leaves no trace.  Sessions only add up, so nobody leaves the cohort.  The statistics
+    of the first build (median nights, price thresholds, latest session end) stay until a new mart is created.
     """
-    touched = arrivals.select("user_id").distinct()
-    fresh = user_mart_for(tables, settings, stats, touched)
-    VT.upsert(fresh, table, ["user_id"], version, touched=touched)
-    return VT.read_latest(spark, table, fresh.schema)
-
-
-def initial_user_mart(spark: SparkSession, tables: TravelTables, table: str, settings: Settings) -> MartStatistics:
-    """Build the first version (0) of a refreshable user mart and return its statistics."""
-    stats = mart_statistics(tables, settings)
-    if 0 not in VT.committed_versions(spark, table):
-        VT.upsert(user_mart_for(tables, settings, stats), table, ["user_id"], 0)
-    return stats
+    table = os.path.join(folder, "mart")
+    stats = MartStatistics(**one_row(snapshot(spark, lambda: None, os.path.join(folder, "statistics"))))
+    schema = spark.read.parquet(os.path.join(table, "batch_id=0")).schema
+    if not has_batch(spark, table, batch_id):
+        write_changes(user_mart_for(tables, settings, stats, arrivals), table, batch_id)
+    return latest_rows(spark, table, "user_id", schema)

@@ -8,14 +8,12 @@ Every job:
   watermark), kept in the checkpoint, so a restart neither loses nor repeats rows;
 * aggregates with partial aggregation before the state shuffle, so a hot user costs one
   partial row per task;
-* writes through a sink that is exactly-once on replay: the file sink's own log for appends, or
-  the versioned, hash-bucketed upsert table of :mod:`voyagelens.streaming.tables` in update
-  mode, which rewrites only the buckets a micro-batch touches.
+* writes in a way that a replay does not change: each micro-batch stores the rows that it changes in a
+  folder of its own (:mod:`voyagelens.streaming.tables`).
 
 Distinct counts (trips per user, users per month) are made streamable by emitting one extra
 "key" event per (user, trip) or (month, user) and de-duplicating those keys with the same
-state operator, after which every measure is a plain sum.  At scale the state store should be
-the RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
+state operator, after which every measure is a plain sum.
 """
 
 from __future__ import annotations
@@ -28,11 +26,16 @@ from pyspark.sql import types as T
 
 from voyagelens import schemas
 from voyagelens.functions.flags import is_false, is_true
-from voyagelens.streaming import tables as VT
+from voyagelens.streaming.tables import latest_rows, write_changes
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = VT._fs(spark, path)
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
@@ -61,13 +64,14 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 # Clean sessions table
 
 
+ROWS_PER_FILE = 2_000_000
 CLEAN_SESSIONS_SCHEMA = T.StructType(schemas.SESSIONS.fields + [T.StructField("session_date", T.DateType())])
 
 
 def read_clean_sessions(spark: SparkSession, output: str, dates: list | None = None) -> DataFrame:
     """The clean sessions table at ``output`` (empty before the first write), optionally only the
     given session dates: then only those date folders are listed and read."""
-    fs, p, _ = VT._fs(spark, output)
+    fs, p = _file_system(spark, output)
     if not fs.exists(p):
         return spark.createDataFrame([], CLEAN_SESSIONS_SCHEMA)
     reader = spark.read.schema(CLEAN_SESSIONS_SCHEMA)
@@ -101,14 +105,19 @@ def dedup_sessions_to_table(spark: SparkSession, source: str, output: str, check
                  .withColumn("session_date", F.to_date("session_start"))
                  .persist())
         try:
-            # One value per calendar day present in the batch.
-            dates = [r[0] for r in fresh.select("session_date").distinct().collect()]
+            # One row per calendar day present in the batch.
+            dates = {r[0]: r[1] for r in fresh.groupBy("session_date").count().collect()}
             if not dates:
                 return
-            stored = read_clean_sessions(spark, output, dates).select("session_date", "session_id")
+            stored = read_clean_sessions(spark, output, list(dates)).select("session_date", "session_id")
             new = fresh.join(stored, ["session_date", "session_id"], "left_anti")
-            # One writer per date keeps the appended files to one per date and batch.
-            (new.select(*CLEAN_SESSIONS_SCHEMA.fieldNames()).repartition("session_date")
+            # One writer per date keeps the appended files few; a crowded date gets more of them.
+            writers = F.lit(1)
+            for date, rows in dates.items():
+                if rows > ROWS_PER_FILE:
+                    writers = F.when(F.col("session_date").eqNullSafe(F.lit(date)), -(-rows // ROWS_PER_FILE)).otherwise(writers)
+            (new.select(*CLEAN_SESSIONS_SCHEMA.fieldNames())
+             .repartition("session_date", F.pmod(F.xxhash64("session_id"), writers))
              .write.mode("append").partitionBy("session_date").parquet(output))
         finally:
             fresh.unpersist()
@@ -129,7 +138,7 @@ def clean_session_stream(spark: SparkSession, source: str, clean: str,
     """
     table, checkpoint = os.path.join(clean, "table"), os.path.join(clean, "checkpoint")
     dedup_sessions_to_table(spark, source, table, checkpoint, max_files_per_trigger)
-    fs, p, _ = VT._fs(spark, table)
+    fs, p = _file_system(spark, table)
     if not fs.exists(p):
         fs.mkdirs(p)
     return spark.readStream.schema(CLEAN_SESSIONS_SCHEMA).parquet(table)
@@ -182,9 +191,9 @@ def user_activity_to_table(spark: SparkSession, source: str, table: str, checkpo
         F.min(F.when(session, F.col("session_start"))).alias("first_session_start"),
         F.max(F.when(session, F.col("session_start"))).alias("last_session_start"))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: VT.upsert(df.select(*USER_ACTIVITY_SCHEMA.fieldNames()), table, ["user_id"], batch_id))
+        lambda df, batch_id: write_changes(df.select(*USER_ACTIVITY_SCHEMA.fieldNames()), table, batch_id))
     _run(writer, checkpoint)
-    return VT.read_latest(spark, table, USER_ACTIVITY_SCHEMA)
+    return latest_rows(spark, table, "user_id", USER_ACTIVITY_SCHEMA)
 
 
 # ------------------------------------------------------------------------------------------
@@ -213,11 +222,10 @@ def trip_status_to_table(spark: SparkSession, source: str, table: str, checkpoin
     def merge(df: DataFrame, batch_id: int) -> None:
         status = (F.when(F.col("canceled_at").isNotNull(), "canceled")
                   .when(F.col("booked_at").isNotNull(), "booked").otherwise("unknown"))
-        VT.upsert(df.withColumn("status", status).select(*TRIP_STATUS_SCHEMA.fieldNames()), table, ["trip_id"],
-                  batch_id)
+        write_changes(df.withColumn("status", status).select(*TRIP_STATUS_SCHEMA.fieldNames()), table, batch_id)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return VT.read_latest(spark, table, TRIP_STATUS_SCHEMA)
+    return latest_rows(spark, table, "trip_id", TRIP_STATUS_SCHEMA)
 
 
 # ------------------------------------------------------------------------------------------
@@ -249,10 +257,9 @@ def monthly_sessions_to_table(spark: SparkSession, source: str, table: str, chec
         F.sum((session & trip & is_true("cancellation")).cast("long")).alias("cancel_sessions"),
         F.sum((F.col("kind") == "user").cast("long")).alias("active_users"))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: VT.upsert(df.select(*MONTHLY_SCHEMA.fieldNames()), table, ["month"], batch_id,
-                                     buckets=1))
+        lambda df, batch_id: write_changes(df.select(*MONTHLY_SCHEMA.fieldNames()).coalesce(1), table, batch_id))
     _run(writer, checkpoint)
-    return VT.read_latest(spark, table, MONTHLY_SCHEMA).orderBy("month")
+    return latest_rows(spark, table, "month", MONTHLY_SCHEMA).orderBy("month")
 
 
 def layout(root: str) -> tuple[str, str]:

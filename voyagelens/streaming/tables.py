@@ -1,139 +1,44 @@
-"""A keyed table maintained by upserts, bucketed by key hash and safe to replay.
+"""A keyed table kept as the rows that each batch changes.
 
-Plain Parquet has no MERGE, so the table is a set of hash buckets, each stored as immutable
-versions.  Upsert ``v`` touches only the buckets its keys hash to: it reads their current rows,
-replaces the rows of the given keys, writes the result to ``v=<v>/bucket=<b>`` and then commits
-with a marker ``_commits/<v>`` that holds the whole bucket-to-version map.  So
-
-* the work of an upsert grows with the buckets it touches, not with the table;
-* a version is read only after its marker exists, so an upsert stopped mid-write is invisible;
-* replaying an upsert (after a restart from the stream checkpoint) reads the same base versions
-  and rebuilds the same result, which makes it idempotent;
-* a reader opens one marker, not the history of all versions.
-
-Each key lives in exactly one bucket and keys are unique in the table, so bucket sizes stay even
-whatever the skew of the stream feeding the table.
+Every batch writes its changed rows to a folder of its own, and readers take the newest row of each key.
+A batch that runs again after a failure adds the same rows once more, which changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-DEFAULT_BUCKETS = 64
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+from pyspark.sql import types as T
 
 
-def _commits(table: str) -> str:
-    return os.path.join(table, "_commits")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, _, jvm = _fs(spark, table)
-    commits = jvm.org.apache.hadoop.fs.Path(_commits(table))
-    if not fs.exists(commits):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(commits) if s.getPath().getName().isdigit())
+def _folder(table: str, batch_id: int) -> str:
+    return os.path.join(table, f"batch_id={batch_id}")
 
 
-def _write_marker(spark: SparkSession, table: str, version: int, buckets: dict[int, int]) -> None:
-    """Write the marker under a hidden name and rename it, so a marker is never seen half written."""
-    fs, _, jvm = _fs(spark, table)
-    final = jvm.org.apache.hadoop.fs.Path(os.path.join(_commits(table), str(version)))
-    staging = jvm.org.apache.hadoop.fs.Path(os.path.join(_commits(table), f".{version}.inprogress"))
-    out = fs.create(staging, True)
-    out.write(bytearray(json.dumps({str(b): v for b, v in sorted(buckets.items())}).encode("utf-8")))
-    out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(staging, final)
+def has_batch(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether the rows of a batch are completely written."""
+    return path_exists(spark, os.path.join(_folder(table, batch_id), "_SUCCESS"))
 
 
-def bucket_versions(spark: SparkSession, table: str, below: int | None = None) -> dict[int, int]:
-    """Bucket -> version holding its current rows, as of the newest commit (below ``below``)."""
-    versions = [v for v in committed_versions(spark, table) if below is None or v < below]
-    if not versions:
-        return {}
-    fs, _, jvm = _fs(spark, table)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(os.path.join(_commits(table), str(versions[-1]))))
-    try:
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return {int(b): int(v) for b, v in json.loads(text).items()}
+def write_changes(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store the new rows of all keys that a batch changes; later batches have larger ids."""
+    rows.write.mode("append").parquet(_folder(table, batch_id))
 
 
-def _bucket_paths(table: str, buckets: dict[int, int], only=None) -> list[str]:
-    return [os.path.join(table, f"v={v}", f"bucket={b}") for b, v in sorted(buckets.items())
-            if only is None or b in only]
-
-
-def _read(spark: SparkSession, paths: list[str], schema) -> DataFrame:
-    if not paths:
-        if schema is None:
-            raise ValueError("the table has no committed rows; pass its schema")
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
-
+def latest_rows(spark: SparkSession, table: str, key: str, schema: T.StructType) -> DataFrame:
+    """The newest row of each key; no rows before the first batch.
 
-def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame:
-    """The newest committed state of the table, or an empty table of ``schema``."""
-    return _read(spark, _bucket_paths(table, bucket_versions(spark, table)), schema)
-
-
-def bucket_of(key: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-
-
-def upsert(rows: DataFrame, table: str, key: list[str], version: int, *, touched: DataFrame | None = None,
-           buckets: int = DEFAULT_BUCKETS) -> None:
-    """Commit version ``version``: every stored row whose key is in ``touched`` (by default the
-    keys of ``rows``) is replaced by the rows of ``rows``; new keys are added.  A touched key
-    without a row in ``rows`` is removed.
-
-    ``rows`` must hold each key at most once.  The number of buckets is fixed when the table is
-    first written.
+    Each task first keeps its own newest row per key, so a key that changes in every batch costs little.
     """
-    spark = rows.sparkSession
-    current = bucket_versions(spark, table, below=version)
-    # The rows and keys are read twice (bucket list, then merge); keeping them avoids running a
-    # micro-batch's stateful aggregation twice.  Lost blocks are recomputed from the lineage.
-    rows = rows.persist()
-    keys = (touched if touched is not None else rows).select(*key).persist()
-    try:
-        # At most ``buckets`` small integers reach the driver.
-        hit = sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
-        if hit:
-            base = _read(spark, _bucket_paths(table, current, set(hit)), rows.schema)
-            merged = base.join(keys, key, "left_anti").unionByName(rows.select(*base.columns))
-            (merged.withColumn("bucket", bucket_of(key, buckets))
-             .repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket")
-             .parquet(os.path.join(table, f"v={version}")))
-            # A bucket left empty by removals gets no folder and no longer belongs to the table.
-            written = set(_written_buckets(spark, os.path.join(table, f"v={version}")))
-            for b in hit:
-                current.pop(b, None)
-                if b in written:
-                    current[b] = version
-    finally:
-        keys.unpersist()
-        rows.unpersist()
-    _write_marker(spark, table, version, current)
-
-
-def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
-    fs, p, _ = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith("bucket=")]
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(table)
+    return (rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("row"))
+            .select("row.*"))
