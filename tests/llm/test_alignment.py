@@ -80,10 +80,10 @@ def test_long_texts_in_parts_equal_whole_texts(spark, files, chars):
 def test_fragments_join_in_any_order(files):
     draw = random.Random(6)
     for text in filter(None, some_texts()):
-        tokens = alignment.tokenizers(*files).encode(text)
-        if tokens is None:
+        found, same = alignment.tokenizers(*files).encode([text])
+        if not same[0]:
             continue
-        a, a_ends, b, b_ends = tokens
+        tokens = a, a_ends, b, b_ends = found.a, found.a_ends, found.b, found.b_ends
         edges = sorted({0, a_ends[-1], *(draw.randrange(a_ends[-1] + 1) for _ in range(6))})
         found = []
         for low, high in zip(edges, edges[1:]):

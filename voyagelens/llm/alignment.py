@@ -15,9 +15,11 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,50 @@ _EMPTY = np.empty(0, dtype=np.int64)
 _OPEN = np.empty((0, 3), dtype=np.int64)
 # Both tokenizers begin a new token at a single space between other characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"\s\s|^\s|\s$")
+
+
+@dataclass
+class Tokens:
+    """Ids and byte ends of the tokens of both tokenizers, in one text or in several laid end to end.
+
+    ``edges`` holds the last byte of each text; a text without tokens ends where the one before it does.
+    """
+
+    a: np.ndarray
+    a_ends: np.ndarray
+    b: np.ndarray
+    b_ends: np.ndarray
+    edges: np.ndarray
+
+
+class Words:
+    """Token ids of numbered words, end to end."""
+
+    def __init__(self, spellings: Spellings):
+        self.spellings, self.ids, self.sizes = spellings, _EMPTY, _EMPTY
+
+    def learn(self, ids: list[list[int]], words: list[str]) -> np.ndarray:
+        """Add words with their ids; tells which ones the ids spell out unchanged."""
+        flat, sizes = np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+        self.ids, self.sizes = np.r_[self.ids, flat], np.r_[self.sizes, sizes]
+        spelled = self.spellings.join(flat)
+        if spelled == (" " + " ".join(words)).encode():
+            return np.ones(len(words), dtype=bool)
+        ends = np.r_[0, np.cumsum(self.spellings.lengths[flat])][np.cumsum(sizes)]
+        return np.array([spelled[end - size:end] == b" " + word.encode() for word, end, size in
+                         zip(words, ends.tolist(), np.diff(ends, prepend=0).tolist())], dtype=bool)
+
+    def tokens(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in a row, and how many bytes each one spells."""
+        sizes, starts = self.sizes[numbers], (np.cumsum(self.sizes) - self.sizes)[numbers]
+        ids = self.ids[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+        return ids, self.spellings.lengths[ids]
 
 
 class Tokenizers:
-    """Both tokenizers; words already encoded are looked up, ``most_words`` of them at most."""
+    """Both tokenizers; words already encoded are looked up, about ``most_words`` of them."""
 
-    def __init__(self, byte_file: str, piece_file: str, most_words: int = 200_000):
+    def __init__(self, byte_file: str, piece_file: str, most_words: int = 300_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -45,36 +84,52 @@ class Tokenizers:
         with open(byte_file, encoding="utf-8") as file:
             special = {t["id"]: t["content"].encode() for t in json.load(file)["added_tokens"]}
         vocabulary = {i: t for t, i in self._a.get_vocab().items()}
-        self._bytes_a = [special[i] if i in special else bytes(byte_of[c] for c in vocabulary.get(i, ""))
-                         for i in range(max(vocabulary) + 1)]
-        self._bytes_b = [bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
-                         else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())]
-        self._sizes_a, self._sizes_b = (np.array([len(t) for t in s]) for s in (self._bytes_a, self._bytes_b))
+        self._bytes_a = Spellings([special[i] if i in special else bytes(byte_of[c] for c in vocabulary.get(i, ""))
+                                   for i in range(max(vocabulary) + 1)])
+        self._bytes_b = Spellings([bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
+                                   else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())])
         self._limit = most_words
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._same = np.empty(0, dtype=bool)
+        self._words_a, self._words_b = Words(self._bytes_a), Words(self._bytes_b)
 
     def _learn(self, words: list[str]) -> None:
-        of_a = self._a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, of_a, self._b.encode(words, num_threads=1)):
-            data = b" " + word.encode()
-            same = b"".join([self._bytes_a[i] for i in a.ids]) == data == b"".join([self._bytes_b[i] for i in b])
-            self._known[word] = (np.array(a.ids, dtype=np.int32).tobytes(), np.array(b, dtype=np.int32).tobytes()) if same else None
-
-    def encode(self, text: str, start: int = 0) -> tuple[np.ndarray, ...] | None:
-        """Ids and byte ends of both tokenizers, from byte ``start`` on; None if either one changes the text."""
-        words = _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        if new:
+        ids = [e.ids for e in self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+        same = self._words_a.learn(ids, words) & self._words_b.learn(self._b.encode(words, num_threads=1), words)
+        self._known.update(zip(words, range(len(self._same), len(self._same) + len(words))))
+        self._same = np.r_[self._same, same]
+
+    def encode(self, texts: list[str | None], start: int = 0) -> tuple[Tokens, np.ndarray]:
+        """Tokens of all texts, the first of which begins at byte ``start``, and which texts stay the same.
+
+        Null and empty texts and those that a tokenizer changes have no tokens.
+        """
+        split = [[] if not t else words if (words := t.split(" ")) == t.split() else _CUT.split(t) for t in texts]
+        flat = list(chain.from_iterable(split))
+
+        def find(words: list[str]) -> np.ndarray:
+            return np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+
+        numbers = find(flat)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
             if len(self._known) + len(new) > self._limit:
-                # the words met last are the likeliest to come again
-                self._known = dict(list(self._known.items())[self._limit // 2:])
-                new = [w for w in dict.fromkeys(words) if w not in self._known]
-            self._learn(new)
-        found = [self._known[w] for w in words]
-        if None in found:
-            return None
-        a, b = (np.frombuffer(b"".join(part), dtype=np.int32).astype(np.int64) for part in zip(*found))
-        return a, start + np.cumsum(self._sizes_a[a]), b, start + np.cumsum(self._sizes_b[b])
+                self._forget()
+                new = np.arange(len(flat))
+            words = [flat[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(words)))
+            numbers[new] = find(words)
+        text_of = np.repeat(np.arange(len(texts)), [len(w) for w in split])
+        same = np.ones(len(texts), dtype=bool)
+        same[text_of[~self._same[numbers]]] = False
+        numbers, text_of = numbers[same[text_of]], text_of[same[text_of]]
+        (a, a_sizes), (b, b_sizes) = self._words_a.tokens(numbers), self._words_b.tokens(numbers)
+        a_ends = start + np.cumsum(a_sizes)
+        last = np.r_[0, np.cumsum(self._words_a.sizes[numbers])][np.searchsorted(text_of, np.arange(len(texts)), side="right")]
+        return Tokens(a, a_ends, b, start + np.cumsum(b_sizes), np.r_[start, a_ends][last]), same
 
 
 @functools.lru_cache(maxsize=1)
@@ -105,22 +160,52 @@ class Groups:
         return Groups(self.text + b";" + other.text, self.count + other.count, pairs, links)
 
 
-def groups(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Groups:
-    """The groups of tokens that begin at one common byte and end at another."""
+@dataclass
+class GroupTable:
+    """Groups of several texts laid end to end; ``..._ends`` tell where those of each text end."""
+
+    text: np.ndarray
+    text_ends: np.ndarray
+    counts: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
+    pair_ends: np.ndarray
+
+
+def group(tokens: Tokens) -> GroupTable:
+    """The groups of texts at whose beginning and end both tokenizers are at a common place."""
+    a, a_ends, b, b_ends, edges = tokens.a, tokens.a_ends, tokens.b, tokens.b_ends, tokens.edges
     if not len(a):
-        return Groups()
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    kind = np.r_[2 * np.searchsorted(common, a_ends), 2 * np.searchsorted(common, b_ends) + 1]
-    order = np.argsort(kind, kind="stable")
-    ids, kind = np.r_[a, b][order], kind[order]
-    spelled = _decimals(1 << int(max(ids.max(), 65535)).bit_length())
-    text = np.frombuffer(spelled.join(ids), dtype=np.uint8).copy()
-    last = np.r_[kind[1:] != kind[:-1], True]
-    text[np.cumsum(spelled.lengths[ids])[last] - 1] = np.where(kind[last] % 2, ord(";"), ord("|"))
+        none = np.zeros(len(edges), dtype=np.int64)
+        return GroupTable(_EMPTY.astype(np.uint8), none, none, _EMPTY, _EMPTY, none)
+    # the token of the other tokenizer that has each token's last byte
+    in_b, in_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
+    closes_a, closes_b = b_ends[in_b] == a_ends, a_ends[in_a] == b_ends
+    group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+    place_a = np.arange(len(a)) + np.r_[0, np.cumsum(np.bincount(group_b))][group_a]
+    place_b = np.arange(len(b)) + np.cumsum(np.bincount(group_a))[group_b]
+    ids = np.empty(len(a) + len(b), dtype=np.int64)
+    ids[place_a], ids[place_b] = a, b
+    spelled = _decimals(1 << max(16, int(ids.max()).bit_length()))
+    text, ends = np.frombuffer(spelled.join(ids), dtype=np.uint8).copy(), np.cumsum(spelled.lengths[ids])
+    text[ends[place_a[closes_a]] - 1] = ord("|")
+    text[ends[place_b[closes_b]] - 1] = ord(";")
+    until_a, until_b = np.searchsorted(a_ends, edges, side="right"), np.searchsorted(b_ends, edges, side="right")
+    counts = np.diff(np.r_[0, np.cumsum(closes_a)][until_a], prepend=0)
     # each stretch between two neighbouring ends is shared by one token of each
-    ends = np.union1d(a_ends, b_ends)
-    linked = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
-    return Groups(text[:-1].tobytes(), len(common), *np.unique(linked, return_counts=True))
+    linked = np.r_[a << 32 | b[in_b], (a[in_a] << 32 | b)[~closes_b]]
+    text_of = np.searchsorted(edges, np.r_[a_ends, b_ends[~closes_b]])
+    order = np.lexsort((linked, text_of)) if len(edges) > 1 << 11 else np.argsort(text_of << 52 | linked)
+    linked, text_of = linked[order], text_of[order]
+    first = np.flatnonzero(np.r_[True, (linked[1:] != linked[:-1]) | (text_of[1:] != text_of[:-1])])
+    return GroupTable(text, np.r_[0, ends][until_a + until_b], counts, linked[first], np.diff(first, append=len(linked)),
+                      np.searchsorted(text_of[first], np.arange(len(edges)), side="right"))
+
+
+def groups(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Groups:
+    """The groups of tokens that begin at one common byte and end at another."""
+    found = group(Tokens(a, a_ends, b, b_ends, a_ends[-1:]))
+    return Groups(found.text[:-1].tobytes(), int(found.counts.sum()), found.pairs, found.links)
 
 
 @dataclass
@@ -167,10 +252,19 @@ def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarra
 
 
 _GROUPS = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, links array<long>"
+_NAMES = [column.split()[0] for column in _GROUPS.split(", ")]
 
 
-def _row(n_a: int, n_b: int, found: Groups) -> tuple:
-    return n_a, n_b, found.count, found.text.decode(), found.pairs, found.links
+def _table(tokens: Tokens) -> list[pa.Array]:
+    """The columns of ``_GROUPS`` with one row per text."""
+    found = group(tokens)
+    counts = [np.diff(np.searchsorted(ends, tokens.edges, side="right"), prepend=0) for ends in (tokens.a_ends, tokens.b_ends)]
+    starts = np.r_[0, found.text_ends[:-1]]
+    data = found.text.tobytes()
+    text = [data[start:max(start, end - 1)] for start, end in zip(starts.tolist(), found.text_ends.tolist())]
+    offsets = np.r_[0, found.pair_ends].astype(np.int32)
+    return [*map(pa.array, (*counts, found.counts)), pa.array(text, pa.binary()).cast(pa.string()),
+            pa.ListArray.from_arrays(offsets, found.pairs), pa.ListArray.from_arrays(offsets, found.links)]
 
 
 def parts(text: str, chars: int) -> list[tuple[int, str]]:
@@ -198,20 +292,16 @@ def align(rows: DataFrame, key: str, text: str, byte_file: str, piece_file: str,
     key_type = rows.schema[key].dataType.simpleString()
     given = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
     long = F.coalesce(F.length("text") > part_chars, F.lit(False))
-    nothing = _row(0, 0, Groups())
 
-    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(byte_file, piece_file)
         for batch in batches:
             for first in range(0, len(batch), 500):
-                some = batch.iloc[first:first + 500]
-                found = [both.encode(t) if t else None for t in some["text"]]
-                out = pd.DataFrame([nothing if f is None else _row(len(f[0]), len(f[2]), groups(*f)) for f in found],
-                                   columns=[c.split()[0] for c in _GROUPS.split(", ")])
-                out.insert(0, "key", some["key"].to_numpy())
-                yield out
-
-    short = given.where(~long).mapInPandas(aligned, f"key {key_type}, {_GROUPS}")
+                some = batch.slice(first, 500)
+                tokens, _ = both.encode(some.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([some.column(0), *_table(tokens)], names=["key", *_NAMES])
+
+    short = given.where(~long).mapInArrow(aligned, f"key {key_type}, {_GROUPS}")
     return short.unionByName(_align_long(given.where(long), key_type, byte_file, piece_file, part_chars))
 
 
@@ -240,9 +330,8 @@ def _align_long(given: DataFrame, key_type: str, byte_file: str, piece_file: str
         both = tokenizers(byte_file, piece_file)
         for batch in batches:
             for row, at, start, text in batch[["row", "at", "start", "text"]].itertuples(index=False):
-                found = both.encode(text, start)
-                tokens = (_EMPTY,) * 4 if found is None else found
-                yield pd.DataFrame([_fragment_row(row, at, found is not None, len(tokens[0]), len(tokens[2]), fragment(*tokens))],
+                t, same = both.encode([text], start)
+                yield pd.DataFrame([_fragment_row(row, at, bool(same[0]), len(t.a), len(t.b), fragment(t.a, t.a_ends, t.b, t.b_ends))],
                                    columns=names)
 
     def joined(batch: pd.DataFrame) -> pd.DataFrame:
@@ -264,8 +353,8 @@ def _align_long(given: DataFrame, key_type: str, byte_file: str, piece_file: str
             for r in batch.itertuples():
                 whole = BEGIN + Fragment(np.asarray(r.head, dtype=np.int64).reshape(-1, 3), Groups(
                     r.groups, r.n_groups, np.asarray(r.pairs), np.asarray(r.links)), _OPEN)
-                values = _row(r.n_a, r.n_b, whole.closed) if r.same else _row(0, 0, Groups())
-                yield pd.DataFrame([(r.key, *values)], columns=["key", *[c.split()[0] for c in _GROUPS.split(", ")]])
+                n_a, n_b, found = (r.n_a, r.n_b, whole.closed) if r.same else (0, 0, Groups())
+                yield pd.DataFrame([(r.key, n_a, n_b, found.count, found.text.decode(), found.pairs, found.links)], columns=["key", *_NAMES])
 
     keys = pieces.where("at = 0").select("row", "key")
     return found.join(keys, "row").mapInPandas(finished, f"key {key_type}, {_GROUPS}")
