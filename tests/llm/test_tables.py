@@ -1,6 +1,9 @@
 """Operators that compare or rearrange rows, against brute force, on small rows made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,9 +63,9 @@ def test_similar_texts_equal_brute_force(spark):
             texts.append("\n".join(copy) if edits == 5 else " ".join(copy))
     sets = [frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else None for w in ((t or "").split() for t in texts)]
     linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and a and b and len(a & b) >= 0.8 * len(a | b)]
-    frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, id int")
+    frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)] + [(None, "one", 0)], "doc_id long, text string, id int")
     found = jaccard_join.similar_texts(frame, "doc_id", "text").collect()
-    assert {r["id"]: (r["class_id"], r["n_links"]) for r in found} == groups(range(len(texts)), linked)
+    assert {r["id"]: (r["class_id"], r["n_links"]) for r in found} == groups(range(len(texts)), linked) | {None: (None, 0)}
     assert jaccard_join.similar_texts(frame.limit(0), "doc_id", "text").count() == 0
 
 
@@ -92,11 +95,61 @@ def test_every_participant_learns_their_own_words(spark):
             (1, 300, "ann", "bye"), (2, 0, "system", "alone"), (None, 0, "dan", "no key")]
     found = chat_format.perspectives(spark.createDataFrame(rows, "c long, turn int, part string, text string"), "c", "turn", "part", "text").collect()
     learned = {(r["conversation"], r["participant"], r["part"]): [r["rendered"][s["start"]:s["end"]] for s in r["spans"]] for r in found}
-    assert learned[1, "ann", 0] == ["hello"] and learned[1, "ann", 1] == ["bye"] and learned[1, "bob", 0] == [""]
+    assert learned[1, "ann", 0] == ["hello", "bye"] and learned[1, "bob", 0] == [""]
     ann = next(r for r in found if r["participant"] == "ann" and r["part"] == 0)
     assert ann["rendered"].startswith("<|system|>\nbe kind\n<|assistant|>\nhello\n<|user:bob|>\n\n<|user:cy|>\nhi ann\n")
 
 
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    # made-up messages: null, repeated, and distinct turns, and many equal rows
+    rows = [(1, None, "ann", "same")] * 300 + [(1, 7, "bob", f"m{i:04}") for i in range(205)] + [(1, 1000 + i, "ann", f"t{i}") for i in range(90)]
+    rows += [(None, i, "ann", str(i)) for i in range(25)]
+    found = chat_format.perspectives(spark.createDataFrame(rows, "c long, turn int, who string, text string"), "c", "turn", "who", "text", part_turns=10).collect()
+    ann = sorted((r["part"], [m["content"] for m in r["messages"]]) for r in found if r["participant"] == "ann" and r["conversation"] == 1)
+    assert [p for p, _ in ann] == list(range(60)) and all(len(m) == 10 for _, m in ann[:-1])
+    told = [m for _, part in ann for m in part]
+    assert told[:300] == ["same"] * 300 and sorted(told[300:505]) == [f"m{i:04}" for i in range(205)] and told[505:] == [f"t{i}" for i in range(90)]
+    assert [m["content"] for r in sorted((r for r in found if r["conversation"] is None), key=lambda r: r["part"]) for m in r["messages"]] == [
+        str(i) for i in range(25)]
+
+
+def test_url_scores_equal_a_plain_model(spark):
+    draw = random.Random(9)
+    urls = [f"http://{draw.choice(['ok', 'bad', 'new'])}{i % 9}.{draw.choice(['com', 'org'])}/{''.join(draw.choices('abcxyz/', k=draw.randrange(12)))}" for i in range(150)]
+    rules = {f"ok{i}.com/": "allow" for i in range(9)} | {f"bad{i}.com/": "block" for i in range(9)}
+    found = url_filter.judge(spark.createDataFrame([(i % 140, u) for i, u in enumerate(urls)], "id long, url string"), "url", "id", rules).collect()
+    counts = {"allow": Counter(), "block": Counter()}
+    spelled = lambda r: "^" * url_filter.ORDER + re.sub("[1-9]", "0", r["host"] + r["path"]) + "$"
+    for row in found:
+        text = spelled(row)
+        for end in range(url_filter.ORDER, len(text)) if row["rule"] else ():
+            for n in range(url_filter.ORDER + 1):
+                # characters up to this one, and contexts of this one
+                counts[row["verdict"]]["run", text[end + 1 - n:end + 1]] += 1
+                counts[row["verdict"]]["context", text[end - n:end]] += 1
+
+    def ratio(text):
+        total = 0
+        for end in range(url_filter.ORDER, len(text)):
+            chance = {}
+            for kind, seen in counts.items():
+                p = 1 / 64
+                for n in range(1, url_filter.ORDER + 1):
+                    p = (seen["run", text[end + 1 - n:end + 1]] + 0.5 * p) / (seen["context", text[end + 1 - n:end]] + 0.5)
+                chance[kind] = math.log(p)
+            total += chance["allow"] - chance["block"]
+        return total / (len(text) - url_filter.ORDER)
+
+    free = [r for r in found if r["rule"] is None]
+    offsets = [r["score"] - ratio(spelled(r)) for r in free]
+    assert len(free) > 30 and max(offsets) - min(offsets) < 1e-9
+
+
+def test_shards_of_an_empty_table(spark, rank_file):
+    folder, total = token_shards.write_shards(spark.createDataFrame([], "text string"), "text", rank_file)
+    assert total == 0 and token_shards.read_records(spark, folder, rank_file).count() == 0
+
+
 def test_url_rules_and_parts(spark):
     urls = ["http://A.net/x", "https://b.example.net/en/1?q", "http://example.net", "noscheme/x", None, "x://h#f", "http://xnet/"] * 3
     rules = {"net/": "block", "example.net/en/": "allow"}

@@ -127,8 +127,9 @@ def test_toxic_texts_are_found_with_exact_neighbours(spark):
     for row in fresh.select("want", toxicity.score(F.col("text"), examples).alias("s")).select("want", "s.*").collect():
         assert (row["score"] >= 0.7) == bool(row["want"])
     # every example with words is in the index, and the search equals a comparison with all of them
-    assert len(examples.keys) == 401 and len(np.unique(examples.postings.value.rows)) == 400
-    weight = {word: examples.weights[i] for word, i in examples.vocabulary.items()}
+    assert len(examples.keys) == 401 and all(len(rows) for rows, _ in examples.nearest([t for _, t, _ in rows[:400]]))
+    known = sorted({w for _, t, _ in rows[:400] for w in toxicity.count_words(t)})
+    weight = dict(zip(known, examples.weights[toxicity._numbers(examples.vocabulary.value, known)]))
     vectors = {}
     for key, words_of, _ in rows[:400]:
         vector = {w: (1 + np.log(n)) * weight[w] for w, n in toxicity.count_words(words_of).items()}
@@ -137,7 +138,7 @@ def test_toxic_texts_are_found_with_exact_neighbours(spark):
     for key in range(40):
         own = vectors[key]
         brute = sorted((sum(v * other.get(w, 0) for w, v in own.items()) for other in vectors.values()), reverse=True)
-        found, cosines = examples.nearest(rows[key][1])
+        found, cosines = examples.nearest([rows[key][1]])[0]
         assert examples.keys[found[0]] == key and np.allclose(cosines, brute[:examples.neighbours], atol=1e-5)
 
 
@@ -148,9 +149,24 @@ def test_one_marking_word_does_not_make_a_long_text_toxic(spark):
     rows = [(i, " ".join(draw.choices(words, k=60) + (draw.sample(marks, 3) if i % 4 == 0 else [])), int(i % 4 == 0))
             for i in range(400)]
     examples = toxicity.fit(spark.createDataFrame(rows, "id long, text string, toxic int"), "text", "toxic", "id")
-    chance, _, cosines = examples.score(" ".join([*draw.choices(words, k=1500), "snarlor"]))
+    chance, _, cosines = examples.score([" ".join([*draw.choices(words, k=1500), "snarlor"])])[0]
     assert chance < 0.5 and cosines.max() < 0.7
-    assert examples.score(" ".join([*draw.choices(words, k=60), *marks[:3]]))[0] >= 0.7
+    assert examples.score([" ".join([*draw.choices(words, k=60), *marks[:3]])])[0][0] >= 0.7
+
+
+def test_search_skips_no_better_example():
+    draw = np.random.default_rng(3)
+    table = (draw.random((700, 40)) < draw.random(40) ** 3) * draw.random((700, 40)).astype(np.float32)
+    table[::50] = table[1]
+    rows, terms = np.nonzero(table)
+    index = toxicity.Postings(terms, rows, table[rows, terms], 40, block=16)
+    queries = table[:200] * draw.random((200, 1))
+    skip = [i if i % 2 else -1 for i in range(200)]
+    for i, (found, sums) in enumerate(index.nearest([(np.flatnonzero(q), q[q > 0]) for q in queries], 15, skip)):
+        want = table.astype(float) @ queries[i]
+        want[skip[i]] *= skip[i] < 0
+        best = np.lexsort((np.arange(700), -np.round(want, 9)))[:15]
+        assert found.tolist() == best[want[best] > 0].tolist() and np.allclose(sums, want[found])
 
 
 def test_fits_on_empty_tables(spark):
@@ -160,3 +176,11 @@ def test_fits_on_empty_tables(spark):
     examples = toxicity.fit(none, "text", "toxic", "id")
     row = frame.select(language_id.predict(F.col("text"), models)["language"], toxicity.score(F.col("text"), examples)["score"]).first()
     assert tuple(row) == ("und", 0.0)
+
+
+def test_numbers_are_no_letters(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat sat on the mat", "en"), ("die katze sitzt auf der matte", "de")] * 30)]
+    models = language_id.fit(spark.createDataFrame(rows, "id long, text string, lang string"), "text", "lang", "id")
+    texts = ["½", "² ³", "12 _ !", "", None, "x²", "the ½ cat"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", language_id.predict(F.col("text"), models)["language"]).collect()
+    assert [r[1] == "und" for r in found] == [True] * 5 + [False] * 2

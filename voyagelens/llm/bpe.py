@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voyagelens.llm import memory
+
 # Pieces that are merged separately: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -187,6 +189,7 @@ def token_ids(rows: DataFrame, text: str, rank_file: str, rows_at_once: int = 50
                 columns[at] = pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32))
                 yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
         tokens.forget()
+        memory.give_back()
 
     return rows.mapInArrow(encoded, schema)
 

@@ -117,7 +117,8 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     rest, leaves = paths, []
     for depth, key in enumerate(keys):
         counts = rest.groupBy(F.col(key).alias("bucket")).agg(F.count("*").alias("size")).where("size > 1")
-        met = stage(rest.join(counts, F.col(key) == F.col("bucket")), "chosen-buckets")
+        # staged first, so that the join can split a crowded bucket
+        met = stage(rest.join(stage(counts, "bucket-sizes"), F.col(key) == F.col("bucket")), "chosen-buckets")
         last = depth == DEPTH - 1
         leaves.append((met if last else met.where(F.col("size") <= CROWDED)).select("id", "bucket", "size"))
         rest = met.where(F.col("size") > CROWDED).drop("bucket", "size")
@@ -141,8 +142,13 @@ def similar_texts(rows: DataFrame, key: str, text: str, threshold: float = 0.8,
     Two texts are linked if the Jaccard similarity of their sets of ``size``-word runs is at least
     ``threshold``.  ``n_links`` counts the other rows linked directly, ``class_id`` is the smallest
     id reachable over links.  Equal texts are linked; they are compared once.  Null texts and texts
-    without words have no links.  Keys are unique whole numbers.
+    without words have no links.  Keys are unique whole numbers; a row with a null key has no links and
+    a null class.
     """
+    unnamed = rows.where(F.col(key).isNull()).select(F.col(key).cast("long").alias("id"), F.lit(None).cast("long").alias("class_id"),
+                                                     F.lit(0).cast("long").alias("n_links"))
+    rows = rows.where(F.col(key).isNotNull())
+
     @F.pandas_udf("binary")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -175,4 +181,5 @@ def similar_texts(rows: DataFrame, key: str, text: str, threshold: float = 0.8,
         F.coalesce("component", "id").alias("class_id"))
     has_words = F.when(F.col("signature").isNotNull(), F.col("same"))
     return (every.select("id", has_words.alias("same")).join(classes, "same", "left")
-            .select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+            .select("id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+            .unionByName(unnamed))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voyagelens.llm import sampling
+from voyagelens.llm import memory, sampling
 from voyagelens.runtime import stage
 
 START, END = "\x02", "\x03"
@@ -110,34 +110,51 @@ class LanguageModels:
         return np.column_stack([summed[ends + 1] - summed[ends - lengths], lengths + 1])
 
 
+def _words(token: str) -> list[str]:
+    """The runs of letters in a token; signs like ½ are none."""
+    found = _LETTERS.findall(token.lower())
+    return found if all(map(str.isalpha, found)) else "".join(c if c.isalpha() else " " for c in token.lower()).split()
+
+
 class Scorer:
-    """Cross-entropies of texts; remembers up to ``limit`` tokens."""
+    """Cross-entropies of texts; remembers about ``limit`` tokens."""
 
     def __init__(self, models: LanguageModels, limit: int = 200_000):
-        self._models, self._limit = models, limit
+        self._models = models
         self._known: dict[str, int] = {}
-        self._rows = np.zeros((0, len(models.languages) + 1))
+        self._rows = np.zeros((limit, len(models.languages) + 1))
 
     def _learn(self, tokens: list[str]) -> None:
-        if len(self._known) + len(tokens) > self._limit:
-            self._known, self._rows = {}, self._rows[:0]
-        parts = [_LETTERS.findall(t.lower()) for t in tokens]
+        parts = [_words(t) for t in tokens]
         words = dict.fromkeys(w for p in parts for w in p)
-        rows = np.zeros((len(tokens), self._rows.shape[1]))
+        start = len(self._known)
+        if start + len(tokens) > len(self._rows):
+            # only the tokens of a single very long text can need more than the limit
+            self._rows = np.zeros((start + len(tokens), self._rows.shape[1]))
+        rows = self._rows[start:start + len(tokens)]
+        rows[:] = 0
         if words:
             place = {w: i for i, w in enumerate(words)}
             np.add.at(rows, np.repeat(np.arange(len(tokens)), [len(p) for p in parts]),
                       self._models.word_scores(list(words))[[place[w] for p in parts for w in p]])
-        self._known.update(zip(tokens, range(len(self._rows), len(self._rows) + len(tokens))))
-        self._rows = np.vstack([self._rows, rows])
+        self._known.update(zip(tokens, range(start, start + len(tokens))))
+
+    def score(self, texts: list[str | None], chars_at_once: int = 500_000) -> np.ndarray:
+        """One row a text: summed negative log probability by language, then the letters scored.
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """One row a text: summed negative log probability by language, then the letters scored."""
+        About ``chars_at_once`` characters are split into words at a time.
+        """
         out = np.zeros((len(texts), self._rows.shape[1]))
-        for start in range(0, len(texts), 200):
-            counted = [Counter((t or "").split()) for t in texts[start:start + 200]]
+        start = 0
+        while start < len(texts):
+            counted, size = [], 0
+            while start + len(counted) < len(texts) and size < chars_at_once:
+                text = texts[start + len(counted)] or ""
+                counted.append(Counter(text.split()))
+                size += len(text)
             new = [t for t in dict.fromkeys(t for c in counted for t in c) if t not in self._known]
-            if len(self._known) + len(new) > self._limit:
+            if len(self._known) + len(new) > len(self._rows):
+                self._known = {}
                 new = list(dict.fromkeys(t for c in counted for t in c))
             if new:
                 self._learn(new)
@@ -145,6 +162,7 @@ class Scorer:
                 if count:
                     rows = self._rows[[self._known[t] for t in count]]
                     out[i] = np.fromiter(count.values(), dtype=float, count=len(count)) @ rows
+            start += len(counted)
         return out
 
 
@@ -176,6 +194,8 @@ def predict(text: Column, models: LanguageModels) -> Column:
             yield pd.DataFrame({"language": names[np.where(known, best, -1)],
                                 "score": np.where(known, 1 / np.maximum(rivals, 1), 0.0),
                                 "rejected": ~known | (lowest > limit)})
+        del scorer
+        memory.give_back()
     return predicted(text)
 
 
@@ -191,11 +211,9 @@ def fit(rows: DataFrame, text: str, language: str, key: str, texts_per_language:
     totals = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
     if not totals:
         return LanguageModels({}, order)
-    chosen = None
-    for name, total in totals.items():
-        part = sampling.about(known.where(F.col(language) == name), texts_per_language, key, total)
-        chosen = part if chosen is None else chosen.unionAll(part)
-    sample = stage(chosen.select(F.col(text).alias("text"), F.col(language).alias("language")), "language-sample")
+    shares = F.create_map(*[F.lit(x) for name, total in totals.items() for x in (name, min(1.0, texts_per_language / total))])
+    sample = stage(known.where(sampling.drawn(key, shares[F.col(language)]))
+                   .select(F.col(text).alias("text"), F.col(language).alias("language")), "language-sample")
     words = (sample.select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where("word != ''").groupBy("language", "word").count())
     padded = F.concat(F.lit(START * (order - 1)), "word", F.lit(END))

@@ -10,6 +10,7 @@ a run that stopped at place ``p`` goes on in shard ``p // shard_records`` at byt
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,14 @@ def id_type(rank_file: str) -> np.dtype:
     return np.dtype("<u2" if end_of_text(rank_file) < 1 << 16 else "<u4")
 
 
+@functools.lru_cache(maxsize=1)
+def encoder(rank_file: str):
+    """A ``tiktoken`` encoding, one per worker; only ids are wanted here, not offsets."""
+    import tiktoken
+
+    return tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(rank_file), special_tokens={})
+
+
 def places(index: np.ndarray, total: int, seed: int) -> np.ndarray:
     """A permutation of 0 to ``total - 1``, applied to each index.
 
@@ -68,7 +77,7 @@ def write_shards(texts: DataFrame, text: str, rank_file: str, length: int = 1024
     end, kind = end_of_text(rank_file), id_type(rank_file)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, partition = bpe.codec(rank_file), TaskContext.get().partitionId()
+        tokens, partition = encoder(rank_file), TaskContext.get().partitionId()
         at, rest = 0, np.empty(0, dtype=kind)
 
         def records(stream: np.ndarray) -> pd.DataFrame:
@@ -80,18 +89,17 @@ def write_shards(texts: DataFrame, text: str, rank_file: str, length: int = 1024
             for first in range(0, len(batch), 1000):
                 parts = [rest]
                 for t in batch["text"].iloc[first:first + 1000]:
-                    parts += [tokens.encode(t), [end]]
+                    parts += [tokens.encode_to_numpy(t or "", disallowed_special=()), [end]]
                 stream = np.concatenate(parts, dtype=kind, casting="unsafe")
                 out = records(stream)
                 at, rest = at + len(out), stream[len(out) * length:]
                 yield out
         if len(rest):
             yield records(np.pad(rest, (0, length - len(rest)), constant_values=end))
-        tokens.forget()
 
     # staged, as places need the number of all sequences and texts should be encoded only once
     sequences = stage(texts.select(F.col(text).alias("text"))
-                      .mapInPandas(cut, "partition int, number long, ids binary"), "token-sequences")
+                      .mapInPandas(cut, "partition int, number long, ids binary"), "token-sequences", "zstd")
     starts, total = {}, 0
     for partition, count in sorted(sequences.groupBy("partition").count().collect()):
         starts[partition] = total
@@ -115,7 +123,9 @@ def read_records(spark: SparkSession, folder: str, rank_file: str, length: int =
     """One row per sequence as the files hold it: ``place``, ``shard``, ``record`` and ``ids`` (binary)."""
     size = length * id_type(rank_file).itemsize
     stride = size + 1
-    files = spark.read.format("binaryFile").load(folder).select(F.col("shard").cast("long"), "content")
+    files = spark.read.format("binaryFile").load(folder)
+    # without any record there are no folders that name shards
+    files = files.select((F.col("shard") if "shard" in files.columns else F.lit(None)).cast("long").alias("shard"), "content")
     count = (F.length("content") / stride).cast("int")
     # the array of one element names the file's bytes, which are else copied for every record
     records = F.transform(F.array("content"), lambda data: F.transform(

@@ -2,9 +2,9 @@
 
 Texts become TF-IDF vectors over all their words.  Words that are surely more frequent in toxic or in
 clean examples than chance explains weigh more, as rare names would else outweigh every insult.  All
-examples, toxic and clean, lie in an inverted index whose postings keep each word's largest weight for
-every block of examples.  A search scores the blocks that could reach the highest cosines first and
-then only those that can still beat the examples found, so its neighbours are exact.  Neighbours vote
+examples, toxic and clean, lie in an inverted index that keeps each frequent word's largest weight for
+every block of examples.  A search reads the postings of rare words first, and frequent words only in
+blocks that can still beat the examples found, so its neighbours are exact.  Neighbours vote
 with their cosine; the vote becomes a probability by a table measured on the examples themselves, each
 without its own vote.
 """
@@ -13,19 +13,22 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voyagelens.llm import sampling
+from voyagelens.llm import memory, sampling
 from voyagelens.runtime import stage
 
 CHANCE = 10.83  # a word's log-likelihood ratio stays below this in 99.9 % of cases without a real difference
+TEXTS_AT_ONCE = 64
+ONE_CORE = 1 << 18  # larger matrix products start threads, which wait busily on cores that other tasks need
 _WORDS = re.compile(r"\w+")
 
 
@@ -33,67 +36,106 @@ def count_words(text: str | None) -> Counter[str]:
     return Counter(_WORDS.findall((text or "").lower()))
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` on one core."""
+    out, step = np.zeros((len(a), b.shape[1])), max(1, ONE_CORE // max(b.size, 1))
+    for i in range(0, len(a), step):
+        np.matmul(a[i:i + step], b, out=out[i:i + step])
+    return out
+
+
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
+def _numbers(vocabulary: np.ndarray, words: Iterable[str]) -> np.ndarray:
+    """Place of each word's hash among the sorted hashes of known words; -1 for other words."""
+    hashes = _hashes(words)
+    if not len(vocabulary):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == hashes, at, -1)
+
+
 class Postings:
-    """Rows and weights of each term, in blocks of ``block`` rows with the largest weight of each block."""
+    """Weights of words in rows, by word for rare words and by block of rows for frequent ones.
 
-    def __init__(self, terms: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_terms: int, block: int = 64):
-        order = np.lexsort((rows, terms))
-        terms, self.rows, self.weights = terms[order], rows[order].astype(np.int32), weights[order].astype(np.float32)
+    A frequent word is in at least one of ``frequent`` rows.  Each block keeps the largest weight of every
+    frequent word in its rows.
+    """
+
+    def __init__(self, terms: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_terms: int, block: int = 256, frequent: int = 12):
         self.n_rows, self.block = int(rows.max(initial=-1)) + 1, block
-        blocks = self.rows // block
-        first = np.flatnonzero(np.r_[True, (np.diff(terms) != 0) | (np.diff(blocks) != 0)][:len(terms)])
+        found = np.bincount(terms, minlength=n_terms)
+        common = found * frequent >= max(self.n_rows, 1)
+        self._column = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        blocks = -(-self.n_rows // block)
         # four bytes a number, as every worker gets a copy
-        self._begin = np.r_[first, len(terms)].astype(np.int32)
-        self._block = blocks[first]
-        self._most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
-        self._of_term = np.searchsorted(terms[first], np.arange(n_terms + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, most: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``most`` rows with the largest sums of products above 0, and the sums; ties to the first row."""
-        sizes = self._of_term[terms + 1] - self._of_term[terms]
-        runs = np.repeat(self._of_term[terms] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        owner = np.repeat(np.arange(len(terms)), sizes)
-        blocks = self._block[runs]
-        bounds = np.bincount(blocks, self._most[runs] * weights[owner], -(-self.n_rows // self.block))
-        early = np.zeros(len(bounds), dtype=bool)
-        early[np.argsort(-bounds, kind="stable")[:2 + most // self.block]] = True
-
-        def sums(wanted: np.ndarray) -> np.ndarray:
-            chosen = wanted[blocks]
-            run, term = runs[chosen], owner[chosen]
-            # neighbouring blocks of a term lie side by side and are read as one slice
-            first = np.flatnonzero(np.r_[True, (np.diff(run) != 1) | (np.diff(term) != 0)][:len(run)])
-            last = np.r_[first[1:], len(run)][:len(first)] - 1
-            begin, end = self._begin[run[first]], self._begin[run[last] + 1]
-            slices = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist())]
-            if not slices:
-                return np.zeros(self.n_rows)
-            products = np.concatenate([self.weights[s] for s in slices]) * np.repeat(weights[term[first]], end - begin)
-            found = np.bincount(np.concatenate([self.rows[s] for s in slices]), products, self.n_rows)
-            if skip >= 0:
-                found[skip] = 0
-            return found
-
-        total = sums(early)
-        least = np.partition(total, -most)[-most] if len(total) > most else 0.0
-        left = ~early & (bounds > 0) & (bounds >= least - 1e-6)
-        # reading whole terms is faster than leaving out a few blocks
-        total = sums(np.ones_like(left)) if left[blocks].mean() > 0.2 else total + sums(left)
-        if len(total) > most:
-            least = np.partition(total, -most)[-most]
-        rows = np.flatnonzero((total > 0) & (total >= least - 1e-9))
-        rows = rows[np.lexsort((rows, -np.round(total[rows], 9)))[:most]]
-        return rows, total[rows]
+        self._frequent = np.zeros((blocks * block, int(common.sum())), dtype=np.float32)
+        of_common = common[terms]
+        self._frequent[rows[of_common], self._column[terms[of_common]]] = weights[of_common]
+        self._frequent = self._frequent.reshape(blocks, block, int(common.sum()))
+        self._most = self._frequent.max(axis=1).astype(float)
+        terms, rows, weights = terms[~of_common], rows[~of_common], weights[~of_common]
+        order = np.lexsort((rows, terms))
+        self._begin = np.searchsorted(terms[order], np.arange(n_terms + 1)).astype(np.int32)
+        self._rows, self._weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
+
+    def _rare(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Sums of products over rare words, for all rows."""
+        begin, end = self._begin[terms], self._begin[terms + 1]
+        slices = [slice(a, b) for a, b in zip(begin.tolist(), end.tolist())]
+        if not slices:
+            return np.zeros(self._most.shape[0] * self.block)
+        products = np.concatenate([self._weights[s] for s in slices]) * np.repeat(weights, end - begin)
+        return np.bincount(np.concatenate([self._rows[s] for s in slices]), products, self._most.shape[0] * self.block)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int, skip: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector of terms and weights, the ``most`` rows with the largest sums of products above 0, and the sums.
+
+        Ties go to the first row; ``skip`` names a row to leave out, or -1.  Rare words are read first.  They and the
+        largest weights of frequent words bound what a row of each block can reach, and blocks below the
+        ``most`` best rows found so far are never read for that vector.
+        """
+        frequent = np.zeros((len(vectors), self._most.shape[1]))
+        sums = np.zeros((len(vectors), len(self._most), self.block))
+        for i, (terms, weights) in enumerate(vectors):
+            column = self._column[terms]
+            frequent[i, column[column >= 0]] = weights[column >= 0]
+            sums[i] = self._rare(terms[column < 0], weights[column < 0]).reshape(sums.shape[1:])
+        bounds = sums.max(axis=2, initial=0) + _product(frequent, self._most.T)
+        flat = sums.reshape(len(vectors), -1)
+        skipped = [(i, row) for i, row in enumerate(skip) if row >= 0]
+
+        def read(wanted: np.ndarray) -> np.ndarray:
+            """Add frequent words in the wanted blocks; the least sum among the best ``most`` rows of each vector."""
+            for at in np.flatnonzero(wanted.any(axis=0)).tolist():
+                own = np.flatnonzero(wanted[:, at])
+                sums[own, at] += _product(frequent[own], self._frequent[at].T.astype(float))
+            for i, row in skipped:
+                flat[i, row] = 0
+            return np.partition(flat, -most, axis=1)[:, -most] if flat.shape[1] > most else np.zeros(len(flat))
+
+        first = np.zeros(bounds.shape, dtype=bool)
+        np.put_along_axis(first, np.argsort(-bounds, axis=1, kind="stable")[:, :1 + most // self.block], True, axis=1)
+        least = read(first)
+        least = read(~first & (bounds > 0) & (bounds >= least[:, None] - 1e-6))
+        found = []
+        for total, limit in zip(flat, least):
+            rows = np.flatnonzero((total > 0) & (total >= limit - 1e-9))
+            rows = rows[np.lexsort((rows, -np.round(total[rows], 9)))[:most]]
+            found.append((rows, total[rows]))
+        return found
 
 
 @dataclass
 class Examples:
     """Labelled examples with the weight of every word in them.
 
-    The postings are sent to each executor once, however many jobs use them.
+    Vocabulary and postings are sent to each worker once, and leave it when other work comes.
     """
 
-    vocabulary: dict[str, int]
+    vocabulary: Broadcast[np.ndarray]
     weights: np.ndarray
     new_word: float
     keys: np.ndarray
@@ -104,16 +146,18 @@ class Examples:
     votes: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
     chances: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
 
-    def nearest(self, text: str | None, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples with a word in common."""
+    def _vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Known words of a text and their weights, as a part of a vector of length 1."""
         counts = count_words(text)
-        terms = np.array([self.vocabulary.get(w, -1) for w in counts], dtype=np.int64)
-        if not (terms >= 0).any():
-            return np.empty(0, dtype=np.int64), np.empty(0)
-        vector = 1 + np.log(np.fromiter(counts.values(), dtype=float))
-        vector *= np.where(terms >= 0, self.weights[terms], self.new_word)
-        vector /= np.linalg.norm(vector)
-        return self.postings.value.nearest(terms[terms >= 0], vector[terms >= 0], self.neighbours, skip)
+        terms = _numbers(self.vocabulary.value, counts)
+        vector = 1 + np.log(np.fromiter(counts.values(), dtype=float, count=len(counts)))
+        vector *= np.where(terms >= 0, self.weights[terms], self.new_word) if len(self.weights) else self.new_word
+        known = terms >= 0
+        return terms[known], vector[known] / max(np.linalg.norm(vector), 1e-300)
+
+    def nearest(self, texts: list[str | None], skip: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Rows and cosines of the nearest examples with a word in common, for each text."""
+        return self.postings.value.nearest([self._vector(t) for t in texts], self.neighbours, skip or [-1] * len(texts))
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours weighted by cosine.
@@ -122,10 +166,10 @@ class Examples:
         """
         return float((cosines * self.toxic[rows]).sum() / (cosines.sum() + 0.2 * self.neighbours))
 
-    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        rows, cosines = self.nearest(text)
-        chance = float(np.interp(self.vote(rows, cosines), self.votes, self.chances)) if len(rows) else self.no_match
-        return chance, self.keys[rows], cosines
+    def score(self, texts: list[str | None]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """For each text its chance to be toxic, and the keys and cosines of its nearest examples."""
+        return [(float(np.interp(self.vote(rows, cosines), self.votes, self.chances)) if len(rows) else self.no_match,
+                 self.keys[rows], cosines) for rows, cosines in self.nearest(texts)]
 
     def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
         """Learn how often examples with a given vote are toxic, never falling with the vote."""
@@ -145,8 +189,11 @@ def score(text: Column, examples: Examples) -> Column:
     """
     @F.pandas_udf("score double, evidence array<long>, cosines array<double>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([examples.score(t) for t in texts], columns=["score", "evidence", "cosines"])
+        for batch in batches:
+            texts = batch.tolist()
+            found = [row for at in range(0, len(texts), TEXTS_AT_ONCE) for row in examples.score(texts[at:at + TEXTS_AT_ONCE])]
+            yield pd.DataFrame(found, columns=["score", "evidence", "cosines"])
+        memory.give_back()
     return scored(text)
 
 
@@ -180,19 +227,23 @@ def fit(examples: DataFrame, text: str, toxic: str, key: str, most_examples: int
 
     words = (sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word")
              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("word").toArrow())
-    vocabulary = {word: i for i, word in enumerate(words["word"].to_pylist())}
+    context = examples.sparkSession.sparkContext
+    hashes = _hashes(words["word"].to_pylist())
+    by_hash = np.argsort(hashes, kind="stable")
+    # a sorted array takes a tenth of a dictionary's memory in every worker
+    vocabulary = context.broadcast(hashes[by_hash])
 
     @F.pandas_udf("ids array<int>, counts array<int>")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = [count_words(t) for t in texts]
-            yield pd.DataFrame({"ids": [[vocabulary[w] for w in f] for f in found], "counts": [list(f.values()) for f in found]})
+            yield pd.DataFrame({"ids": [_numbers(vocabulary.value, f) for f in found], "counts": [list(f.values()) for f in found]})
 
     found = sample.select("key", "toxic", counted("text").alias("words")).select("key", "toxic", "words.*").toArrow()
     keys, labels = found["key"].to_numpy(), found["toxic"].to_numpy().astype(float)
     ids, counts = (found[c].combine_chunks().flatten().to_numpy() for c in ("ids", "counts"))
     sizes = np.array([len(x) for x in found["ids"]], dtype=np.int64)
-    seen = [words[c].to_numpy().astype(float) for c in ("toxic", "clean")]
+    seen = [words[c].to_numpy()[by_hash].astype(float) for c in ("toxic", "clean")]
     weights = word_weights(*seen, int(labels.sum()), int((1 - labels).sum()))
     # examples with the same most frequent word share blocks, mostly those of one language, so that block bounds are tight
     frequent = np.full(len(keys), -1)
@@ -204,13 +255,16 @@ def fit(examples: DataFrame, text: str, toxic: str, key: str, most_examples: int
     values = (1 + np.log(counts)) * weights[ids]
     values /= np.sqrt(np.bincount(row, values ** 2, len(keys)))[row]
     index = Examples(vocabulary, weights, float(np.log(1 + len(keys)) + 1), keys[order], labels[order],
-                     examples.sparkSession.sparkContext.broadcast(Postings(ids, place[row], values, len(vocabulary))))
+                     context.broadcast(Postings(ids, place[row], values, len(weights))))
     index.no_match = float(labels[sizes == 0].sum() / ((sizes == 0).sum() + 1))
     own_row = {k: i for i, k in enumerate(index.keys.tolist())}
 
     @F.pandas_udf("double")
     def vote_of_others(texts: pd.Series, own: pd.Series) -> pd.Series:
-        return pd.Series([index.vote(*index.nearest(t, own_row[k])) for t, k in zip(texts, own)], dtype=float)
+        rows = [own_row[k] for k in own]
+        texts = texts.tolist()
+        return pd.Series([index.vote(*found) for at in range(0, len(texts), TEXTS_AT_ONCE)
+                          for found in index.nearest(texts[at:at + TEXTS_AT_ONCE], rows[at:at + TEXTS_AT_ONCE])], dtype=float)
 
     if len(ids):
         votes = sample.select("toxic", vote_of_others("text", "key").alias("vote")).toArrow()

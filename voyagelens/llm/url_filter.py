@@ -4,7 +4,7 @@ Addresses that a rule allows or blocks train two variable-order Markov models of
 address without a rule is allowed if the model of allowed addresses explains it better: if the
 difference of log-likelihoods per character reaches a limit set between the two training groups.
 
-The models are counts in ``SLOTS`` hash slots for each context length, so their size is fixed.
+The models are exact counts of every run of characters, in tables that grow with the addresses.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voyagelens.runtime import stage
+from voyagelens.runtime import one_row, stage
 
 ORDER = 5
-SLOTS = 1 << 15
 _WEIGHT = 0.5  # how many characters the estimate from the next shorter context counts for
 _LETTERS = 64  # characters that an address may hold, about
 
@@ -43,42 +42,36 @@ def _spelled(host: Column, path: Column) -> Column:
     return F.concat(F.lit("^" * ORDER), F.translate(F.concat(host, path), "123456789", "000000000"), F.lit("$"))
 
 
-def _slot(text: Column, end: Column, length: int) -> Column:
-    """Place (from 0) of the ``length`` characters up to position ``end`` in the tables of counts."""
-    gram = F.substring(text, end - length + 1, F.lit(length))
-    return F.pmod(F.hash(gram), F.lit(SLOTS)) + length * SLOTS
+def _runs(text: Column) -> Column:
+    """Each character of the address with the ``ORDER - 1`` characters before it."""
+    return F.transform(F.sequence(F.lit(ORDER + 1), F.char_length(text)), lambda end: F.substring(text, end - ORDER + 1, F.lit(ORDER)))
 
 
-def _positions(text: Column) -> Column:
-    return F.sequence(F.lit(ORDER + 1), F.char_length(text))
+def _run_ratios(addresses: DataFrame) -> DataFrame:
+    """``run`` and ``ratio``: log P(last character | allowed) - log P(last character | blocked), for all runs.
 
-
-def _fit(examples: DataFrame) -> list[Column]:
-    """Counts by slot in allowed and in blocked addresses, as constant arrays of fixed length."""
-    at = examples.select("spelled", "verdict", F.explode(_positions(F.col("spelled"))).alias("at"))
-    slots = at.select("verdict", F.explode(F.array(*[_slot(F.col("spelled"), F.col("at"), n)
-                                                     for n in range(ORDER + 1)])).alias("slot"))
-    counts = slots.groupBy("slot").agg(*[F.sum((F.col("verdict") == v).cast("double")).alias(v) for v in ("allow", "block")])
-    found = {r["slot"]: r for r in counts.collect()}
-    return [F.split(F.lit(",".join(f"{found[i][v]:.0f}" if i in found else "0" for i in range((ORDER + 1) * SLOTS))), ",")
-            .cast("array<double>") for v in ("allow", "block")]
-
-
-def _log_ratio(text: Column, tables: list[Column]) -> Column:
-    """Mean over the characters of log P(character | allowed) - log P(character | blocked)."""
-    def at_position(end: Column, counts: Column) -> Column:
-        chances = [F.lit(1 / _LETTERS), F.lit(1 / _LETTERS)]
-        for n in range(1, ORDER + 1):
-            seen, before = _slot(text, end, n) + 1, _slot(text, end - 1, n - 1) + 1
-            chances = [(F.element_at(counts[i], seen) + _WEIGHT * c) / (F.element_at(counts[i], before) + _WEIGHT)
-                       for i, c in enumerate(chances)]
-        return F.log(chances[0]) - F.log(chances[1])
-
-    places = _positions(text)
-    # the outer array has one element: it names the tables, so that the plan holds them once
-    summed = F.transform(F.array(F.array(*tables)), lambda counts: F.aggregate(
-        places, F.lit(0.0), lambda total, end: total + at_position(end, counts)))
-    return summed[0] / F.size(places)
+    The estimate from a longer context leans on that from the next shorter one.  A run's last ``n`` characters
+    and the ``n - 1`` before its last one are counted over all runs of ruled addresses.
+    """
+    kinds = ("allow", "block")
+    runs = stage(addresses.select("verdict", F.explode(_runs(F.col("spelled"))).alias("run")).groupBy("run")
+                 .agg(*[F.count_if(F.col("verdict") == kind).alias(kind) for kind in kinds]), "address-runs")
+
+    def counted(start: int, length: int, name: str) -> DataFrame:
+        return runs.groupBy(F.substring("run", start, length).alias(name)).agg(*[F.sum(k).alias(f"{name}_{k}") for k in kinds])
+
+    totals = one_row(runs.agg(*[F.sum(k).alias(k) for k in kinds]))
+    rated = runs.select("run", *[F.lit(1 / _LETTERS).alias(k) for k in kinds])
+    for n in range(1, ORDER + 1):
+        start = ORDER - n + 1
+        rated = rated.join(counted(start, n, "seen"), F.substring("run", start, n) == F.col("seen"))
+        if n == 1:
+            before = {k: F.lit(totals[k] or 0) for k in kinds}
+        else:
+            rated = rated.join(counted(start, n - 1, "before"), F.substring("run", start, n - 1) == F.col("before"))
+            before = {k: F.col(f"before_{k}") for k in kinds}
+        rated = rated.select("run", *[((F.col(f"seen_{k}") + _WEIGHT * F.col(k)) / (before[k] + _WEIGHT)).alias(k) for k in kinds])
+    return rated.select("run", (F.log("allow") - F.log("block")).alias("ratio"))
 
 
 def judge(pages: DataFrame, url: str, key: str, rules: dict[str, str]) -> DataFrame:
@@ -92,10 +85,12 @@ def judge(pages: DataFrame, url: str, key: str, rules: dict[str, str]) -> DataFr
     parts = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"))
     decided = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     ruled = parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    ruled = stage(ruled.select("*", decided[F.col("rule")].alias("verdict"),
+    ruled = stage(ruled.select("*", F.monotonically_increasing_id().alias("row"), decided[F.col("rule")].alias("verdict"),
                                _spelled(F.col("host"), F.col("path")).alias("spelled")), "judged-addresses")
-    model = _fit(ruled.where("rule is not null"))
-    scored = stage(ruled.withColumn("ratio", _log_ratio(F.col("spelled"), model)), "address-scores")
+    ratios = stage(_run_ratios(ruled), "address-run-ratios")
+    means = (ruled.select("row", F.explode(_runs(F.col("spelled"))).alias("run")).join(ratios, "run")
+             .groupBy("row").agg(F.avg("ratio").alias("ratio")))
+    scored = stage(ruled.join(means, "row"), "address-scores")
     groups = scored.agg(*[f(F.when(F.col("verdict") == v, F.col("ratio"))).alias(f"{name}_{v}")
                           for v in ("allow", "block") for name, f in (("mean", F.avg), ("spread", F.stddev_pop))])
     # as many standard deviations from the mean of the allowed as from that of the blocked
