@@ -42,9 +42,13 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, location: str)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The first document of each group of similar ones."""
-    kept = jaccard_join.similar_texts(docs, "doc_id", "text").where("id = class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of similar ones.
+
+    Rows are numbered first, so repeated rows count as copies, and neither null nor repeated ids matter.
+    """
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = jaccard_join.similar_texts(numbered, "_row", "text").where("id = class_id").select(F.col("id").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -105,7 +105,7 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back.
 
     This cuts the lineage of a result that several later jobs reuse: a lost executor costs a
@@ -114,7 +114,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").option("compression", compression).parquet(path)
     return spark.read.parquet(path)
 
 
