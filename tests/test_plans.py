@@ -24,6 +24,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _tables_read(df) -> set[str]:
+    """Names of the input tables that the optimised plan reads."""
+    return {part.removesuffix(".parquet") for path in df.inputFiles() for part in path.split("/") if part.endswith(".parquet")}
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_no_pairwise_joins_or_python_in_plans(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
@@ -39,6 +44,22 @@ def test_cutoff_and_projection_reach_the_sessions_scan(spark, data_dir):
     assert scans and all("page_clicks" not in line and "hotel_discount_amount" not in line for line in scans)
 
 
+NO_HOTELS = [session_jobs.booking_lead_time, session_jobs.travel_duration_days, session_jobs.flight_distance_km,
+             session_jobs.weekend_trip_flag, session_jobs.weekday_trip_flag, session_jobs.flight_prices,
+             session_jobs.flight_unit_prices, user_jobs.user_booking_metrics, user_jobs.user_flight_metrics]
+
+
+@pytest.mark.parametrize("job", NO_HOTELS, ids=lambda j: j.__name__)
+def test_flight_features_leave_hotels_unread(spark, data_dir, job):
+    assert "hotels" not in _tables_read(job(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_attributes_leave_products_unread(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.001")
+    assert not {"hotels", "flights"} & _tables_read(user_jobs.user_attributes(spark, location))
+    assert {"hotels", "flights"} <= _tables_read(user_jobs.user_hotel_metrics(spark, location))
+
+
 # Small tables count as large ones: no broadcasts, many partitions, and a low limit for skew.
 TIGHT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
          "spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false",

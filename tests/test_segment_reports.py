@@ -13,13 +13,14 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from voyagelens.config import Settings
 from voyagelens.operators import distributions as D
 from voyagelens.operators import reports as R
 from voyagelens.operators import scoring as S
 from voyagelens.operators import users as U
-from voyagelens.plans import report_jobs, segment_jobs
+from voyagelens.plans import report_jobs, segment_jobs, user_jobs
 from voyagelens.plans import pipeline as P
 from voyagelens.sources.tables import scan_tables
 
@@ -92,6 +93,68 @@ def test_hotel_and_flight_sums_roll_up_the_session_mart(built):
             assert _close(users.at[user, col], value, tol=0.01), (col, user, users.at[user, col], value)
 
 
+def test_booking_metrics_count_the_session_mart(built):
+    s, users = built["sessions"], built["scored"].set_index("user_id")
+    trip, kept = s["trip_id"].notna(), s["trip_id"].notna() & (s["trip_is_canceled"] == 0)
+    offers = s[["flight_discount_clean", "hotel_discount_clean"]].astype("float64")
+
+    def count(rows):
+        return rows.astype(int).groupby(s["user_id"]).sum()
+
+    expected = {
+        "trips_booked_all": s.groupby("user_id")["trip_id"].nunique(),
+        "trips_booked_canceled": count(trip & (s["cancellation_clean"] == 1)),
+        "trips_booked_not_canceled": count(kept),
+        "return_flights_booked_not_canceled": count((s["trip_is_canceled"] == 0) & (s["return_flight_booked_clean"] == 1)),
+        "trips_booked_with_discount_not_canceled": count(kept & (offers == 1).any(axis=1)),
+        "trips_booked_without_discount_not_canceled": count(kept & (offers == 0).all(axis=1)),
+    }
+    live = {"flights_booked_not_canceled": "flight_booked_clean", "hotels_booked_not_canceled": "hotel_booked_clean",
+            "cnt_last_minute_bookings_not_canceled": "is_last_minute_booking", "cnt_weekend_trips_not_canceled": "is_weekend_trip",
+            "cnt_is_during_week_trip": "is_during_week_trip", "sum_travel_duration_days_not_canceled": "travel_duration_days",
+            "days_between_booking_and_departure_not_canceled": "days_between_booking_and_departure"}
+    expected |= {out: _live_sum(s, src) for out, src in live.items()}
+    assert set(expected) == set(U.BOOKING_METRIC_COLUMNS)
+    for col, series in expected.items():
+        for user, value in series.items():
+            assert _close(users.at[user, col], value), (col, user, users.at[user, col], value)
+
+
+def test_attributes_come_from_the_users_table(spark, built):
+    users = {r["user_id"]: r for r in scan_tables(spark, built["location"]).users.collect()}
+    starts = built["sessions"].where(built["sessions"]["trip_is_canceled"] == 0).groupby("user_id")["session_start"].max()
+    today, flag = Settings().as_of, {True: 1, False: 0, None: None}
+    found = user_jobs.user_attributes(spark, built["location"]).collect()
+    assert sorted(r["user_id"] for r in found) == sorted(built["scored"]["user_id"])
+    for row in found:
+        user = users[row["user_id"]]
+        born = user["birthdate"]
+        age = None if born is None else today.year - born.year - ((today.month, today.day) < (born.month, born.day))
+        assert (row["age"], row["is_married"], row["has_children_clean"]) == (age, flag[user["married"]], flag[user["has_children"]])
+        for col in ["gender", "home_country", "home_city", "home_airport", "sign_up_date"]:
+            assert row[col] == user[col]
+        last = starts.get(row["user_id"])
+        assert row["last_booking_date"] == (None if pd.isna(last) else last.to_pydatetime())
+
+
+SHORT_JOBS = {user_jobs.user_attributes: U.ATTRIBUTE_COLUMNS[1:], user_jobs.user_booking_metrics: U.BOOKING_METRIC_COLUMNS,
+              user_jobs.user_hotel_metrics: U.HOTEL_METRIC_COLUMNS, user_jobs.user_flight_metrics: U.FLIGHT_METRIC_COLUMNS,
+              user_jobs.user_total_spend: U.SPEND_COLUMNS}
+
+
+@pytest.mark.parametrize("job", SHORT_JOBS, ids=lambda j: j.__name__)
+def test_jobs_that_skip_the_mart_return_its_columns(spark, built, job):
+    found = job(spark, built["location"])
+    assert found.columns == ["user_id", *SHORT_JOBS[job]]
+    mart = built["scored_df"].select(found.columns)
+    distances = [c for c in found.columns if c.endswith("_km_not_canceled")]  # sums of doubles depend on row order
+
+    def rounded(df):
+        return df.withColumns({c: F.round(c, 6) for c in distances})
+
+    assert rounded(found).exceptAll(rounded(mart)).isEmpty() and rounded(mart).exceptAll(rounded(found)).isEmpty()
+
+
 def test_total_spend_is_hotel_plus_flight(built):
     users = built["scored"]
     for trip, hotel, flight in [
@@ -429,9 +492,9 @@ def test_segment_report_transposes_the_profile(spark, built):
     profile = R.segment_profile(built["scored_df"])
     report = R.segment_report(profile).toPandas()
     rows = profile.toPandas().set_index("final_group")
-    assert list(report["metric"]) == [name for name, _, _ in R.REPORT_ROWS]
+    assert list(report["metric"]) == [name for name, _ in R.REPORT_ROWS]
     assert sorted(report.columns[1:]) == sorted(rows.index)
-    users_row = report[report["metric"] == "Number of Users"].iloc[0]
+    users_row = report[report["metric"] == "users"].iloc[0]
     for segment in rows.index:
         assert users_row[segment] == str(rows.at[segment, "users"])
     sizes = [rows.at[c, "users"] for c in report.columns[1:]]

@@ -178,24 +178,12 @@ def segment_profile(assigned: DataFrame) -> DataFrame:
     ).orderBy(F.desc("users"), "final_group")
 
 
-# Metric rows of the transposed report: (metric, profile column, format).
-REPORT_ROWS = [
-    ("Number of Users", "users", "int"),
-    ("Share of Users", "share", "pct"),
-    ("Average Age", "avg_age", "num"),
-    ("Most Common Gender", "most_common_gender", "text"),
-    ("Ratio Married", "ratio_married", "pct"),
-    ("Ratio Has Children", "ratio_has_children", "pct"),
-    ("Most Common Home Country", "most_common_home_country", "text"),
-    ("Avg Trips Booked", "avg_trips_booked", "num"),
-    ("Total Trip Spend", "total_trip_spend", "num"),
-    ("Avg Trip Spend", "avg_trip_spend", "num"),
-    ("Avg Cancellation Rate", "avg_cancellation_rate", "pct"),
-    ("Ratio During Week Trips", "ratio_during_week_trips", "pct"),
-    ("Ratio Weekend Trips", "ratio_weekend_trips", "pct"),
-    ("Ratio Cheap Bookings", "ratio_cheap_bookings", "pct"),
-    ("Ratio Premium Bookings", "ratio_premium_bookings", "pct"),
-]
+# Metric rows of the transposed report: profile column and format.
+REPORT_ROWS = [("users", "int"), ("share", "pct"), ("avg_age", "num"), ("most_common_gender", "text"), ("ratio_married", "pct"),
+               ("ratio_has_children", "pct"), ("most_common_home_country", "text"), ("avg_trips_booked", "num"),
+               ("total_trip_spend", "num"), ("avg_trip_spend", "num"), ("avg_cancellation_rate", "pct"),
+               ("ratio_during_week_trips", "pct"), ("ratio_weekend_trips", "pct"), ("ratio_cheap_bookings", "pct"),
+               ("ratio_premium_bookings", "pct")]
 
 
 def _fmt(col: str, kind: str):
@@ -226,8 +214,8 @@ def segment_report(profile: DataFrame, labels: DataFrame | None = None) -> DataF
                  .withColumn("final_group", F.coalesce("label", "final_group")))
     order = [r["final_group"] for r in named.orderBy(F.desc("users"), "final_group").select("final_group").collect()]
     cells = named.select("final_group", F.array(*[
-        F.struct(F.lit(i).alias("ord"), F.lit(name).alias("metric"), _fmt(col, kind).alias("value"))
-        for i, (name, col, kind) in enumerate(REPORT_ROWS)]).alias("cells"))
+        F.struct(F.lit(i).alias("ord"), F.lit(col).alias("metric"), _fmt(col, kind).alias("value"))
+        for i, (col, kind) in enumerate(REPORT_ROWS)]).alias("cells"))
     long = cells.select("final_group", F.inline("cells"))
     return (long.groupBy("ord", "metric").pivot("final_group", order).agg(F.first("value"))
             .orderBy("ord").drop("ord"))

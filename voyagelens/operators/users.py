@@ -191,14 +191,19 @@ def spend_columns(settings: Settings) -> dict:
     return out
 
 
-def user_measures(mart: DataFrame, thresholds: dict, settings: Settings) -> DataFrame:
-    """One aggregation of the session mart per user: A4 to A9 plus the last booking time."""
+def last_booking_agg(settings: Settings) -> Column:
+    """Latest start of a session without a cancelled trip; ``corrected`` takes kept booking sessions only."""
     kept_start = F.when(F.col("trip_is_canceled") == 0, F.col("session_start"))
     if settings.corrected:
         kept_start = F.when((F.col("trip_is_canceled") == 0) & F.col("trip_id").isNotNull()
                             & (F.col("cancellation_clean") == 0), F.col("session_start"))
+    return F.max(kept_start).alias("last_booking_date")
+
+
+def user_measures(mart: DataFrame, thresholds: dict, settings: Settings) -> DataFrame:
+    """One aggregation of the session mart per user: all counts, sums and price tiers, and the last booking time."""
     rolled = mart.groupBy("user_id").agg(
-        F.max(kept_start).alias("last_booking_date"),
+        last_booking_agg(settings),
         *session_metric_aggs(), *booking_metric_aggs(), *hotel_metric_aggs(), *flight_metric_aggs(),
         *price_tier_aggs(thresholds))
     return rolled.withColumns(spend_columns(settings))

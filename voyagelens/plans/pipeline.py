@@ -94,22 +94,37 @@ def price_thresholds(features: DataFrame, settings: Settings) -> dict:
     return {k: out[k] for k in SX.THRESHOLD_COLUMNS}
 
 
-def build_session_mart(tables: TravelTables, settings: Settings, *, staged: bool = True) -> SessionMart:
-    """Cohort sessions enriched with profile, products, repairs and the twenty features."""
+def cohort_features(tables: TravelTables, settings: Settings, *, staged: bool = True, with_flights: bool = True,
+                    with_hotels: bool = True) -> SessionMart:
+    """Cohort sessions enriched with profile, products, repairs and the twenty features; no price thresholds.
+
+    Leave out the products that an output does not need: their columns are then NULL and their tables unread.
+    """
     sessions = clean_sessions(tables, staged)
     members = cohort_members(tables, settings, sessions)
     rows = C.sessions_since(sessions, settings) if settings.corrected else sessions
-    med = median_nights(tables, sessions)
+    med = median_nights(tables, sessions) if with_hotels else None
     stats = one_row(members.agg(F.max("last_session_end").alias("last_session_date"),
                                 F.max("browsing_canceled").alias("browsing_canceled")))
     browsing = 0 if settings.corrected else int(stats["browsing_canceled"] or 0)
-    enriched = SX.enrich_sessions(rows, tables.flights, tables.hotels, settings, members=members,
+    enriched = SX.enrich_sessions(rows, *_products(tables, with_flights, with_hotels), settings, members=members,
                                   median_nights=med, browsing_canceled=browsing)
     features = SX.session_features(enriched, settings, stats["last_session_date"])
+    return SessionMart(features, med, browsing, stats["last_session_date"])
+
+
+def _products(tables: TravelTables, with_flights: bool, with_hotels: bool) -> tuple[DataFrame, DataFrame]:
+    """Flights and hotels; a table left out is empty, so that Spark drops its join from the plan."""
+    return (tables.flights if with_flights else tables.flights.limit(0),
+            tables.hotels if with_hotels else tables.hotels.limit(0))
+
+
+def build_session_mart(tables: TravelTables, settings: Settings, *, staged: bool = True) -> SessionMart:
+    """All cohort features with the price thresholds found in them."""
+    mart = cohort_features(tables, settings, staged=staged)
     if staged:
-        features = stage(features, "session-features")
-    mart = SessionMart(features, med, browsing, stats["last_session_date"])
-    mart.thresholds = price_thresholds(features, settings)
+        mart.frame = stage(mart.frame, "session-features")
+    mart.thresholds = price_thresholds(mart.frame, settings)
     return mart
 
 
@@ -143,17 +158,16 @@ def build_scored_users(tables: TravelTables, settings: Settings, *, staged: bool
 
 
 def all_session_features(tables: TravelTables, settings: Settings, *, with_users: bool = False,
-                         with_products: bool = True, repair_nights: bool = True) -> DataFrame:
+                         with_flights: bool = True, with_hotels: bool = True,
+                         repair_nights: bool = True) -> DataFrame:
     """Features for every de-duplicated session of every user (no cohort filter).
 
     Only the joins an output needs are planned: the user profile for distances, the product
-    rows for prices, and the median-nights job only when nights are repaired.
+    rows for what describes them, and the median-nights job only when nights are repaired.
     """
-    repair = repair_nights and with_products
+    repair = repair_nights and with_hotels
     sessions = clean_sessions(tables, staged=repair)
     med = median_nights(tables, sessions) if repair else None
-    flights = tables.flights if with_products else tables.flights.limit(0)
-    hotels = tables.hotels if with_products else tables.hotels.limit(0)
-    enriched = SX.enrich_sessions(sessions, flights, hotels, settings,
+    enriched = SX.enrich_sessions(sessions, *_products(tables, with_flights, with_hotels), settings,
                                   users=tables.users if with_users else None, median_nights=med)
     return SX.session_features(enriched, settings, None)

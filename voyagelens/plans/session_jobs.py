@@ -72,30 +72,30 @@ def _features(spark, location, settings, **kw) -> DataFrame:
 
 
 def booking_lead_time(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    f = _features(spark, location, settings, repair_nights=False)
+    f = _features(spark, location, settings, with_hotels=False)
     return f.select("session_id", "days_between_booking_and_departure", "is_last_minute_booking")
 
 
 def travel_duration_days(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _features(spark, location, settings, repair_nights=False).select("session_id", "travel_duration_days")
+    return _features(spark, location, settings, with_hotels=False).select("session_id", "travel_duration_days")
 
 
 def flight_distance_km(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    f = _features(spark, location, settings, with_users=True, repair_nights=False)
+    f = _features(spark, location, settings, with_users=True, with_hotels=False)
     return f.select("session_id", "flight_distance_km")
 
 
 def weekend_trip_flag(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _features(spark, location, settings, repair_nights=False).select("session_id", "is_weekend_trip")
+    return _features(spark, location, settings, with_hotels=False).select("session_id", "is_weekend_trip")
 
 
 def weekday_trip_flag(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _features(spark, location, settings, repair_nights=False).select("session_id", "is_during_week_trip")
+    return _features(spark, location, settings, with_hotels=False).select("session_id", "is_during_week_trip")
 
 
 def discounted_booking_flag(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Reads sessions only: the per-trip cancellation status comes from the sessions themselves."""
-    f = _features(spark, location, settings, with_products=False)
+    f = _features(spark, location, settings, with_flights=False, with_hotels=False)
     return f.select("session_id", "is_booking_with_discount_offered_not_canceled")
 
 
@@ -107,13 +107,13 @@ def hotel_prices(spark: SparkSession, location: str, settings: Settings = DEFAUL
 
 
 def flight_prices(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _features(spark, location, settings, repair_nights=False).select(
+    return _features(spark, location, settings, with_hotels=False).select(
         "session_id", "total_flight_price_before_discount_before_canceled",
         "total_flight_price_after_discount_before_canceled", "total_flight_price_after_discount_after_canceled")
 
 
 def flight_unit_prices(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    f = _features(spark, location, settings, with_users=True, repair_nights=False)
+    f = _features(spark, location, settings, with_users=True, with_hotels=False)
     return f.select("session_id", "flight_price_per_seat_after_discount_after_canceled",
                     "flight_price_per_seat_per_km_after_discount_after_canceled")
 
@@ -152,7 +152,7 @@ def approx_price_thresholds(spark: SparkSession, location: str, settings: Settin
     One pass with a bounded-memory quantile sketch; each returned value is an input value
     within ``approx_rank_error * n`` ranks of the exact rank.
     """
-    f = _features(spark, location, settings, repair_nights=False)
+    f = _features(spark, location, settings, with_flights=False, repair_nights=False)
     kept = f.where(F.col("cancellation_clean") == 0)
     probs = [settings.cheap_quantile, settings.premium_quantile]
     agg = approx_rank_percentiles(kept, "hotel_price_per_room_after_discount_after_canceled", probs,

@@ -75,19 +75,31 @@ def _mart_columns(spark, location, settings, columns) -> DataFrame:
 
 
 def user_attributes(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _mart_columns(spark, location, settings, U.ATTRIBUTE_COLUMNS[1:])
+    """Profile, tenure and last booking of each cohort user; reads users and sessions only."""
+    t = scan_tables(spark, location)
+    sessions = P.cohort_features(t, settings, with_flights=False, with_hotels=False)
+    last = sessions.frame.groupBy("user_id").agg(U.last_booking_agg(settings))
+    profile = U.user_attributes(t.users, settings, sessions.last_session_date)
+    return last.join(profile, "user_id", "left").select(*U.ATTRIBUTE_COLUMNS)
+
+
+def _rolled_up(spark, location, settings, aggs, **products) -> DataFrame:
+    """One row per cohort user with ``aggs`` over their sessions, which needs no price thresholds."""
+    features = P.cohort_features(scan_tables(spark, location), settings, **products).frame
+    return features.groupBy("user_id").agg(*aggs)
 
 
 def user_booking_metrics(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _mart_columns(spark, location, settings, U.BOOKING_METRIC_COLUMNS)
+    return _rolled_up(spark, location, settings, U.booking_metric_aggs(), with_hotels=False)
 
 
 def user_hotel_metrics(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _mart_columns(spark, location, settings, U.HOTEL_METRIC_COLUMNS)
+    """Reads flights too, as the return flight repairs invalid nights."""
+    return _rolled_up(spark, location, settings, U.hotel_metric_aggs())
 
 
 def user_flight_metrics(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _mart_columns(spark, location, settings, U.FLIGHT_METRIC_COLUMNS)
+    return _rolled_up(spark, location, settings, U.flight_metric_aggs(), with_hotels=False)
 
 
 def user_price_tiers(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -95,7 +107,8 @@ def user_price_tiers(spark: SparkSession, location: str, settings: Settings = DE
 
 
 def user_total_spend(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _mart_columns(spark, location, settings, U.SPEND_COLUMNS)
+    sums = _rolled_up(spark, location, settings, U.hotel_metric_aggs() + U.flight_metric_aggs())
+    return sums.withColumns(U.spend_columns(settings)).select("user_id", *U.SPEND_COLUMNS)
 
 
 def user_ratios(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
