@@ -60,21 +60,34 @@ def test_equal_texts_have_equal_fingerprints_and_edits_stay_near(spark):
     assert differ(1, 3) < 10 < differ(1, 4)
 
 
-@pytest.mark.parametrize("radius", [0, 3])
-def test_near_fingerprints_equal_brute_force(spark, radius):
+@pytest.mark.parametrize("tile_rows", [5, 128])
+def test_near_fingerprints_equal_brute_force(spark, tile_rows):
     draw = random.Random(2)
-    values = [draw.getrandbits(64) for _ in range(60)]
+    values = [draw.getrandbits(64) for _ in range(40)]
     values += [v ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 5))) for v in values]
-    signed = sorted({v - (1 << 64) if v >> 63 else v for v in values})
-    want = {(a, b) for i, a in enumerate(signed) for b in signed[i + 1:] if ((a ^ b) & (2 ** 64 - 1)).bit_count() <= radius}
-    frame = spark.createDataFrame([(v,) for v in [*signed, signed[0], None]], "fingerprint long")
-    assert {(r["a"], r["b"]) for r in fingerprints.near_pairs(frame, radius=radius).collect()} == want
+    # one large group of near copies
+    values += [values[0] ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 2))) for _ in range(60)]
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    near = {a: {b for b in signed if 0 < ((a ^ b) & (2 ** 64 - 1)).bit_count() <= 3} for a in signed}
+
+    def lowest(start):
+        seen, todo = {start}, [start]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        return min(seen)
+
+    frame = spark.createDataFrame([(v,) for v in [*signed, None]], "fingerprint long")
+    found = {r["fingerprint"]: (r["near"], r["class_id"]) for r in fingerprints.near_classes(frame, tile_rows=tile_rows).collect()}
+    assert found == {v: (sum(b in near[v] for b in signed), lowest(v)) for v in signed}
 
 
 def test_next_keys_run_down_and_around(spark):
-    keys = [5, 9, 100, 101, 7_000]
-    found = fingerprints.next_keys(spark.createDataFrame([(k,) for k in keys], "k long"), "k", per_bucket=2).collect()
-    assert {r["key"]: r["next_key"] for r in found} == {7_000: 101, 101: 100, 100: 9, 9: 5, 5: 7_000}
+    keys = [*range(0, 900, 3), 10 ** 12]
+    found = fingerprints.next_keys(spark.createDataFrame([(k,) for k in [*keys, None]], "k long"), "k").collect()
+    assert {r["key"]: r["next_key"] for r in found} == dict(zip(keys, [keys[-1], *keys]))
+    assert fingerprints.next_keys(spark.createDataFrame([], "k long"), "k").isEmpty()
 
 
 def test_mix_meets_targets_and_keeps_columns(spark):

@@ -70,7 +70,9 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprints of each document and of a version whose last third comes from the next document.
 
-    Shows how far an edit moves a fingerprint, compared with the distance to an unrelated text.
+    Shows how far an edit moves a fingerprint, compared with the distance to an unrelated text.  ``near_others``
+    counts the documents whose fingerprint differs in one to three bits; ``class_fingerprint`` is shared by all
+    documents that a chain of such fingerprints joins.
     """
     texts = table(spark, location, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.char_length("text").cast("long")
@@ -90,14 +92,17 @@ def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
         .alias("version")).select("doc_id", "next_key", "n_chars", "version.*")
     prints = stage(fingerprints.fingerprints(versions, "text", ["doc_id", "next_key", "n_chars", "sha256"]), "fingerprints")
     own = prints.where("sha256 is null").select("doc_id", "fingerprint")
+    classes = stage(fingerprints.near_classes(own), "classes-of-fingerprints")
+    own = own.join(classes, "fingerprint")
     edited = prints.where("sha256 is not null").select("doc_id", "next_key", "n_chars", F.col("sha256").alias("edited_sha256"),
                                                        F.col("fingerprint").alias("edited"))
-    after = own.select(F.col("doc_id").alias("next_key"), F.col("fingerprint").alias("following"))
+    after = prints.where("sha256 is null").select(F.col("doc_id").alias("next_key"), F.col("fingerprint").alias("following"))
     return (own.join(edited, "doc_id").join(after, "next_key")
             .select("doc_id", "n_chars", "edited_sha256", fingerprints.as_hex(F.col("fingerprint")).alias("fingerprint"),
                     fingerprints.as_hex(F.col("edited")).alias("edited_fingerprint"),
                     fingerprints.likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
-                    fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next")))
+                    fingerprints.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
+                    F.col("near").alias("near_others"), fingerprints.as_hex(F.col("class_id")).alias("class_fingerprint")))
 
 
 ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
