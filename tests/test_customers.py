@@ -103,3 +103,15 @@ def test_dashboard_agrees_with_monthly_kpis_and_adds_up(spark, location):
             assert all(table[key][column] == value for key, value in sums.items())
     users = spark.read.parquet(f"{location}/sessions.parquet").select("user_id").distinct().count()
     assert table[None, None, None]["active_users"] == users
+
+
+def _stored_tables(spark, name):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    return {f for f in os.listdir(folder) if f.startswith(f"{name}-")}
+
+
+def test_changes_of_perks_clean_the_sessions_once(spark, location):
+    before = _stored_tables(spark, "sessions-clean")
+    # a start of its own, so that no stored assignment is reused
+    customer_jobs.perk_change_list(spark, location, since=dt.datetime(2023, 6, 17, 1, 2, 3)).collect()
+    assert len(_stored_tables(spark, "sessions-clean") - before) == 1

@@ -5,10 +5,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from voyagelens.config import Settings
 from voyagelens.operators import cohort as C
 from voyagelens.operators import sessions as SX
+from voyagelens.operators import users as U
 from voyagelens.schemas import FLIGHTS, HOTELS, SESSIONS, USERS
 
 T = dt.datetime
@@ -183,3 +185,21 @@ def test_corrected_definitions_keep_the_cohort_and_fill_spend(spark, data_dir):
     # with the fix, one missing side no longer blanks the spend
     assert fixed.where(f"{spend} IS NULL AND ({hotel} IS NOT NULL OR {flight} IS NOT NULL)").count() == 0
     assert fixed.where("final_group IS NULL").count() <= original.where("final_group IS NULL").count()
+
+def test_user_mart_sessions_roll_up_like_all_features(spark):
+    """Made-up sessions: trips with several sessions, and one trip that two users share."""
+    rows = [(f"s{i}", 1 + i % 2, trip, canceled) for i, (trip, canceled) in enumerate(
+        [("a", False), ("b", False), ("a", True), ("b", False), ("c", False), ("c", False), (None, False), (None, None)])]
+    sessions = spark.createDataFrame(rows, "session_id string, user_id long, trip_id string, cancellation boolean").select(
+        *[F.col(f.name) if f.name in ("session_id", "user_id", "trip_id", "cancellation") else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in SESSIONS])
+    flights, hotels = (spark.createDataFrame([], s) for s in (FLIGHTS, HOTELS))
+
+    def measures(marked):
+        enriched = SX.enrich_sessions(sessions, flights, hotels, Settings(), mark_trips=marked)
+        features = SX.session_features(enriched, Settings())
+        return U.user_measures(U.measured_sessions(features) if marked else features, {}, Settings())
+
+    found = sorted(measures(True).collect())
+    assert found == sorted(measures(False).collect())
+    assert [r["trips_booked_all"] for r in found] == [2, 2]

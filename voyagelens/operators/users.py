@@ -15,6 +15,7 @@ from voyagelens.config import Settings
 from voyagelens.functions.dates import completed_years, elapsed_days_rounded, symbolic_interval_days
 from voyagelens.functions.flags import flag01
 from voyagelens.functions.numbers import MONEY, rounded_integer_ratio, rounded_ratio
+from voyagelens.operators.sessions import TRIP_MARK
 
 ATTRIBUTE_COLUMNS = ["user_id", "age", "gender", "is_married", "has_children_clean", "home_country", "home_city",
                      "home_airport", "sign_up_date", "signed_up_days", "last_booking_date"]
@@ -57,6 +58,33 @@ ROLLUP_COLUMNS = (ATTRIBUTE_COLUMNS + SESSION_METRIC_COLUMNS + BOOKING_METRIC_CO
 USER_MART_COLUMNS = ROLLUP_COLUMNS + AGE_BAND_COLUMNS + RATIO_COLUMNS
 
 
+# What the rollup reads of a session, besides its id.
+MEASURED_COLUMNS = [
+    "user_id", "trip_id", "trip_is_canceled", "session_start", "page_clicks", "flight_discount_clean",
+    "hotel_discount_clean", "flight_booked_clean", "hotel_booked_clean", "cancellation_clean", "seats",
+    "return_flight_booked_clean", "checked_bags", "nights_clean", "rooms", "days_between_booking_and_departure",
+    "is_last_minute_booking", "session_duration_sec", "session_category", "travel_duration_days", "flight_distance_km",
+    "total_hotel_price_before_discount_before_canceled", "total_hotel_price_after_discount_before_canceled",
+    "total_hotel_price_after_discount_after_canceled", "hotel_price_per_room_after_discount_after_canceled",
+    "total_flight_price_before_discount_before_canceled", "total_flight_price_after_discount_before_canceled",
+    "total_flight_price_after_discount_after_canceled", "flight_price_per_seat_per_km_after_discount_after_canceled",
+    "is_weekend_trip", "is_during_week_trip"]
+
+
+def measured_sessions(features: DataFrame) -> DataFrame:
+    """The part of session features with marked trips that :func:`user_measures` reads, with a user's sessions together.
+
+    Sessions and trips are only counted, so short marks replace their long ids.  With neighbouring sessions each
+    task of the rollup passes on about one row per user instead of one per session; a hot user's
+    sessions are split over several tasks.
+    """
+    def mark(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.lit("-")).alias(name)
+
+    others = [c for c in MEASURED_COLUMNS if c != "trip_id"]
+    return features.select(mark("session_id"), mark("trip_id"), *others, TRIP_MARK).hint("rebalance", "user_id")
+
+
 def live(col: str) -> Column:
     """Sum of ``col`` over rows of trips never cancelled, other rows adding 0.
 
@@ -92,20 +120,21 @@ def session_metric_aggs() -> list[Column]:
     ]
 
 
-def trip_count_aggs() -> list[Column]:
+def trip_count_aggs(marked: bool = False) -> list[Column]:
+    """``marked`` sessions carry ``TRIP_MARK``, whose sum needs no shuffle of trip ids."""
     trip = F.col("trip_id").isNotNull()
     return [
-        F.count_distinct("trip_id").alias("trips_booked_all"),
+        (F.sum(TRIP_MARK) if marked else F.count_distinct("trip_id")).alias("trips_booked_all"),
         _count_when(trip & (F.col("cancellation_clean") == 1)).alias("trips_booked_canceled"),
         _count_when(trip & (F.col("trip_is_canceled") == 0)).alias("trips_booked_not_canceled"),
     ]
 
 
-def booking_metric_aggs() -> list[Column]:
+def booking_metric_aggs(marked: bool = False) -> list[Column]:
     kept_trip = F.col("trip_id").isNotNull() & (F.col("trip_is_canceled") == 0)
     any_discount = (F.col("flight_discount_clean") == 1) | (F.col("hotel_discount_clean") == 1)
     no_discount = (F.col("flight_discount_clean") == 0) & (F.col("hotel_discount_clean") == 0)
-    return trip_count_aggs() + [
+    return trip_count_aggs(marked) + [
         live("flight_booked_clean").cast("long").alias("flights_booked_not_canceled"),
         F.sum(F.when(F.col("trip_is_canceled") == 0, F.coalesce("return_flight_booked_clean", F.lit(0)))
               .otherwise(F.lit(0))).cast("long").alias("return_flights_booked_not_canceled"),
@@ -204,7 +233,7 @@ def user_measures(mart: DataFrame, thresholds: dict, settings: Settings) -> Data
     """One aggregation of the session mart per user: all counts, sums and price tiers, and the last booking time."""
     rolled = mart.groupBy("user_id").agg(
         last_booking_agg(settings),
-        *session_metric_aggs(), *booking_metric_aggs(), *hotel_metric_aggs(), *flight_metric_aggs(),
+        *session_metric_aggs(), *booking_metric_aggs(TRIP_MARK in mart.columns), *hotel_metric_aggs(), *flight_metric_aggs(),
         *price_tier_aggs(thresholds))
     return rolled.withColumns(spend_columns(settings))
 

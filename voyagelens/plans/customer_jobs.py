@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,10 @@ def perk_change_list(spark: SparkSession, location: str, settings: Settings = DE
     Both assignments are stored complete or not at all, under names made of their settings and input.  A run
     that was stopped goes on from what is stored, and the next run finds this one's assignment.
     """
+    tables = cache(lambda: P.with_clean_sessions(scan_tables(spark, location)))
+
     def assigned(name: str, before: dt.datetime | None) -> DataFrame:
-        return stored(spark, location, f"segments-{name}", settings, lambda: _segments(scan_tables(spark, location), settings, before))
+        return stored(spark, location, f"segments-{name}", settings, lambda: _segments(tables(), settings, before))
 
     previous = assigned(f"until-{since:%Y%m%dT%H%M%S%f}", since).withColumnRenamed("final_group", "previous_group")
     changed = assigned("all", None).join(previous, "user_id", "left").where(~F.col("final_group").eqNullSafe(F.col("previous_group")))
