@@ -93,6 +93,14 @@ def test_csv_keeps_every_value(spark):
     assert sorted(read_csv(spark, path, df.schema).collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_csv_times_have_only_the_digits_they_need(spark):
+    df = spark.sql("SELECT id, CAST(at AS timestamp_ntz) AS at FROM VALUES (1, '2023-01-05 10:11:12'), (2, '2023-01-05 10:11:12.5') AS v(id, at)")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "times")
+    write_csv(df, path, single_file=True)
+    assert sorted(r["value"] for r in spark.read.text(path).collect()) == ["1,2023-01-05 10:11:12", "2,2023-01-05 10:11:12.5", "id,at"]
+    assert sorted(read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 def test_declared_schema_is_enforced(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="schema-")
     users = read_table(spark, os.path.join(data_dir, "sf0.001"), "users")

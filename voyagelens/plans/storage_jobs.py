@@ -56,18 +56,22 @@ EXCHANGE_SCHEMA = """session_id string, user_id bigint, trip_id string, session_
 
 
 def raw_session_mart(tables: TravelTables) -> DataFrame:
-    """Every distinct session with the stored values of its user, flight and hotel."""
+    """Every distinct session with the stored values of its user, flight and hotel.
+
+    Sessions with a trip are dealt by it once, for their copies and for both products.  The others need only
+    their copies removed.  Users come last, where a hot user's sessions can be split.
+    """
     columns = T.StructType.fromDDL(EXCHANGE_SCHEMA).fieldNames()
-    sessions = C.deduplicate_sessions(tables.sessions, [c for c in columns if c in tables.sessions.columns])
-    # a session without a trip gets a key that no product has, so that these rows spread over all tasks
-    key = F.coalesce("trip_id", F.concat(F.lit("no trip "), "session_id"))
 
-    def product(table: DataFrame) -> DataFrame:
-        return table.select(F.col("trip_id").alias("_trip"), *[c for c in columns if c in table.columns and c != "trip_id"])
+    def wanted(table: DataFrame) -> DataFrame:
+        return table.select(*[c for c in columns if c in table.columns])
 
-    return (sessions.join(tables.users.select("user_id", *[c for c in columns if c in tables.users.columns and c != "user_id"]), "user_id", "left")
-            .withColumn("_trip", key).join(product(tables.flights), "_trip", "left").join(product(tables.hotels), "_trip", "left")
-            .select(*columns))
+    sessions, trip = wanted(tables.sessions), F.col("trip_id")
+    booked = (C.deduplicate_sessions(sessions.where(trip.isNotNull()).repartition("trip_id"))
+              .join(wanted(tables.flights), "trip_id", "left").join(wanted(tables.hotels), "trip_id", "left"))
+    browsed = C.deduplicate_sessions(sessions.where(trip.isNull()))
+    return (booked.unionByName(browsed, allowMissingColumns=True)
+            .join(wanted(tables.users), "user_id", "left").select(*columns))
 
 
 def mart_csv_exchange(spark: SparkSession, location: str) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Only these settings together keep every value: NULL is an empty field and an empty text a quoted one;
-# edge spaces and carriage returns stay; times have microseconds and no zone.
+# edge spaces and carriage returns stay.
 _CSV = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False, "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+        "ignoreTrailingWhiteSpace": False, "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # What the reader takes for NULL in memory; it never stands in a file.
 _NULL = "\u0000NULL\u0000"
 
@@ -20,10 +19,12 @@ _NULL = "\u0000NULL\u0000"
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """UTF-8 CSV with a header row in the new folder ``path``, from which :func:`read_csv` restores every value.
 
-    Quotes are doubled, and text with commas, quotes or line breaks is quoted.  ``single_file``
-    coalesces to one part file (only for small exports).
+    Quotes are doubled, and text with commas, quotes or line breaks is quoted.  Times without a zone have as many
+    digits after the second as they need, up to six.  ``single_file`` coalesces to one part file (only for small
+    exports).
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.withColumns({name: df[name].cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"})
+    out = out.coalesce(1) if single_file else out
     out.write.options(**_CSV, nullValue="", emptyValue='""').csv(path)
 
 
