@@ -115,3 +115,9 @@ def test_changes_of_perks_clean_the_sessions_once(spark, location):
     # a start of its own, so that no stored assignment is reused
     customer_jobs.perk_change_list(spark, location, since=dt.datetime(2023, 6, 17, 1, 2, 3)).collect()
     assert len(_stored_tables(spark, "sessions-clean") - before) == 1
+
+
+def test_dashboard_cleans_the_sessions_once(spark, location):
+    before = _stored_tables(spark, "sessions-clean")
+    customer_jobs.performance_dashboard(spark, location).collect()
+    assert len(_stored_tables(spark, "sessions-clean") - before) == 1

@@ -97,7 +97,7 @@ def perk_change_list(spark: SparkSession, location: str, settings: Settings = DE
 
 def performance_dashboard(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Activity, bookings, cancellations and revenue by month, segment and country, with all subtotals."""
-    tables = scan_tables(spark, location)
+    tables = P.with_clean_sessions(scan_tables(spark, location))
     months = R.user_months(P.all_session_features(tables, settings))
     places = normalize_user_places(spark, location).select("user_id", "home_country")
     known = (months.join(places, "user_id", "left").join(_segments(tables, settings), "user_id", "left")
