@@ -105,8 +105,9 @@ def user_mart_for(tables: TravelTables, settings: Settings, stats: MartStatistic
     members = P.cohort_members(tables, settings, sessions)
     rows = C.sessions_since(sessions, settings) if settings.corrected else sessions
     enriched = SX.enrich_sessions(rows, tables.flights, tables.hotels, settings, members=members,
-                                  median_nights=stats.median_nights, browsing_canceled=stats.browsing_canceled)
-    features = SX.session_features(enriched, settings, stats.last_session_date)
+                                  median_nights=stats.median_nights, browsing_canceled=stats.browsing_canceled,
+                                  mark_trips=True)
+    features = U.measured_sessions(SX.session_features(enriched, settings, stats.last_session_date))
     return U.user_mart(features, tables.users, settings, stats.thresholds, stats.last_session_date)
 
 
@@ -115,7 +116,7 @@ def create_user_mart(spark: SparkSession, tables: TravelTables, folder: str, set
     table = os.path.join(folder, "mart")
     if has_batch(spark, table, 0):
         return
-    mart = P.build_session_mart(tables, settings)
+    mart = P.build_session_mart(tables, settings, for_users=True)
     row = (mart.median_nights, mart.last_session_date, dict(mart.thresholds), mart.browsing_canceled)
     # a run that stopped here before has stored the statistics of the same tables; the mart goes with these
     snapshot(spark, lambda: spark.createDataFrame([row], _STATISTICS), os.path.join(folder, "statistics"), refresh=True)
