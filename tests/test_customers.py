@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from voyagelens import runtime
 from voyagelens.operators import experiments as X
-from voyagelens.plans import customer_jobs, report_jobs, segment_jobs
+from voyagelens.plans import customer_jobs, report_jobs, segment_jobs, storage_jobs
 
 
 @pytest.fixture(scope="module")
@@ -105,19 +106,19 @@ def test_dashboard_agrees_with_monthly_kpis_and_adds_up(spark, location):
     assert table[None, None, None]["active_users"] == users
 
 
-def _stored_tables(spark, name):
-    folder = spark.conf.get("spark.checkpoint.dir")
-    return {f for f in os.listdir(folder) if f.startswith(f"{name}-")}
+@pytest.fixture
+def work_folder(monkeypatch, tmp_path):
+    """An empty work folder, so that nothing stored before is reused or counted."""
+    for module in (runtime, storage_jobs):
+        monkeypatch.setattr(module, "work_dir", lambda spark: str(tmp_path))
+    return tmp_path
 
 
-def test_changes_of_perks_clean_the_sessions_once(spark, location):
-    before = _stored_tables(spark, "sessions-clean")
-    # a start of its own, so that no stored assignment is reused
-    customer_jobs.perk_change_list(spark, location, since=dt.datetime(2023, 6, 17, 1, 2, 3)).collect()
-    assert len(_stored_tables(spark, "sessions-clean") - before) == 1
+def test_changes_of_perks_clean_the_sessions_once(spark, location, work_folder):
+    customer_jobs.perk_change_list(spark, location).collect()
+    assert len(list(work_folder.glob("sessions-clean-*"))) == 1
 
 
-def test_dashboard_cleans_the_sessions_once(spark, location):
-    before = _stored_tables(spark, "sessions-clean")
+def test_dashboard_cleans_the_sessions_once(spark, location, work_folder):
     customer_jobs.performance_dashboard(spark, location).collect()
-    assert len(_stored_tables(spark, "sessions-clean") - before) == 1
+    assert len(list(work_folder.glob("sessions-clean-*"))) == 1
