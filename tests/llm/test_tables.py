@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,16 @@ def test_places_are_a_permutation(total):
     assert sorted(token_shards.places(np.arange(total), total, seed=3)) == list(range(total))
 
 
+def test_records_of_unequally_frequent_ids_are_packed():
+    # made-up ids, a few of them frequent, without repeated passages
+    ids = np.minimum(np.random.default_rng(2).zipf(1.2, size=(50, 1024)), 50_000).astype("<u2")
+    records = pd.Series([row.tobytes() for row in ids])
+    packed = token_shards.pack(records)
+    assert packed.map(len).sum() < 0.75 * records.map(len).sum()
+    assert token_shards.unpack(packed, 2048).tolist() == records.tolist()
+    assert token_shards.pack(records[:0]).empty
+
+
 def test_shards_hold_the_token_ids_of_all_texts(spark, tmp_path, rank_file):
     texts = [None, "", "short", "ä漢🙂 " * 200, *[f"text {i}" for i in range(300)]]
     spark.createDataFrame([(t, "x") for t in texts], "text string, shard string").repartition(3).write.parquet(f"{tmp_path}/texts")

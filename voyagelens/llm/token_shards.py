@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ def encoder(rank_file: str):
     return tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(rank_file), special_tokens={})
 
 
+def pack(records: pd.Series) -> pd.Series:
+    """Each record on its own in fewer bytes: ids are not equally frequent, so they need fewer bits than they take."""
+    codec = pa.Codec("zstd", compression_level=3)
+    return pd.Series([codec.compress(r, asbytes=True) for r in records], dtype=object)
+
+
+def unpack(packed: pd.Series, size: int) -> pd.Series:
+    """The records of ``size`` bytes that :func:`pack` got."""
+    codec = pa.Codec("zstd")
+    return pd.Series([codec.decompress(p, size, asbytes=True) for p in packed], dtype=object)
+
+
 def places(index: np.ndarray, total: int, seed: int) -> np.ndarray:
     """A permutation of 0 to ``total - 1``, applied to each index.
 
@@ -105,14 +118,21 @@ def write_shards(texts: DataFrame, text: str, rank_file: str, length: int = 1024
         starts[partition] = total
         total += count
 
-    @F.pandas_udf("long")
-    def place(partition: pd.Series, number: pd.Series) -> pd.Series:
-        return pd.Series(places((partition.map(starts) + number).to_numpy(dtype=np.int64), total, seed))
+    @F.pandas_udf("place long, packed binary")
+    def placed(partition: pd.Series, number: pd.Series, ids: pd.Series) -> pd.DataFrame:
+        index = (partition.map(starts) + number).to_numpy(dtype=np.int64)
+        return pd.DataFrame({"place": places(index, total, seed), "packed": pack(ids)})
+
+    @F.pandas_udf("binary")
+    def unpacked(packed: pd.Series) -> pd.Series:
+        return unpack(packed, length * kind.itemsize)
 
     folder = fresh_path(texts.sparkSession, "token-shards")
-    (sequences.select(place("partition", "number").alias("place"), "ids")
+    # packed on the way to their shards, as the shuffle's files lie on disk beside the sequences and the shards
+    (sequences.select(placed("partition", "number", "ids").alias("placed")).select("placed.*")
      .withColumn("shard", F.floor(F.col("place") / shard_records))
-     .repartition("shard").sortWithinPartitions("shard", "place")
+     .repartition("shard").select("shard", "place", unpacked("packed").alias("ids"))
+     .sortWithinPartitions("shard", "place")
      .select("shard", F.col("ids").cast("string").alias("ids"))
      .write.partitionBy("shard").option("lineSep", "\n").text(folder))
     return folder, total
