@@ -191,6 +191,15 @@ def test_fits_on_empty_tables(spark):
     assert tuple(row) == ("und", 0.0)
 
 
+def test_languages_of_short_texts_have_no_limit_and_texts_are_scored_once(spark, capsys):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat sat on the mat again", "en"), ("hej", "sv")] * 30)]
+    frame = spark.createDataFrame(rows, "id long, text string, lang string")
+    models = language_id.fit(frame, "text", "lang", "id")
+    assert np.isfinite(models.limits).tolist() == [True, False]
+    language_id.own_entropies(frame.select("text", F.col("lang").alias("language")), models).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_numbers_are_no_letters(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat sat on the mat", "en"), ("die katze sitzt auf der matte", "de")] * 30)]
     models = language_id.fit(spark.createDataFrame(rows, "id long, text string, lang string"), "text", "lang", "id")

@@ -199,6 +199,28 @@ def predict(text: Column, models: LanguageModels) -> Column:
     return predicted(text)
 
 
+def own_entropies(sample: DataFrame, models: LanguageModels) -> DataFrame:
+    """Mean and deviation of the cross-entropy of each language's own texts of 20 letters or more.
+
+    Languages without such a text are left out.  Nothing filters single texts by their entropy: Spark would
+    score them once for the filter and once more for the result, with a second Python worker for each task.
+    """
+    @F.pandas_udf("double")
+    def own_entropy(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        scorer = Scorer(models)
+        at = {name: i for i, name in enumerate(models.languages)}
+        for texts, languages in batches:
+            sums = scorer.score(texts.tolist())
+            own = sums[np.arange(len(sums)), [at.get(x, -1) for x in languages]]
+            yield pd.Series(np.where(sums[:, -1] >= 20, own / np.maximum(sums[:, -1], 1), np.nan))
+        del scorer
+        memory.give_back()
+
+    entropy = F.nanvl(own_entropy("text", "language"), F.lit(None).cast("double"))
+    return (sample.select("language", entropy.alias("entropy")).groupBy("language")
+            .agg(F.avg("entropy").alias("mean"), F.stddev_pop("entropy").alias("deviation")).where("mean is not null"))
+
+
 def fit(rows: DataFrame, text: str, language: str, key: str, texts_per_language: int = 3000,
         order: int = 5) -> LanguageModels:
     """Models of every non-null value of ``language``.
@@ -226,15 +248,6 @@ def fit(rows: DataFrame, text: str, language: str, key: str, texts_per_language:
         counts[name] = dict(zip(part["gram"], part["n"].tolist()))
     models = LanguageModels({name: c for name, c in counts.items() if c}, order)
 
-    @F.pandas_udf("double")
-    def own_entropy(texts: pd.Series, languages: pd.Series) -> pd.Series:
-        sums = Scorer(models).score(texts.tolist())
-        at = {name: i for i, name in enumerate(models.languages)}
-        own = sums[np.arange(len(sums)), [at.get(x, -1) for x in languages]]
-        return pd.Series(np.where(sums[:, -1] >= 20, own / np.maximum(sums[:, -1], 1), np.nan))
-
-    spread = (sample.select("language", own_entropy("text", "language").alias("entropy")).where("not isnan(entropy)")
-              .groupBy("language").agg(F.avg("entropy"), F.stddev_pop("entropy")).collect())
-    for name, mean, deviation in spread:
+    for name, mean, deviation in own_entropies(sample, models).collect():
         models.limits[models.languages.index(name)] = mean + 6 * deviation
     return models
