@@ -97,5 +97,33 @@ def test_fragments_join_in_any_order(files):
         assert joined.closed.pairs.tolist() == whole.pairs.tolist() and joined.closed.links.tolist() == whole.links.tolist()
 
 
+def test_frequent_words_are_encoded_once(files):
+    both, seen = alignment.Tokenizers(*files, most_words=40), Counter()
+    model = both._a
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.update(" ".join(texts).split())
+            return model.encode_batch_fast(texts, **options)
+
+    both._a = Recorder()
+    for i in range(30):
+        text = "often used " + " ".join(f"rare{i}x{k}" for k in range(10))
+        found, same = both.encode([text])
+        assert same[0] and found.a.tolist() == model.encode(" " + text, add_special_tokens=False).ids
+    assert seen["often"] == seen["used"] == 1
+
+
+def test_words_beside_a_changed_word_stay_right(files):
+    # a composed ligature and a word mark, which a tokenizer may change, among plain words and wide spaces
+    texts = ["one two", "three \ufb01ve \u2581 six", "two\u3000 three", "four \x85 one", None, "", "six one two "]
+    both = alignment.Tokenizers(*files)
+    found, same = both.encode(texts)
+    whole = [plain_alignment(files, t) for t in texts]
+    assert np.diff(np.searchsorted(found.a_ends, found.edges, side="right"), prepend=0).tolist() == [n for n, *_ in whole]
+    assert np.diff(np.searchsorted(found.b_ends, found.edges, side="right"), prepend=0).tolist() == [n for _, n, *_ in whole]
+    assert same.tolist() == [not t or n > 0 for t, (n, *_) in zip(texts, whole)]
+
+
 def test_empty_table(spark, files):
     assert alignment.align(spark.createDataFrame([], "id int, text string"), "id", "text", *files).count() == 0

@@ -15,11 +15,12 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ _EMPTY = np.empty(0, dtype=np.int64)
 _OPEN = np.empty((0, 3), dtype=np.int64)
 # Both tokenizers begin a new token at a single space between other characters.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# Arrow's expressions know only ASCII white space by name.
+_WHITE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_OTHER_SPACE = f"^$|^ | $|{_WHITE} | {_WHITE}"
 
 
 @dataclass
@@ -46,22 +50,43 @@ class Tokens:
     edges: np.ndarray
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, cut where both tokenizers begin anew, and how many each text has."""
+    words = pc.split_pattern(texts, " ")
+    other = pc.indices_nonzero(pc.match_substring_regex(texts, _OTHER_SPACE)).to_numpy()
+    if len(other):
+        order = np.arange(len(texts))
+        order[other] = len(texts) + np.arange(len(other))
+        cut = pa.array([_CUT.split(t) if t else [] for t in texts.take(pa.array(other)).to_pylist()], words.type)
+        words = pa.concat_arrays([words, cut]).take(pa.array(order))
+    return words.flatten(), pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64)
+
+
 class Words:
     """Token ids of numbered words, end to end."""
 
     def __init__(self, spellings: Spellings):
         self.spellings, self.ids, self.sizes = spellings, _EMPTY, _EMPTY
 
-    def learn(self, ids: list[list[int]], words: list[str]) -> np.ndarray:
-        """Add words with their ids; tells which ones the ids spell out unchanged."""
+    def unchanged(self, ids: list[list[int]], texts: list[str]) -> np.ndarray:
+        """Which texts their ids spell out, after a space."""
         flat, sizes = np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+        spelled, ends = self.spellings.join(flat), np.r_[0, np.cumsum(self.spellings.lengths[flat])][np.cumsum(sizes)]
+        return np.array([spelled[end - size:end] == b" " + text.encode() for text, end, size in
+                         zip(texts, ends.tolist(), np.diff(ends, prepend=0).tolist())], dtype=bool)
+
+    def add(self, ids: list[list[int]], word_bytes: np.ndarray | None = None) -> None:
+        """Add the words that have these ids, or those of ``word_bytes`` bytes each that the ids spell in a row."""
+        flat = np.fromiter(chain.from_iterable(ids), np.int64)
+        if word_bytes is None:
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        else:
+            sizes = np.diff(np.searchsorted(np.cumsum(self.spellings.lengths[flat]), np.cumsum(word_bytes), side="right"), prepend=0)
         self.ids, self.sizes = np.r_[self.ids, flat], np.r_[self.sizes, sizes]
-        spelled = self.spellings.join(flat)
-        if spelled == (" " + " ".join(words)).encode():
-            return np.ones(len(words), dtype=bool)
-        ends = np.r_[0, np.cumsum(self.spellings.lengths[flat])][np.cumsum(sizes)]
-        return np.array([spelled[end - size:end] == b" " + word.encode() for word, end, size in
-                         zip(words, ends.tolist(), np.diff(ends, prepend=0).tolist())], dtype=bool)
+
+    def keep(self, numbers: np.ndarray) -> None:
+        """Forget all other words; these are numbered anew."""
+        self.ids, self.sizes = self.tokens(numbers)[0], self.sizes[numbers]
 
     def tokens(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words in a row, and how many bytes each one spells."""
@@ -71,7 +96,10 @@ class Words:
 
 
 class Tokenizers:
-    """Both tokenizers; words already encoded are looked up, about ``most_words`` of them."""
+    """Both tokenizers; words already encoded are looked up, about ``most_words`` of them.
+
+    When there are more, the half used most often stays.
+    """
 
     def __init__(self, byte_file: str, piece_file: str, most_words: int = 300_000):
         from sentencepiece import SentencePieceProcessor
@@ -89,47 +117,92 @@ class Tokenizers:
         self._bytes_b = Spellings([bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i)
                                    else self._b.id_to_piece(i).replace("▁", " ").encode() for i in range(self._b.get_piece_size())])
         self._limit = most_words
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._same = np.empty(0, dtype=bool)
+        self._same, self._uses = np.empty(0, dtype=bool), _EMPTY
         self._words_a, self._words_b = Words(self._bytes_a), Words(self._bytes_b)
 
-    def _learn(self, words: list[str]) -> None:
-        ids = [e.ids for e in self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        same = self._words_a.learn(ids, words) & self._words_b.learn(self._b.encode(words, num_threads=1), words)
-        self._known.update(zip(words, range(len(self._same), len(self._same) + len(words))))
-        self._same = np.r_[self._same, same]
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:self._limit // 2])
+        words = list(self._known)
+        self._known = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self._same, self._uses = self._same[kept], self._uses[kept] // 2
+        self._words_a.keep(kept)
+        self._words_b.keep(kept)
+
+    def _learn(self, words: list[str], together: int = 50) -> None:
+        """Encode new words, ``together`` in a line; words of a line that does not stay the same are encoded alone."""
+        plain = [w for w in words if w == w.strip()] if together > 1 else words
+        lines = [plain[i:i + together] for i in range(0, len(plain), together)]
+        texts = [" ".join(line) for line in lines]
+        ids_a = [e.ids for e in self._a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        ids_b = self._b.encode(texts, num_threads=1)
+        same = self._words_a.unchanged(ids_a, texts) & self._words_b.unchanged(ids_b, texts)
+        if together > 1:
+            added = list(chain.from_iterable(compress(lines, same)))
+            word_bytes = np.fromiter((len(w.encode()) + 1 for w in added), np.int64, len(added))
+            self._words_a.add(list(compress(ids_a, same)), word_bytes)
+            self._words_b.add(list(compress(ids_b, same)), word_bytes)
+            same = np.ones(len(added), dtype=bool)
+        else:
+            added = words
+            self._words_a.add(ids_a)
+            self._words_b.add(ids_b)
+        self._known.update(zip(added, range(len(self._same), len(self._same) + len(added))))
+        self._same, self._uses = np.r_[self._same, same], np.r_[self._uses, np.zeros(len(added), dtype=np.int64)]
+        if len(added) < len(words):
+            self._learn([w for w in words if w not in self._known], together=1)
+
+    def _find(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of the distinct words, their places there for all words in a row, and how many words each text has.
+
+        Null and empty texts and those that a tokenizer changes have none.
+        """
+        flat, sizes = split_words(texts)
+        found = flat.dictionary_encode()
+        words, order = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+        numbers = self._find(words)
+        if len(self._known) + np.count_nonzero(numbers < 0) > self._limit:
+            self._forget()
+            numbers = self._find(words)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            unknown = [words[i] for i in new.tolist()]
+            self._learn(unknown)
+            numbers[new] = self._find(unknown)
+        self._uses[numbers] += 1
+        same = self._same[numbers]
+        if not same.all():
+            text_of = np.repeat(np.arange(len(texts)), sizes)
+            sizes[text_of[~same[order]]] = 0
+            numbers, order = numbers[same], (np.cumsum(same) - 1)[order[sizes[text_of] > 0]]
+        return numbers, order, sizes
+
+    def _tokens(self, numbers: np.ndarray, until: np.ndarray, start: int = 0) -> Tokens:
+        """Tokens of words in a row, in texts that reach up to the words ``until``."""
+        (a, a_sizes), (b, b_sizes) = self._words_a.tokens(numbers), self._words_b.tokens(numbers)
+        a_ends = start + np.cumsum(a_sizes)
+        last = np.r_[0, np.cumsum(self._words_a.sizes[numbers])][until]
+        return Tokens(a, a_ends, b, start + np.cumsum(b_sizes), np.r_[start, a_ends][last])
 
     def encode(self, texts: list[str | None], start: int = 0) -> tuple[Tokens, np.ndarray]:
         """Tokens of all texts, the first of which begins at byte ``start``, and which texts stay the same.
 
         Null and empty texts and those that a tokenizer changes have no tokens.
         """
-        split = [[] if not t else words if (words := t.split(" ")) == t.split() else _CUT.split(t) for t in texts]
-        flat = list(chain.from_iterable(split))
+        numbers, order, sizes = self._words(pa.array(texts, pa.string()))
+        same = np.array([n > 0 or not t for t, n in zip(texts, sizes.tolist())], dtype=bool)
+        return self._tokens(numbers[order], np.cumsum(sizes), start), same
 
-        def find(words: list[str]) -> np.ndarray:
-            return np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+    def encode_words(self, texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
+        """Tokens of the distinct words of all texts, each word as a text of its own.
 
-        numbers = find(flat)
-        new = np.flatnonzero(numbers < 0)
-        if len(new):
-            if len(self._known) + len(new) > self._limit:
-                self._forget()
-                new = np.arange(len(flat))
-            words = [flat[i] for i in new.tolist()]
-            self._learn(list(dict.fromkeys(words)))
-            numbers[new] = find(words)
-        text_of = np.repeat(np.arange(len(texts)), [len(w) for w in split])
-        same = np.ones(len(texts), dtype=bool)
-        same[text_of[~self._same[numbers]]] = False
-        numbers, text_of = numbers[same[text_of]], text_of[same[text_of]]
-        (a, a_sizes), (b, b_sizes) = self._words_a.tokens(numbers), self._words_b.tokens(numbers)
-        a_ends = start + np.cumsum(a_sizes)
-        last = np.r_[0, np.cumsum(self._words_a.sizes[numbers])][np.searchsorted(text_of, np.arange(len(texts)), side="right")]
-        return Tokens(a, a_ends, b, start + np.cumsum(b_sizes), np.r_[start, a_ends][last]), same
+        Also gives the places there of all words in a row, and how many words each text has.
+        """
+        numbers, order, sizes = self._words(texts)
+        return self._tokens(numbers, np.arange(1, len(numbers) + 1)), order, sizes
 
 
 @functools.lru_cache(maxsize=1)
@@ -162,14 +235,16 @@ class Groups:
 
 @dataclass
 class GroupTable:
-    """Groups of several texts laid end to end; ``..._ends`` tell where those of each text end."""
+    """Groups of several texts laid end to end, each followed by a semicolon, and their linked id pairs.
+
+    ``..._ends`` tell where those of each text end.
+    """
 
     text: np.ndarray
     text_ends: np.ndarray
     counts: np.ndarray
-    pairs: np.ndarray
-    links: np.ndarray
-    pair_ends: np.ndarray
+    links: np.ndarray  # first id << 32 | second id
+    link_ends: np.ndarray
 
 
 def group(tokens: Tokens) -> GroupTable:
@@ -177,7 +252,7 @@ def group(tokens: Tokens) -> GroupTable:
     a, a_ends, b, b_ends, edges = tokens.a, tokens.a_ends, tokens.b, tokens.b_ends, tokens.edges
     if not len(a):
         none = np.zeros(len(edges), dtype=np.int64)
-        return GroupTable(_EMPTY.astype(np.uint8), none, none, _EMPTY, _EMPTY, none)
+        return GroupTable(_EMPTY.astype(np.uint8), none, none, _EMPTY, none)
     # the token of the other tokenizer that has each token's last byte
     in_b, in_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
     closes_a, closes_b = b_ends[in_b] == a_ends, a_ends[in_a] == b_ends
@@ -193,19 +268,17 @@ def group(tokens: Tokens) -> GroupTable:
     until_a, until_b = np.searchsorted(a_ends, edges, side="right"), np.searchsorted(b_ends, edges, side="right")
     counts = np.diff(np.r_[0, np.cumsum(closes_a)][until_a], prepend=0)
     # each stretch between two neighbouring ends is shared by one token of each
-    linked = np.r_[a << 32 | b[in_b], (a[in_a] << 32 | b)[~closes_b]]
-    text_of = np.searchsorted(edges, np.r_[a_ends, b_ends[~closes_b]])
-    order = np.lexsort((linked, text_of)) if len(edges) > 1 << 11 else np.argsort(text_of << 52 | linked)
-    linked, text_of = linked[order], text_of[order]
-    first = np.flatnonzero(np.r_[True, (linked[1:] != linked[:-1]) | (text_of[1:] != text_of[:-1])])
-    return GroupTable(text, np.r_[0, ends][until_a + until_b], counts, linked[first], np.diff(first, append=len(linked)),
-                      np.searchsorted(text_of[first], np.arange(len(edges)), side="right"))
+    inside = np.r_[0, np.cumsum(~closes_b)]
+    links = np.empty(len(a) + inside[-1], dtype=np.int64)
+    links[np.arange(len(a)) + inside[in_b]] = a << 32 | b[in_b]
+    links[(in_a + inside[:-1])[~closes_b]] = (a[in_a] << 32 | b)[~closes_b]
+    return GroupTable(text, np.r_[0, ends][until_a + until_b], counts, links, until_a + inside[until_b])
 
 
 def groups(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Groups:
     """The groups of tokens that begin at one common byte and end at another."""
     found = group(Tokens(a, a_ends, b, b_ends, a_ends[-1:]))
-    return Groups(found.text[:-1].tobytes(), int(found.counts.sum()), found.pairs, found.links)
+    return Groups(found.text[:-1].tobytes(), int(found.counts.sum()), *np.unique(found.links, return_counts=True))
 
 
 @dataclass
@@ -255,16 +328,32 @@ _GROUPS = "n_a long, n_b long, n_groups long, groups string, pairs array<long>,
 _NAMES = [column.split()[0] for column in _GROUPS.split(", ")]
 
 
-def _table(tokens: Tokens) -> list[pa.Array]:
-    """The columns of ``_GROUPS`` with one row per text."""
-    found = group(tokens)
-    counts = [np.diff(np.searchsorted(ends, tokens.edges, side="right"), prepend=0) for ends in (tokens.a_ends, tokens.b_ends)]
-    starts = np.r_[0, found.text_ends[:-1]]
-    data = found.text.tobytes()
-    text = [data[start:max(start, end - 1)] for start, end in zip(starts.tolist(), found.text_ends.tolist())]
-    offsets = np.r_[0, found.pair_ends].astype(np.int32)
-    return [*map(pa.array, (*counts, found.counts)), pa.array(text, pa.binary()).cast(pa.string()),
-            pa.ListArray.from_arrays(offsets, found.pairs), pa.ListArray.from_arrays(offsets, found.links)]
+def _table(both: Tokenizers, texts: pa.Array) -> list[pa.Array]:
+    """The columns of ``_GROUPS`` with one row per text, at most 2048 of them.
+
+    Both tokenizers are at a common place between words, so the groups of a text are those of its words in a row.
+    """
+    tokens, words, sizes = both.encode_words(texts)
+    found, ends = group(tokens), np.cumsum(sizes)
+
+    def total(word_ends: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, np.cumsum(np.diff(word_ends, prepend=0)[words])][ends], prepend=0)
+
+    def offsets(ends: np.ndarray) -> pa.Array:
+        return pa.array(np.r_[0, ends].astype(np.int32))
+
+    def strings(ends: np.ndarray, data: pa.Buffer) -> pa.Array:
+        return pa.StringArray.from_buffers(len(ends), offsets(ends).buffers()[1], data)
+
+    n_a, n_b = (total(np.searchsorted(e, tokens.edges, side="right")) for e in (tokens.a_ends, tokens.b_ends))
+    text = strings(np.cumsum(total(found.text_ends)), strings(found.text_ends, pa.py_buffer(found.text)).take(pa.array(words)).buffers()[2])
+    links = pa.ListArray.from_arrays(offsets(found.link_ends), pa.array(found.links)).take(pa.array(words)).flatten().to_numpy()
+    keys = np.sort(np.repeat(np.arange(len(texts)) << 52, total(found.link_ends)) | links)
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    pairs, linked = keys[first], np.diff(first, append=len(keys))
+    pair_ends = offsets(np.searchsorted(pairs >> 52, np.arange(len(texts)), side="right"))
+    return [*map(pa.array, (n_a, n_b, total(np.cumsum(found.counts)))), pc.ascii_rtrim(text, ";"),
+            pa.ListArray.from_arrays(pair_ends, pa.array(pairs & (1 << 52) - 1)), pa.ListArray.from_arrays(pair_ends, pa.array(linked))]
 
 
 def parts(text: str, chars: int) -> list[tuple[int, str]]:
@@ -298,8 +387,7 @@ def align(rows: DataFrame, key: str, text: str, byte_file: str, piece_file: str,
         for batch in batches:
             for first in range(0, len(batch), 500):
                 some = batch.slice(first, 500)
-                tokens, _ = both.encode(some.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([some.column(0), *_table(tokens)], names=["key", *_NAMES])
+                yield pa.RecordBatch.from_arrays([some.column(0), *_table(both, some.column(1))], names=["key", *_NAMES])
 
     short = given.where(~long).mapInArrow(aligned, f"key {key_type}, {_GROUPS}")
     return short.unionByName(_align_long(given.where(long), key_type, byte_file, piece_file, part_chars))
